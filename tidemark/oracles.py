@@ -1,0 +1,11 @@
+"""Reference SQL (DuckDB dialect) stating what the batch queries return.
+
+Each statement reads the stored tables as views under their own names and
+returns the same columns as the query of the same name.
+"""
+
+ALL = {}
+
+
+def all_sql() -> dict[str, str]:
+    return dict(ALL)
