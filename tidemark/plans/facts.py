@@ -88,3 +88,79 @@ def approx_distinct_groups_per_day(spark: SparkSession, tables_dir: str) -> Data
     f = fact_feed(spark, tables_dir).where(F.col("ts").isNotNull() & F.col("group_name").isNotNull())
     return fact_ops.approx_distinct_per_day(f, epoch_utc_date(F.col("ts")), ["group_name"],
                                             "groups_estimate")
+
+
+# Reference SQL (DuckDB) for the fact-feed jobs above.
+
+WEEK_ROLLUP_OBSERVED_SQL = """
+SELECT group_name, CAST(sum(cnt) AS BIGINT) AS cnt, min(ts) AS from_ts, max(ts) AS to_ts
+FROM fact_feed WHERE ts >= 1736294400 AND ts < 1736899200 GROUP BY group_name
+"""
+
+WEEK_ROLLUP_PERIOD_SQL = """
+SELECT group_name, CAST(sum(cnt) AS BIGINT) AS cnt,
+       CAST(1736294400 AS BIGINT) AS from_ts, CAST(1736899200 AS BIGINT) AS to_ts
+FROM fact_feed WHERE ts >= 1736294400 AND ts < 1736899200 GROUP BY group_name
+"""
+
+SOURCE_PERIOD_ROLLUP_SQL = """
+SELECT f.source_id, f.group_name, CAST(sum(f.cnt) AS BIGINT) AS cnt,
+       min(f.ts) AS from_ts, max(f.ts) AS to_ts
+FROM fact_feed f JOIN api_sources s ON s.source_id = f.source_id
+WHERE f.ts IS NOT NULL AND (s.from_ts IS NULL OR f.ts >= s.from_ts)
+  AND (s.to_ts IS NULL OR f.ts < s.to_ts)
+GROUP BY f.source_id, f.group_name
+"""
+
+DISTINCT_FACTS_SQL = """
+SELECT source_id, ts, group_name, cnt, min(received_at) AS received_at, count(*) AS copies
+FROM fact_feed GROUP BY source_id, ts, group_name, cnt
+"""
+
+DEDUPED_HOURLY_ROLLUP_SQL = """
+WITH d AS (SELECT DISTINCT source_id, ts, group_name, cnt FROM fact_feed WHERE ts IS NOT NULL)
+SELECT to_timestamp(p) AS period_start, to_timestamp(p + 3600) AS period_end,
+       group_name, CAST(sum(cnt) AS BIGINT) AS cnt, count(*) AS facts
+FROM (SELECT *, CAST(floor(ts / 3600.0) AS BIGINT) * 3600 AS p FROM d) GROUP BY p, group_name
+"""
+
+LATE_FACTS_SQL = """
+WITH d AS (
+  SELECT source_id, ts,
+         CAST(floor((epoch_us(received_at) - ts * 1000000) / 1000000.0) AS BIGINT) AS delay
+  FROM fact_feed)
+SELECT source_id, count(ts) AS facts, count(*) FILTER (WHERE delay > 3600) AS late_facts,
+       max(delay) AS max_delay_seconds
+FROM d GROUP BY source_id
+"""
+
+# The characters Python's str.strip() removes: Unicode white space.
+_WHITE_SPACE = ("chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30)"
+                " || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193)"
+                " || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199)"
+                " || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239)"
+                " || chr(8287) || chr(12288)")
+
+SPELLING_VARIANTS_SQL = f"""
+WITH s AS (
+  SELECT group_name, lower(trim(nfc_normalize(group_name), {_WHITE_SPACE})) AS normalized_name,
+         count(*) AS facts
+  FROM fact_feed WHERE group_name IS NOT NULL GROUP BY group_name
+)
+SELECT normalized_name, group_name, facts FROM (
+  SELECT *, count(*) OVER (PARTITION BY normalized_name) AS n FROM s
+) WHERE n >= 2
+"""
+
+TOP_GROUPS_PER_DAY_SQL = """
+WITH d AS (
+  SELECT CAST(timezone('UTC', to_timestamp(floor(ts / 86400.0) * 86400)) AS DATE) AS day, group_name,
+         CAST(sum(cnt) AS BIGINT) AS cnt, count(*) AS facts
+  FROM fact_feed WHERE ts IS NOT NULL GROUP BY 1, 2
+)
+SELECT day, CAST(rn AS INTEGER) AS rank, group_name, cnt, facts FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY cnt DESC NULLS LAST, facts DESC,
+                                                        group_name ASC NULLS LAST) AS rn
+  FROM d
+) WHERE rn <= 5
+"""

@@ -211,3 +211,172 @@ def cyclic_iteration_append(spark: SparkSession, tables_dir: str, *, source_name
     sink.create()
     run_cyclic(lambda: iteration(spark, tables_dir, source_name, sink), ticks, interval_seconds)
     return sink.read().select("group_name", "cnt", "from_ts", "to_ts")
+
+
+# Reference SQL (DuckDB) for the ingestion jobs above.  ``_RESPONSE_FACTS``
+# classifies every response and flattens the usable ones into typed facts.
+
+_RESPONSE_FACTS = """
+WITH r AS (
+  SELECT *,
+         CASE WHEN http_status IS NULL THEN 'timeout'
+              WHEN http_status NOT BETWEEN 200 AND 299 THEN 'http_error'
+              WHEN body IS NULL OR NOT json_valid(body) THEN 'unparsable'
+              WHEN json_type(body) <> 'ARRAY' THEN 'not_array' END AS reason
+  FROM api_responses
+), e AS (
+  SELECT response_id, source_id, requested_from, requested_to, fetched_at,
+         unnest(json_extract(body, '$[*]')) AS el,
+         generate_subscripts(json_extract(body, '$[*]'), 1) - 1 AS pos
+  FROM r WHERE reason IS NULL
+), facts AS (
+  SELECT response_id, CAST(pos AS INTEGER) AS pos, source_id, requested_from, requested_to, fetched_at,
+         CASE WHEN json_type(el, '$.ts') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(el, '$.ts') AS BIGINT) END AS ts,
+         CASE WHEN json_type(el, '$.group_name') = 'VARCHAR'
+              THEN json_extract_string(el, '$.group_name') END AS group_name,
+         CASE WHEN json_type(el, '$.cnt') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(el, '$.cnt') AS BIGINT) END AS cnt
+  FROM e WHERE json_type(el) = 'OBJECT'
+), kept AS (
+  SELECT * FROM facts
+  WHERE ts IS NOT NULL AND (requested_from IS NULL OR ts >= requested_from)
+    AND (requested_to IS NULL OR ts < requested_to)
+), rollups AS (
+  SELECT response_id, source_id, group_name, CAST(sum(cnt) AS BIGINT) AS cnt,
+         min(ts) AS from_ts, max(ts) AS to_ts
+  FROM kept GROUP BY response_id, source_id, group_name
+)
+"""
+
+_PASSES_SINK_RULES = """group_name IS NOT NULL AND length(group_name) <= 200 AND cnt IS NOT NULL
+  AND cnt BETWEEN -2147483648 AND 2147483647"""
+
+PAYLOAD_FACTS_SQL = _RESPONSE_FACTS + """
+SELECT response_id, pos, source_id, ts, group_name, cnt FROM facts
+"""
+
+FAILED_RESPONSES_SQL = _RESPONSE_FACTS + """
+SELECT response_id, source_id, http_status, reason FROM r WHERE reason IS NOT NULL
+"""
+
+SOURCE_PERIOD_FACTS_SQL = _RESPONSE_FACTS + """
+SELECT f.response_id, f.pos, f.source_id, f.ts, f.group_name, f.cnt
+FROM facts f JOIN api_sources s ON s.source_id = f.source_id
+WHERE f.ts IS NOT NULL AND (s.from_ts IS NULL OR f.ts >= s.from_ts)
+  AND (s.to_ts IS NULL OR f.ts < s.to_ts)
+"""
+
+ACCEPTED_RESPONSE_ROLLUPS_SQL = _RESPONSE_FACTS + f"""
+SELECT response_id, source_id, group_name, CAST(cnt AS INTEGER) AS cnt,
+       to_timestamp(from_ts) AS from_ts, to_timestamp(to_ts) AS to_ts
+FROM rollups WHERE {_PASSES_SINK_RULES}
+"""
+
+ACCEPTED_RESPONSE_PERIOD_ROLLUPS_SQL = _RESPONSE_FACTS + f"""
+SELECT response_id, source_id, group_name, CAST(cnt AS INTEGER) AS cnt,
+       to_timestamp(requested_from) AS from_ts, to_timestamp(requested_to) AS to_ts
+FROM (SELECT response_id, source_id, requested_from, requested_to, group_name,
+             CAST(sum(cnt) AS BIGINT) AS cnt
+      FROM kept GROUP BY ALL)
+WHERE {_PASSES_SINK_RULES} AND requested_from IS NOT NULL AND requested_to IS NOT NULL
+"""
+
+REJECTED_RESPONSE_ROLLUPS_SQL = _RESPONSE_FACTS + """
+SELECT response_id, group_name, cnt, reason FROM (
+  SELECT *, CASE WHEN group_name IS NULL THEN 'null_group'
+                 WHEN length(group_name) > 200 THEN 'name_too_long'
+                 WHEN cnt IS NULL THEN 'null_cnt'
+                 WHEN cnt NOT BETWEEN -2147483648 AND 2147483647 THEN 'cnt_out_of_range' END AS reason
+  FROM rollups
+) WHERE reason IS NOT NULL
+"""
+
+RESPONSE_RUN_COUNTS_SQL = _RESPONSE_FACTS + f"""
+, per AS (
+  SELECT response_id, count(*) AS groups, count(*) FILTER (WHERE {_PASSES_SINK_RULES}) AS rows_written
+  FROM rollups GROUP BY response_id
+)
+SELECT r.response_id,
+       CASE WHEN r.reason IS NULL THEN CAST(json_array_length(r.body) AS BIGINT) ELSE 0 END AS rows_fetched,
+       coalesce(p.groups, 0) AS groups, coalesce(p.rows_written, 0) AS rows_written,
+       coalesce(p.rows_written, 0) > 0 AS written
+FROM r LEFT JOIN per p ON p.response_id = r.response_id
+"""
+
+_LATEST_USABLE = """
+, chosen AS (
+  SELECT response_id FROM (
+    SELECT response_id, row_number() OVER (
+             PARTITION BY source_id, requested_from, requested_to
+             ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM r WHERE reason IS NULL
+  ) WHERE rn = 1
+)
+"""
+
+LATEST_FETCH_ROLLUPS_SQL = _RESPONSE_FACTS + _LATEST_USABLE + """
+SELECT k.source_id, k.requested_from, k.requested_to, k.group_name, k.response_id,
+       CAST(sum(k.cnt) AS BIGINT) AS cnt, min(k.ts) AS first_ts, max(k.ts) AS last_ts
+FROM kept k JOIN chosen c ON c.response_id = k.response_id
+GROUP BY k.source_id, k.requested_from, k.requested_to, k.group_name, k.response_id
+"""
+
+FETCH_SUMMARY_SQL = _RESPONSE_FACTS + """
+, per_source AS (
+  SELECT source_id, count(*) AS responses, count(*) FILTER (WHERE reason IS NULL) AS usable,
+         count(*) FILTER (WHERE reason = 'timeout') AS timeouts,
+         count(*) FILTER (WHERE reason = 'http_error') AS http_errors,
+         count(*) FILTER (WHERE reason = 'unparsable') AS unparsable,
+         count(*) FILTER (WHERE reason = 'not_array') AS not_array,
+         count(*) - count(DISTINCT (requested_from, requested_to)) AS repeat_fetches
+  FROM r GROUP BY source_id
+), per_source_facts AS (
+  SELECT source_id, count(*) AS facts,
+         count(*) FILTER (WHERE ts IS NOT NULL AND NOT (
+             (requested_from IS NULL OR ts >= requested_from)
+             AND (requested_to IS NULL OR ts < requested_to))) AS facts_outside,
+         count(*) FILTER (WHERE ts IS NULL) AS null_ts
+  FROM facts GROUP BY source_id
+)
+SELECT s.source_id, s.source_name,
+       coalesce(p.responses, 0) AS responses, coalesce(p.usable, 0) AS usable,
+       coalesce(p.timeouts, 0) AS timeouts, coalesce(p.http_errors, 0) AS http_errors,
+       coalesce(p.unparsable, 0) AS unparsable, coalesce(p.not_array, 0) AS not_array,
+       coalesce(f.facts, 0) AS facts, coalesce(f.facts_outside, 0) AS facts_outside,
+       coalesce(f.null_ts, 0) AS null_ts, coalesce(p.repeat_fetches, 0) AS repeat_fetches
+FROM api_sources s
+LEFT JOIN per_source p ON p.source_id = s.source_id
+LEFT JOIN per_source_facts f ON f.source_id = s.source_id
+"""
+
+REPEAT_POLLS_SQL = _RESPONSE_FACTS + """
+SELECT source_id, requested_from, requested_to, count(*) AS fetches,
+       count(*) FILTER (WHERE reason IS NULL) AS usable_fetches,
+       count(DISTINCT body) AS distinct_bodies,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM r GROUP BY source_id, requested_from, requested_to HAVING count(*) > 1
+"""
+
+_NAMED_SOURCE_ROLLUP = _RESPONSE_FACTS + _LATEST_USABLE + f"""
+, cfg AS (SELECT * FROM api_sources WHERE source_name = 'pos-north-1')
+, mine AS (
+  SELECT f.group_name, CAST(sum(f.cnt) AS BIGINT) AS cnt, min(f.ts) AS from_ts, max(f.ts) AS to_ts
+  FROM facts f JOIN chosen c ON c.response_id = f.response_id
+  JOIN cfg ON cfg.source_id = f.source_id
+  WHERE f.ts IS NOT NULL AND (cfg.from_ts IS NULL OR f.ts >= cfg.from_ts)
+    AND (cfg.to_ts IS NULL OR f.ts < cfg.to_ts)
+  GROUP BY f.group_name
+)
+, tick AS (
+  SELECT group_name, CAST(cnt AS INTEGER) AS cnt, to_timestamp(from_ts) AS from_ts,
+         to_timestamp(to_ts) AS to_ts
+  FROM mine WHERE {_PASSES_SINK_RULES}
+)
+"""
+
+NAMED_SOURCE_ROLLUP_SQL = _NAMED_SOURCE_ROLLUP + "SELECT * FROM tick"
+
+TWO_TICKS_OF_NAMED_SOURCE_SQL = _NAMED_SOURCE_ROLLUP + """
+SELECT * FROM tick UNION ALL SELECT * FROM tick
+"""

@@ -129,3 +129,108 @@ def period_extract(spark: SparkSession, tables_dir: str, *,
     """The samples of ``[start, end)`` unchanged: a scan with a pushed-down filter."""
     return samples_in_period(metric_samples(spark, tables_dir), start, end)
 
+
+
+# Reference SQL (DuckDB) for the reports above, over the stored tables.
+
+TOP_VALUES_SQL = """
+SELECT group_name, metric, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_name, metric
+                               ORDER BY value DESC NULLS FIRST, ts) AS rn
+  FROM metric_samples
+  WHERE ts >= TIMESTAMPTZ '2025-01-08 00:00:00+00' AND ts < TIMESTAMPTZ '2025-01-15 00:00:00+00'
+) WHERE rn <= 3
+"""
+
+TOP_NON_NULL_VALUES_SQL = """
+SELECT group_name, metric, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_name, metric ORDER BY value DESC, ts) AS rn
+  FROM metric_samples
+  WHERE ts >= TIMESTAMPTZ '2025-01-08 00:00:00+00' AND ts < TIMESTAMPTZ '2025-01-15 00:00:00+00'
+    AND value IS NOT NULL
+) WHERE rn <= 3
+"""
+
+DAILY_TOP_VALUES_SQL = """
+SELECT day, group_name, metric, CAST(rn AS INTEGER) AS rank, ts, value FROM (
+  SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day,
+         row_number() OVER (PARTITION BY group_name, metric, CAST(timezone('UTC', ts) AS DATE)
+                            ORDER BY value DESC NULLS FIRST, ts) AS rn
+  FROM metric_samples
+) WHERE rn <= 3
+"""
+
+_HOURLY_SUM_TEMPLATE = """
+WITH spine AS (
+  SELECT * FROM generate_series(TIMESTAMPTZ '2025-01-10 00:00:00+00',
+                                TIMESTAMPTZ '2025-01-11 00:00:00+00', INTERVAL 1 HOUR) t(hour_start)
+), g AS (
+  SELECT DISTINCT group_name FROM metric_samples {group_filter}
+), m AS (
+  SELECT DISTINCT metric FROM metric_samples
+)
+SELECT g.group_name, m.metric, s.hour_start, CAST(SUM(d.value) AS BIGINT) AS sum_value
+FROM g CROSS JOIN m CROSS JOIN spine s
+LEFT JOIN metric_samples d
+  ON d.group_name = g.group_name AND d.metric = m.metric
+ AND d.ts >= s.hour_start AND d.ts < s.hour_start + INTERVAL 1 HOUR
+GROUP BY g.group_name, m.metric, s.hour_start
+"""
+
+HOURLY_SUM_SELECTED_GROUPS_SQL = _HOURLY_SUM_TEMPLATE.format(
+    group_filter="WHERE group_name IN ('edge-gw-01', 'edge-gw-02')")
+
+HOURLY_SUM_ALL_GROUPS_SQL = _HOURLY_SUM_TEMPLATE.format(group_filter="")
+
+_INCREMENT_TEMPLATE = """
+WITH b AS (
+  SELECT group_name, metric, date_trunc('{unit}', timezone('Europe/Moscow', ts)) AS {bucket},
+         {agg}(value) AS first_value
+  FROM metric_samples {where}
+  GROUP BY 1, 2, 3
+), l AS (
+  SELECT *, lag(first_value) OVER (PARTITION BY group_name, metric ORDER BY {bucket}) AS prev
+  FROM b
+)
+SELECT {cols}, first_value - prev AS increment FROM l WHERE prev IS NOT NULL
+"""
+
+HOURLY_MIN_INCREMENT_SQL = _INCREMENT_TEMPLATE.format(
+    unit="hour", bucket="hour_start", agg="min", cols="hour_start",
+    where="WHERE group_name = 'edge-gw-02' AND metric = 'ram'")
+
+HOURLY_MAX_INCREMENT_SQL = _INCREMENT_TEMPLATE.format(
+    unit="hour", bucket="hour_start", agg="max", cols="hour_start",
+    where="WHERE group_name = 'edge-gw-02' AND metric = 'ram'")
+
+HOURLY_MIN_INCREMENT_ALL_SERIES_SQL = _INCREMENT_TEMPLATE.format(
+    unit="hour", bucket="hour_start", agg="min", cols="group_name, metric, hour_start", where="")
+
+DAILY_MIN_INCREMENT_ALL_SERIES_SQL = _INCREMENT_TEMPLATE.format(
+    unit="day", bucket="day_date", agg="min", cols="group_name, metric, day_date", where="")
+
+GROUP_DAILY_MIN_MAX_IN_PERIOD_SQL = """
+SELECT group_name, date_trunc('day', timezone('Europe/Moscow', ts)) AS day_date,
+       min(value) AS min_value, max(value) AS max_value
+FROM metric_samples
+WHERE group_name = 'edge-gw-01'
+  AND ts >= TIMESTAMPTZ '2025-01-08 00:00:00+03' AND ts < TIMESTAMPTZ '2025-01-15 00:00:00+03'
+GROUP BY 1, 2
+"""
+
+DAILY_MIN_MAX_ALL_GROUPS_SQL = """
+SELECT group_name, date_trunc('day', timezone('Europe/Moscow', ts)) AS day_date,
+       min(value) AS min_value, max(value) AS max_value
+FROM metric_samples GROUP BY 1, 2
+"""
+
+DAILY_MIN_MAX_PER_SERIES_SQL = """
+SELECT group_name, metric, date_trunc('day', timezone('Europe/Moscow', ts)) AS day_date,
+       min(value) AS min_value, max(value) AS max_value, count(*) AS samples
+FROM metric_samples GROUP BY 1, 2, 3
+"""
+
+PERIOD_SAMPLES_SQL = """
+SELECT ts, group_name, metric, value FROM metric_samples
+WHERE ts >= TIMESTAMPTZ '2025-02-01 00:00:00+00' AND ts < TIMESTAMPTZ '2025-02-08 00:00:00+00'
+"""

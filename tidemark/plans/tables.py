@@ -110,3 +110,84 @@ def json_file_ingest(spark: SparkSession, tables_dir: str, *, out: str | None =
     return json_files.read_json_arrays(spark, out)
 
 
+
+
+# Reference SQL (DuckDB) for the table jobs above.
+
+_VALID = """group_name IS NOT NULL AND length(group_name) <= 200 AND cnt IS NOT NULL
+  AND cnt BETWEEN -2147483648 AND 2147483647"""
+
+HISTORY_PLUS_DAY_ROLLUPS_SQL = f"""
+WITH n AS (
+  SELECT group_name, CAST(sum(cnt) AS BIGINT) AS cnt, min(ts) AS f, max(ts) AS t
+  FROM fact_feed WHERE ts >= 1738368000 AND ts < 1738454400 GROUP BY group_name
+)
+SELECT from_ts, to_ts, group_name, cnt FROM rollup_history
+UNION ALL
+SELECT to_timestamp(f), to_timestamp(t), group_name, CAST(cnt AS INTEGER) FROM n WHERE {_VALID}
+"""
+
+DAILY_ROLLUPS_SQL = f"""
+WITH d AS (
+  SELECT CAST(floor(ts / 86400.0) AS BIGINT) * 86400 AS day_start, group_name,
+         CAST(sum(cnt) AS BIGINT) AS cnt
+  FROM fact_feed WHERE ts IS NOT NULL GROUP BY 1, 2
+)
+SELECT to_timestamp(day_start) AS from_ts, to_timestamp(day_start + 86400) AS to_ts,
+       group_name, CAST(cnt AS INTEGER) AS cnt
+FROM d WHERE {_VALID}
+"""
+
+DISTINCT_HISTORY_SQL = """
+SELECT from_ts, to_ts, group_name, cnt, count(*) AS copies
+FROM rollup_history GROUP BY from_ts, to_ts, group_name, cnt
+"""
+
+HISTORY_MERGED_WITH_DAY_SQL = f"""
+WITH n AS (
+  SELECT to_timestamp(1738368000) AS from_ts, to_timestamp(1738454400) AS to_ts, group_name,
+         CAST(sum(cnt) AS BIGINT) AS cnt
+  FROM fact_feed WHERE ts >= 1738368000 AND ts < 1738454400 GROUP BY group_name
+), a AS (SELECT from_ts, to_ts, group_name, CAST(cnt AS INTEGER) AS cnt FROM n WHERE {_VALID})
+SELECT h.from_ts, h.to_ts, h.group_name, h.cnt FROM rollup_history h
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.group_name = h.group_name
+                  AND a.from_ts = h.from_ts AND a.to_ts = h.to_ts)
+UNION ALL SELECT * FROM a
+"""
+
+HISTORY_WITH_WEEK_REPLACED_SQL = f"""
+WITH n AS (
+  SELECT group_name, CAST(sum(cnt) AS BIGINT) AS cnt, min(ts) AS f, max(ts) AS t
+  FROM fact_feed WHERE ts >= 1738368000 AND ts < 1738972800 GROUP BY group_name
+)
+SELECT from_ts, to_ts, group_name, cnt FROM rollup_history
+WHERE NOT (from_ts >= to_timestamp(1738368000) AND to_ts <= to_timestamp(1738972800))
+UNION ALL
+SELECT to_timestamp(f), to_timestamp(t), group_name, CAST(cnt AS INTEGER) FROM n WHERE {_VALID}
+"""
+
+HISTORY_SUMMARY_SQL = """
+WITH d AS (SELECT from_ts, to_ts, group_name, cnt, count(*) AS copies
+           FROM rollup_history GROUP BY ALL)
+SELECT group_name, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(cnt) AS BIGINT) AS total_cnt, min(from_ts) AS first_from_ts, max(to_ts) AS last_to_ts
+FROM d GROUP BY group_name
+"""
+
+OVERLAPPING_ROLLUPS_SQL = """
+WITH d AS (SELECT from_ts, to_ts, group_name, cnt, count(*) AS copies
+           FROM rollup_history GROUP BY ALL)
+SELECT a.from_ts, a.to_ts, a.group_name, a.cnt, count(*) AS overlaps, a.copies
+FROM d a JOIN d b ON a.group_name = b.group_name
+ AND NOT (a.from_ts = b.from_ts AND a.to_ts = b.to_ts AND a.cnt = b.cnt)
+ AND a.from_ts <= b.to_ts AND b.from_ts <= a.to_ts
+GROUP BY a.from_ts, a.to_ts, a.group_name, a.cnt, a.copies
+"""
+
+VALID_SAMPLES_SQL = """
+SELECT ts, group_name, metric, value FROM metric_samples
+WHERE ts IS NOT NULL AND group_name IS NOT NULL AND length(group_name) <= 200
+  AND metric IS NOT NULL AND length(metric) <= 200
+"""
+
+FEED_FACT_FIELDS_SQL = "SELECT ts, group_name, cnt, source_id FROM fact_feed"

@@ -365,3 +365,36 @@ def stream_payload_facts(spark: SparkSession, tables_dir: str, *, out: str | Non
     schema = "response_id long, pos int, source_id long, ts long, group_name string, cnt long"
     return sinks.BatchLog(spark, f"{out}/facts").read(schema).select(
         "response_id", "pos", "source_id", "ts", "group_name", "cnt")
+
+
+# Reference SQL (DuckDB) for the final state of the streams above; the other
+# streams end in the same tables as their batch forms.
+
+HOURLY_ROLLUP_SQL = """
+SELECT to_timestamp(p) AS period_start, to_timestamp(p + 3600) AS period_end, group_name,
+       CAST(sum(cnt) AS BIGINT) AS cnt, count(*) AS facts
+FROM (SELECT *, CAST(floor(ts / 3600.0) AS BIGINT) * 3600 AS p FROM fact_feed WHERE ts IS NOT NULL)
+GROUP BY p, group_name
+"""
+
+HOURLY_ROLLUP_WITH_LATE_CUT_SQL = """
+SELECT to_timestamp(p) AS period_start, to_timestamp(p + 3600) AS period_end, group_name,
+       CAST(sum(cnt) AS BIGINT) AS cnt, count(*) AS facts
+FROM (SELECT *, CAST(floor(ts / 3600.0) AS BIGINT) * 3600 AS p FROM fact_feed WHERE ts IS NOT NULL)
+WHERE received_at < to_timestamp(p + 7200)
+GROUP BY p, group_name
+"""
+
+DAILY_FACT_ROLLUP_SQL = """
+SELECT group_name, CAST(timezone('UTC', to_timestamp(floor(ts / 86400.0) * 86400)) AS DATE) AS day,
+       CAST(sum(cnt) AS BIGINT) AS cnt, count(*) AS facts, min(ts) AS first_ts, max(ts) AS last_ts
+FROM fact_feed WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_VALUES_WHOLE_TABLE_SQL = """
+SELECT group_name, metric, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_name, metric
+                               ORDER BY value DESC NULLS FIRST, ts) AS rn
+  FROM metric_samples
+) WHERE rn <= 3
+"""
