@@ -120,10 +120,12 @@ def test_classification_matches_python(responses):
 def test_facts_match_python(responses):
     got = payloads.response_facts(responses).select("response_id", "pos", "ts", "group_name", "cnt")
     assert sorted((tuple(r) for r in got.collect()), key=repr) == _python_facts()
+    parsed = polling.facts(polling.parse(responses)).select("response_id", "pos", "ts", "group_name", "cnt")
+    assert sorted((tuple(r) for r in parsed.collect()), key=repr) == _python_facts()
 
 
 def test_response_rollups_and_sink_rules(responses):
-    rollups = polling.response_rollups(responses).cache()
+    rollups = polling.rollups(polling.parse(responses)).cache()
     got = {(r.response_id, r.group_name): (r.cnt, r.from_ts, r.to_ts) for r in rollups.collect()}
     assert got[(1, "a")] == (1, 100, 100)
     assert got[(2, "a")] == (None, 130, 130)  # "3", 1e2 are not integers; 99 and 200 fall outside
@@ -140,7 +142,7 @@ def test_response_rollups_and_sink_rules(responses):
 
 def test_run_counts(responses):
     got = {r.response_id: (r.rows_fetched, r.groups, r.rows_written, r.written)
-           for r in polling.run_counts(responses).collect()}
+           for r in polling.run_counts(polling.parse(responses)).collect()}
     assert got[1] == (2, 2, 2, True)
     assert got[2] == (7, 3, 0, False)
     assert got[3] == (0, 0, 0, False)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.periods import in_open_period, in_period
 from tidemark.functions.time import epoch_to_instant
 from tidemark.plans import polling
-from tidemark.session import work_dir
+from tidemark.session import spread, work_dir
 from tidemark.sinks import tables
 from tidemark.sinks.rollup_table import RollupTable, SinkResult
 from tidemark.sources import payloads
@@ -24,21 +24,32 @@ log = logging.getLogger(__name__)
 FACT_COLUMNS = ("response_id", "pos", "source_id", "ts", "group_name", "cnt")
 
 
+def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recorded responses, spread over the cluster for parsing."""
+    return spread(api_responses(spark, tables_dir))
+
+
+def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed relation of all recorded responses."""
+    return polling.parse(responses(spark, tables_dir))
+
+
 def parse_payload_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable response body flattened into typed fact rows."""
-    return polling.response_facts(api_responses(spark, tables_dir)).select(*FACT_COLUMNS)
+    return polling.facts(parsed(spark, tables_dir)).select(*FACT_COLUMNS)
 
 
 def payload_quarantine(spark: SparkSession, tables_dir: str, *, out: str | None = None) -> DataFrame:
     """Write the responses that yield no facts, with the reason, to a quarantine table."""
     out = out or work_dir(spark, "payload_quarantine")
-    tables.overwrite(polling.quarantined_responses(api_responses(spark, tables_dir)), out)
+    failed = polling.quarantined(polling.parse(api_responses(spark, tables_dir)))
+    tables.overwrite(failed, out)
     return tables.read(spark, out).select("response_id", "source_id", "http_status", "reason")
 
 
 def source_period_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts of each source restricted to the source's configured period."""
-    facts = polling.response_facts(api_responses(spark, tables_dir))
+    facts = polling.facts(parsed(spark, tables_dir))
     src = api_sources(spark, tables_dir).select(
         "source_id", F.col("from_ts").alias("_from"), F.col("to_ts").alias("_to"))
     return (facts.join(src, on="source_id")
@@ -55,16 +66,18 @@ def poll_rollup_append(spark: SparkSession, tables_dir: str, *, out: str | None
     counts are recorded next to them.  Returns the accepted rows.
     """
     out = out or work_dir(spark, "poll_rollup_append")
-    responses = api_responses(spark, tables_dir)
-    rollups = (polling.response_rollups_period_bounds(responses) if period_bounds
-               else polling.response_rollups(responses)).cache()
+    rel = parsed(spark, tables_dir).cache()
     try:
+        rollups = polling.rollups_period_bounds(rel) if period_bounds else polling.rollups(rel)
+        rollups = rollups.cache()
         accepted = polling.sink_rows(rollups, require_bounds=period_bounds)
         tables.append(accepted, f"{out}/rollups")
         tables.append(polling.rejected_rollups(rollups), f"{out}/rejected")
-        tables.overwrite(polling.run_counts(responses), f"{out}/run_counts")
-    finally:
+        tables.append(polling.quarantined(rel), f"{out}/quarantine")
+        tables.overwrite(polling.run_counts(rel), f"{out}/run_counts")
         rollups.unpersist()
+    finally:
+        rel.unpersist()
     return tables.read(spark, f"{out}/rollups").select(
         "response_id", "source_id", "group_name", "cnt", "from_ts", "to_ts")
 
@@ -77,27 +90,27 @@ def poll_rollup_period_bounds(spark: SparkSession, tables_dir: str, **kw) -> Dat
 def rollup_quarantine(spark: SparkSession, tables_dir: str, *, out: str | None = None) -> DataFrame:
     """Write the per-response rollups the sink would reject, with the reason."""
     out = out or work_dir(spark, "rollup_quarantine")
-    rejected = polling.rejected_rollups(polling.response_rollups(api_responses(spark, tables_dir)))
+    rejected = polling.rejected_rollups(polling.rollups(parsed(spark, tables_dir)))
     tables.overwrite(rejected, out)
     return tables.read(spark, out).select("response_id", "group_name", "cnt", "reason")
 
 
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per response: rows fetched, groups rolled up, rows written, written flag."""
-    return polling.run_counts(api_responses(spark, tables_dir)).select(
+    return polling.run_counts(parsed(spark, tables_dir)).select(
         "response_id", "rows_fetched", "groups", "rows_written", "written")
 
 
 def latest_poll_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source and requested period, the rollup of only the latest usable fetch."""
-    return polling.latest_rollups(api_responses(spark, tables_dir)).select(
+    return polling.latest_rollups(responses(spark, tables_dir)).select(
         "source_id", "requested_from", "requested_to", "group_name", "response_id",
         "cnt", "first_ts", "last_ts")
 
 
 def source_fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per configured source: fetch outcomes, facts, facts outside, repeats."""
-    return polling.fetch_summary(api_responses(spark, tables_dir), api_sources(spark, tables_dir))
+    return polling.fetch_summary(parsed(spark, tables_dir), api_sources(spark, tables_dir))
 
 
 def repeat_poll_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +167,7 @@ def source_rollups(responses: DataFrame, cfg: SourceConfig) -> DataFrame:
 def iteration(spark: SparkSession, tables_dir: str, source_name: str, sink: RollupTable) -> SinkResult:
     """One fetch, roll-up and append run for the named source."""
     cfg = lookup_source(api_sources(spark, tables_dir), source_name)
-    rollups = source_rollups(api_responses(spark, tables_dir), cfg)
+    rollups = source_rollups(responses(spark, tables_dir), cfg)
     return sink.append(rollups)
 
 

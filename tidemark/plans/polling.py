@@ -2,14 +2,16 @@
 
 One iteration fetches a source for a requested period, sums each group's
 facts inside that period and appends the valid rollups to the rollup table.
-Here every recorded response is one iteration: bodies are parsed once on
-the executors, exploded into facts, filtered to each response's own period
-(a NULL bound leaves that side open) and aggregated per response and group.
+Here every recorded response is one iteration.  Bodies are parsed once on
+the executors into a *parsed* relation with one row per array element (or
+one row for a response without elements); facts, rollups, quarantine rows
+and per-response counts all derive from it, so a job that needs several of
+them caches that relation instead of parsing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.periods import in_open_period
@@ -18,46 +20,63 @@ from tidemark.operators.constraints import rollup_violation
 from tidemark.sources import payloads
 
 PERIOD_KEYS = ("source_id", "requested_from", "requested_to")
+RESPONSE_KEYS = ("response_id", "source_id", "requested_from", "requested_to", "fetched_at", "http_status")
 
 
-def _fields(el: Column):
-    return (payloads._typed_integer(el, "ts").alias("ts"),
-            payloads._typed_string(el, "group_name").alias("group_name"),
-            payloads._typed_integer(el, "cnt").alias("cnt"))
+def parse(responses: DataFrame) -> DataFrame:
+    """The parsed relation of a set of responses.
 
-
-def response_facts(responses: DataFrame) -> DataFrame:
+    Columns: the response keys, ``reason`` (NULL when usable),
+    ``rows_fetched`` (array length, 0 unless usable), ``pos`` (NULL for the
+    single row of a response without elements), ``is_fact`` (the element is
+    a JSON object) and the typed ``ts``, ``group_name`` and ``cnt``.
+    """
+    c = payloads.classify(responses)
+    x = c.select(*RESPONSE_KEYS, "reason", payloads.element_count(c).alias("rows_fetched"),
+                 F.posexplode_outer("elements").alias("pos", "_el"))
+    el = F.col("_el")
+    is_fact = F.coalesce(el.isNotNull() & F.schema_of_variant(el).startswith("OBJECT"), F.lit(False))
+    return (x.withColumn("is_fact", is_fact)
+            .select(*RESPONSE_KEYS, "reason", "rows_fetched", F.col("pos").cast("int").alias("pos"),
+                    "is_fact",
+                    F.when(F.col("is_fact"), payloads._typed_integer(el, "ts")).alias("ts"),
+                    F.when(F.col("is_fact"), payloads._typed_string(el, "group_name")).alias("group_name"),
+                    F.when(F.col("is_fact"), payloads._typed_integer(el, "cnt")).alias("cnt")))
+
+
+def facts(parsed: DataFrame) -> DataFrame:
     """Facts of every usable response, with the response's keys and period."""
-    return payloads.response_facts(
-        responses, keep=("response_id", "source_id", "requested_from", "requested_to"))
+    return parsed.where(F.col("is_fact")).select(
+        "response_id", "pos", "source_id", "requested_from", "requested_to", "fetched_at",
+        "ts", "group_name", "cnt")
 
 
-def kept_facts(responses: DataFrame) -> DataFrame:
+def kept_facts(parsed: DataFrame) -> DataFrame:
     """Facts inside their response's requested period; NULL ``ts`` dropped."""
-    return response_facts(responses).where(in_open_period("ts", "requested_from", "requested_to"))
+    return facts(parsed).where(in_open_period("ts", "requested_from", "requested_to"))
 
 
-def response_rollups(responses: DataFrame) -> DataFrame:
+def rollups(parsed: DataFrame) -> DataFrame:
     """One rollup per (response, group) with observed bounds, before sink rules.
 
     Columns: ``response_id, source_id, group_name, cnt`` (64-bit) and
     ``from_ts, to_ts`` as epoch seconds.
     """
-    return (kept_facts(responses)
+    return (kept_facts(parsed)
             .groupBy("response_id", "source_id", "group_name")
             .agg(F.sum("cnt").alias("cnt"), F.min("ts").alias("from_ts"), F.max("ts").alias("to_ts")))
 
 
-def response_rollups_period_bounds(responses: DataFrame) -> DataFrame:
+def rollups_period_bounds(parsed: DataFrame) -> DataFrame:
     """One rollup per (response, group) labelled with the requested period."""
-    return (kept_facts(responses)
+    return (kept_facts(parsed)
             .groupBy("response_id", "source_id", "requested_from", "requested_to", "group_name")
             .agg(F.sum("cnt").alias("cnt"))
             .select("response_id", "source_id", "group_name", "cnt",
                     F.col("requested_from").alias("from_ts"), F.col("requested_to").alias("to_ts")))
 
 
-def sink_rows(rollups: DataFrame, require_bounds: bool = False) -> DataFrame:
+def sink_rows(rollup_rows: DataFrame, require_bounds: bool = False) -> DataFrame:
     """Rollups that pass the sink rules, in the appended shape.
 
     ``cnt`` narrowed to 32 bits and bounds converted to instants.
@@ -65,45 +84,38 @@ def sink_rows(rollups: DataFrame, require_bounds: bool = False) -> DataFrame:
     ok = rollup_violation().isNull()
     if require_bounds:
         ok = ok & F.col("from_ts").isNotNull() & F.col("to_ts").isNotNull()
-    return (rollups.where(ok)
+    return (rollup_rows.where(ok)
             .select("response_id", "source_id", "group_name",
                     F.col("cnt").cast("int").alias("cnt"),
                     epoch_to_instant("from_ts").alias("from_ts"),
                     epoch_to_instant("to_ts").alias("to_ts")))
 
 
-def rejected_rollups(rollups: DataFrame) -> DataFrame:
+def rejected_rollups(rollup_rows: DataFrame) -> DataFrame:
     """Rollups the sink would reject, with the first failing rule."""
-    return (rollups.withColumn("reason", rollup_violation())
+    return (rollup_rows.withColumn("reason", rollup_violation())
             .where(F.col("reason").isNotNull())
             .select("response_id", "group_name", "cnt", "reason"))
 
 
-def quarantined_responses(responses: DataFrame) -> DataFrame:
-    """Responses that yield no facts, with the reason."""
-    return (payloads.classify(responses)
-            .where(F.col("reason").isNotNull())
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """Responses that yield no facts, with the reason (one row each)."""
+    return (parsed.where(F.col("reason").isNotNull())
             .select("response_id", "source_id", "http_status", "reason"))
 
 
-def run_counts(responses: DataFrame) -> DataFrame:
+def run_counts(parsed: DataFrame) -> DataFrame:
     """Per response: elements fetched, groups rolled up, rows written, a flag.
 
-    One parse and one explode feed all counts: each element row carries its
-    response's element count, and rows that are not facts inside the period
-    are kept under a separate key so that responses without facts survive.
+    Element rows that are not facts inside the period are kept under a
+    separate key, so a response without facts still gets its row.
     """
-    c = payloads.classify(responses)
-    x = c.select("response_id", "requested_from", "requested_to",
-                 payloads.element_count(c).alias("rows_fetched"),
-                 F.posexplode_outer("elements").alias("_pos", "_el"))
-    x = x.select("response_id", "requested_from", "requested_to", "rows_fetched", "_el", *_fields(F.col("_el")))
-    is_fact = (F.col("_el").isNotNull()
-               & F.schema_of_variant(F.col("_el")).startswith("OBJECT")
-               & in_open_period("ts", "requested_from", "requested_to"))
-    per_group = (x.withColumn("_fact", F.coalesce(is_fact, F.lit(False)))
+    in_period = F.col("is_fact") & F.coalesce(
+        in_open_period("ts", "requested_from", "requested_to"), F.lit(False))
+    per_group = (parsed.withColumn("_fact", in_period)
                  .groupBy("response_id", "_fact", F.when(F.col("_fact"), F.col("group_name")).alias("_g"))
-                 .agg(F.max("rows_fetched").alias("rows_fetched"), F.sum("cnt").alias("cnt")))
+                 .agg(F.max("rows_fetched").alias("rows_fetched"),
+                      F.sum(F.when(F.col("_fact"), F.col("cnt"))).alias("cnt")))
     ok = rollup_violation("_g", "cnt").isNull()
     return (per_group.groupBy("response_id")
             .agg(F.max("rows_fetched").alias("rows_fetched"),
@@ -129,8 +141,8 @@ def latest_usable(responses: DataFrame) -> DataFrame:
 
 def latest_rollups(responses: DataFrame) -> DataFrame:
     """Rollups of the latest usable fetch of each source and requested period."""
-    facts = payloads.explode_facts(latest_usable(responses), keep=[*PERIOD_KEYS, "response_id"])
-    return (facts.where(in_open_period("ts", "requested_from", "requested_to"))
+    chosen = payloads.explode_facts(latest_usable(responses), keep=[*PERIOD_KEYS, "response_id"])
+    return (chosen.where(in_open_period("ts", "requested_from", "requested_to"))
             .groupBy(*PERIOD_KEYS, "group_name")
             .agg(F.first("response_id").alias("response_id"),
                  F.sum("cnt").alias("cnt"),
@@ -138,19 +150,14 @@ def latest_rollups(responses: DataFrame) -> DataFrame:
                  F.max("ts").alias("last_ts")))
 
 
-def fetch_summary(responses: DataFrame, sources: DataFrame) -> DataFrame:
+def fetch_summary(parsed: DataFrame, sources: DataFrame) -> DataFrame:
     """Per configured source: outcomes, facts, facts outside the period, repeats."""
-    c = payloads.classify(responses)
-    x = c.select("response_id", "source_id", "requested_from", "requested_to", "reason",
-                 F.posexplode_outer("elements").alias("_pos", "_el"))
-    is_obj = F.col("_el").isNotNull() & F.schema_of_variant(F.col("_el")).startswith("OBJECT")
-    ts = payloads._typed_integer(F.col("_el"), "ts")
-    x = x.withColumn("_obj", F.coalesce(is_obj, F.lit(False))).withColumn("_ts", F.when(F.col("_obj"), ts))
-    outside = F.col("_obj") & F.col("_ts").isNotNull() & ~in_open_period("_ts", "requested_from", "requested_to")
-    per_response = x.groupBy("response_id", "source_id", "requested_from", "requested_to", "reason").agg(
-        F.count(F.when(F.col("_obj"), True)).alias("facts"),
+    fact = F.col("is_fact")
+    outside = fact & F.col("ts").isNotNull() & ~in_open_period("ts", "requested_from", "requested_to")
+    per_response = parsed.groupBy("response_id", "source_id", "requested_from", "requested_to", "reason").agg(
+        F.count(F.when(fact, True)).alias("facts"),
         F.count(F.when(outside, True)).alias("facts_outside"),
-        F.count(F.when(F.col("_obj") & F.col("_ts").isNull(), True)).alias("null_ts"))
+        F.count(F.when(fact & F.col("ts").isNull(), True)).alias("null_ts"))
 
     def n_reason(r):
         return F.count(F.when(F.col("reason") == r, True))
@@ -176,7 +183,11 @@ def fetch_summary(responses: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def repeat_polls(responses: DataFrame) -> DataFrame:
-    """Source periods fetched more than once, with usable and distinct bodies."""
+    """Source periods fetched more than once, with usable and distinct bodies.
+
+    Bodies are compared through a pair of hashes, so the aggregation moves
+    16 bytes per response rather than the body.
+    """
     c = payloads.classify(responses)
     return (c.groupBy(*PERIOD_KEYS)
             .agg(F.count(F.lit(1)).alias("fetches"),

@@ -61,6 +61,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/tidemark-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df):
+    """Spread a narrow input over the cluster before CPU-heavy work.
+
+    A scan of few large files yields few partitions; when there are fewer
+    than the default parallelism the rows are dealt round-robin over that
+    many partitions.  A scan that is already wide is left alone, so on a
+    large table this adds no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a stored table under a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -50,6 +50,10 @@ def _ends_complete(kind: Column, trimmed: Column) -> Column:
             .otherwise(trimmed.rlike(_JSON_NUMBER)))
 
 
+# Strict JSON: no single quotes and no NaN or Infinity, unlike the reader's defaults.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def classify(responses: DataFrame, body: str = "body", status: str = "http_status") -> DataFrame:
     """Add ``elements`` (the array's items, NULL unless usable) and ``reason``.
 
@@ -57,23 +61,29 @@ def classify(responses: DataFrame, body: str = "body", status: str = "http_statu
     ``timeout`` (no status), ``http_error`` (status outside 200-299),
     ``unparsable`` (NULL, empty or not one complete JSON value) and
     ``not_array`` (valid JSON that is not an array, such as ``{}`` or ``null``).
+
+    A body that starts with ``[`` and ends with ``]`` is parsed straight
+    into an array of per-element variants; only the rare bodies that are
+    not arrays are parsed whole to tell invalid JSON from other values.
     """
     st = F.col(status)
-    payload = F.when(is_2xx(st), F.try_parse_json(F.col(body)))
-    df = responses.withColumn("_payload", payload)
-    arr = F.try_variant_get(F.col("_payload"), "$", "array<variant>")
-    trimmed = F.trim(F.col(body), F.lit(_JSON_WS))
-    kind = F.when(arr.isNotNull(), F.lit("ARRAY")).otherwise(
-        F.schema_of_variant(F.col("_payload")))
-    df = df.withColumn("_elements", arr).withColumn("_kind", kind)
-    complete = _ends_complete(F.col("_kind"), trimmed)
+    b = F.col(body)
+    trimmed = F.trim(b, F.lit(_JSON_WS))
+    looks_like_array = (F.left(trimmed, F.lit(1)) == F.lit("[")) & (F.right(trimmed, F.lit(1)) == F.lit("]"))
+    elements = F.when(is_2xx(st) & looks_like_array,
+                      F.from_json(b, "array<variant>", _STRICT_JSON))
+    df = responses.withColumn("_elements", elements)
+    other = F.try_parse_json(b)
+    other_ok = other.isNotNull() & _ends_complete(F.schema_of_variant(other), trimmed)
     reason = (F.when(st.isNull(), F.lit(TIMEOUT))
               .when(~is_2xx(st), F.lit(HTTP_ERROR))
-              .when(F.col("_payload").isNull() | ~complete, F.lit(UNPARSABLE))
-              .when(F.col("_elements").isNull(), F.lit(NOT_ARRAY)))
+              .when(F.col("_elements").isNotNull(), F.lit(None).cast("string"))
+              .when(F.left(trimmed, F.lit(1)) == F.lit("["), F.lit(UNPARSABLE))
+              .when(other_ok, F.lit(NOT_ARRAY))
+              .otherwise(F.lit(UNPARSABLE)))
     return (df.withColumn("reason", reason)
             .withColumn("elements", F.when(F.col("reason").isNull(), F.col("_elements")))
-            .drop("_payload", "_elements", "_kind"))
+            .drop("_elements"))
 
 
 def _typed_integer(el: Column, field: str) -> Column:

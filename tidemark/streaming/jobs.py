@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.time import epoch_utc_date, utc_hour, wall_clock_trunc
 from tidemark.operators.increments import MOSCOW, increments_from_extremes
 from tidemark.plans import polling
-from tidemark.session import work_dir
+from tidemark.session import spread, work_dir
 from tidemark.streaming import sinks
 from tidemark.streaming.sources import stream_table
 
@@ -311,16 +311,16 @@ def start_micro_batch_rollup(responses: DataFrame, out: str, checkpoint: str, *,
     counts_log = sinks.BatchLog(spark, f"{out}/run_counts")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
+        rel = polling.parse(spread(batch)).cache()
         try:
-            rollups = polling.response_rollups(batch).cache()
+            rollups = polling.rollups(rel).cache()
             accepted_log.write(polling.sink_rows(rollups), batch_id)
             rejected_log.write(polling.rejected_rollups(rollups), batch_id)
-            failed_log.write(polling.quarantined_responses(batch), batch_id)
-            counts_log.write(polling.run_counts(batch), batch_id)
+            failed_log.write(polling.quarantined(rel), batch_id)
+            counts_log.write(polling.run_counts(rel), batch_id)
             rollups.unpersist()
         finally:
-            batch.unpersist()
+            rel.unpersist()
 
     return _start(responses, "micro_batch_rollup", checkpoint, on_batch, trigger, "append")
 
@@ -345,13 +345,13 @@ def start_payload_facts(responses: DataFrame, out: str, checkpoint: str, *,
     failed_log = sinks.BatchLog(spark, f"{out}/quarantine")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
+        rel = polling.parse(spread(batch)).cache()
         try:
-            facts_log.write(polling.response_facts(batch).select(
+            facts_log.write(polling.facts(rel).select(
                 "response_id", "pos", "source_id", "ts", "group_name", "cnt"), batch_id)
-            failed_log.write(polling.quarantined_responses(batch), batch_id)
+            failed_log.write(polling.quarantined(rel), batch_id)
         finally:
-            batch.unpersist()
+            rel.unpersist()
 
     return _start(responses, "payload_facts", checkpoint, on_batch, trigger, "append")
 
