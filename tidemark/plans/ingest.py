@@ -393,3 +393,53 @@ NAMED_SOURCE_ROLLUP_SQL = _NAMED_SOURCE_ROLLUP + "SELECT * FROM tick"
 TWO_TICKS_OF_NAMED_SOURCE_SQL = _NAMED_SOURCE_ROLLUP + """
 SELECT * FROM tick UNION ALL SELECT * FROM tick
 """
+
+
+# ------------------------------------------------------------------ web APIs
+
+
+def source_configs(sources: DataFrame) -> list[dict]:
+    """The configuration rows of the sources to fetch.
+
+    The configuration table holds one small row per configured endpoint;
+    Spark's planner needs it on the driver to cut the input partitions.
+    """
+    cols = ["source_id", "url", "from_ts", "to_ts", "timeout_ms"]
+    return [r.asDict() for r in sources.select(*cols).collect()]
+
+
+def fetch_sources(spark: SparkSession, sources: DataFrame, *, slice_seconds: int = 3600,
+                  max_slices: int = 10_000) -> DataFrame:
+    """Fetch every configured source's period from its web API, slice by slice."""
+    from tidemark.sources import http
+
+    http.register(spark)
+    return (spark.read.format(http.FORMAT)
+            .option("sources", http.sources_option(source_configs(sources)))
+            .option("slice_seconds", slice_seconds)
+            .option("max_slices", max_slices)
+            .load())
+
+
+def http_source_fetch(spark: SparkSession, tables_dir: str, *, slice_seconds: int = 3600) -> DataFrame:
+    """Fetch the configured period of each source in ``api_sources`` from its web API."""
+    return fetch_sources(spark, api_sources(spark, tables_dir), slice_seconds=slice_seconds)
+
+
+def stream_sources(spark: SparkSession, sources: DataFrame, *, slice_seconds: int = 3600,
+                   settle_seconds: int = 10, until: int | None = None) -> DataFrame:
+    """Poll every configured source as a stream of advancing epoch-second periods.
+
+    Each micro-batch reads, per source, the whole slices between the last
+    committed offset and now minus ``settle_seconds`` (or ``until``).
+    """
+    from tidemark.sources import http
+
+    http.register(spark)
+    reader = (spark.readStream.format(http.FORMAT)
+              .option("sources", http.sources_option(source_configs(sources)))
+              .option("slice_seconds", slice_seconds)
+              .option("settle_seconds", settle_seconds))
+    if until is not None:
+        reader = reader.option("until", until)
+    return reader.load()

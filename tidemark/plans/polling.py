@@ -128,13 +128,17 @@ def latest_usable(responses: DataFrame) -> DataFrame:
     """Per (source, requested period) the usable response fetched last.
 
     Ties on ``fetched_at`` go to the higher ``response_id``; NULL bounds
-    compare equal.  ``max_by`` combines partially before the shuffle, so
-    repeat polls of one period collapse on the map side.
+    compare equal.  Every response takes part, ordered first by whether it
+    is usable, so a period whose fetches all failed picks a failed one
+    whose ``elements`` are NULL and yields no facts.  Ranking instead of
+    filtering keeps the parse in one place in the plan, and ``max_by``
+    combines partially before the shuffle, so repeat polls of one period
+    collapse on the map side.
     """
-    c = payloads.classify(responses).where(F.col("reason").isNull())
+    c = payloads.classify(responses)
+    order = F.struct(F.col("reason").isNull().alias("usable"), "fetched_at", "response_id")
     picked = (c.groupBy(*PERIOD_KEYS)
-              .agg(F.max_by(F.struct("response_id", "elements"),
-                            F.struct("fetched_at", "response_id")).alias("_pick")))
+              .agg(F.max_by(F.struct("response_id", "elements"), order).alias("_pick")))
     return picked.select(*PERIOD_KEYS, F.col("_pick.response_id").alias("response_id"),
                          F.col("_pick.elements").alias("elements"))
 
