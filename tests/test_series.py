@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import facts, history, series
@@ -49,9 +50,10 @@ def test_deltas_match_pandas(spark, odd):
     assert got == sorted(want, key=repr)
 
 
-def test_overlaps_match_pairwise(spark, odd):
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86400 * 400])
+def test_overlaps_match_pairwise(spark, odd, bucket_seconds):
     rows = rollup_history(spark, odd)
-    got = sorted(tuple(r) for r in history.overlaps(rows).collect())
+    got = sorted(tuple(r) for r in history.overlaps(rows, bucket_seconds).collect())
     distinct = {}
     for r in rows.collect():
         distinct[tuple(r)] = distinct.get(tuple(r), 0) + 1

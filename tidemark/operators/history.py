@@ -28,28 +28,50 @@ def summary(rows: DataFrame) -> DataFrame:
 _QUERY_START, _END, _START, _QUERY_END = 0, 1, 2, 3
 
 
-def overlaps(rows: DataFrame) -> DataFrame:
+def overlaps(rows: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Distinct rows whose closed range overlaps another distinct row's.
 
     For a range ``[s, e]`` of a group, the overlapping ranges number
     ``#(starts <= e) - #(ends < s)``, itself included, because every range
-    ending before ``s`` also starts before ``e``.  Both counts come from one
-    sorted sweep over start and end events per group, so no pair of rows is
-    ever formed.
+    ending before ``s`` also starts before ``e``.  No pair of rows is ever
+    formed: both counts come from a sorted sweep of start and end events.
+
+    The sweep is split by group *and* time bucket so that a group holding a
+    large share of the rows is spread over many tasks.  Within a bucket a
+    window counts the events up to each query point; the events of earlier
+    buckets come from per-bucket totals, summed over the (few) buckets of
+    the group.
     """
     d = distinct_with_copies(rows)
+    step = bucket_seconds * 1_000_000
     ident = [F.col(c) for c in ROLLUP_COLUMNS] + [F.col("copies")]
 
     def events(t, kind):
-        return d.select(*ident, F.col(t).alias("_t"), F.lit(kind).alias("_k"))
+        return d.select(*ident, F.unix_micros(F.col(t)).alias("_t"), F.lit(kind).alias("_k"))
 
     ev = (events("from_ts", _QUERY_START).unionByName(events("to_ts", _END))
-          .unionByName(events("from_ts", _START)).unionByName(events("to_ts", _QUERY_END)))
-    w = (Window.partitionBy("group_name").orderBy("_t", "_k")
+          .unionByName(events("from_ts", _START)).unionByName(events("to_ts", _QUERY_END))
+          .withColumn("_b", F.floor(F.col("_t") / F.lit(step))))
+    is_start = F.when(F.col("_k") == _START, 1).otherwise(0)
+    is_end = F.when(F.col("_k") == _END, 1).otherwise(0)
+
+    # Events of earlier buckets: per-bucket totals, summed over the preceding buckets.
+    totals = ev.groupBy("group_name", "_b").agg(F.sum(is_start).alias("_bs"), F.sum(is_end).alias("_be"))
+    wb = (Window.partitionBy("group_name").orderBy("_b")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    before = totals.select("group_name", "_b",
+                           F.coalesce(F.sum("_bs").over(wb), F.lit(0)).alias("_starts_before"),
+                           F.coalesce(F.sum("_be").over(wb), F.lit(0)).alias("_ends_before"))
+
+    # Events of the same bucket up to each query point.
+    w = (Window.partitionBy("group_name", "_b").orderBy("_t", "_k")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    swept = (ev.withColumn("_starts", F.sum(F.when(F.col("_k") == _START, 1).otherwise(0)).over(w))
-             .withColumn("_ends", F.sum(F.when(F.col("_k") == _END, 1).otherwise(0)).over(w))
-             .where(F.col("_k").isin(_QUERY_START, _QUERY_END)))
+    swept = (ev.withColumn("_starts", F.sum(is_start).over(w))
+             .withColumn("_ends", F.sum(is_end).over(w))
+             .where(F.col("_k").isin(_QUERY_START, _QUERY_END))
+             .join(before, on=["group_name", "_b"])
+             .withColumn("_starts", F.col("_starts") + F.col("_starts_before"))
+             .withColumn("_ends", F.col("_ends") + F.col("_ends_before")))
     per_row = swept.groupBy(*ROLLUP_COLUMNS, "copies").agg(
         F.max(F.when(F.col("_k") == _QUERY_END, F.col("_starts"))).alias("_s_le_e"),
         F.max(F.when(F.col("_k") == _QUERY_START, F.col("_ends"))).alias("_e_lt_s"))
