@@ -80,3 +80,16 @@ def test_stream_reads_each_slice_once(spark, scratch):
     run(7200)
     got = sorted((r.ts, r.cnt) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [(1, 1), (3601, 2)]
+
+
+def test_filters_on_ts_narrow_the_requests(spark, scratch):
+    # Only the second slice exists; a filter on ts must keep the reader away from the first.
+    _mirror(f"{scratch}/e", {(3600, 7200): [{"ts": 3700, "group_name": "g", "cnt": 1}]})
+    sources = spark.createDataFrame([(1, f"file://{scratch}/e/{{from_ge}}_{{to_lt}}.json", 0, 7200, 1000)],
+                                    "source_id long, url string, from_ts long, to_ts long, timeout_ms int")
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        df = ingest.fetch_sources(spark, sources).where("ts >= 3600 AND source_id = 1")
+        assert [(r.ts, r.slice_from) for r in df.collect()] == [(3700, 3600)]
+    finally:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "false")

@@ -179,3 +179,16 @@ def test_reports_plan_no_python(spark, sf001):
                 reports.report_daily_min_max, reports.hourly_increment_all_series):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan, job.__name__
+
+
+def test_ordered_reports(spark, seed_dir):
+    top = reports.report_top_values(spark, seed_dir, start="2025-01-01 10:00:00+03:00",
+                                    end="2025-01-01 11:00:00+03:00", ordered=True).collect()
+    keys = [(r.group_name, r.metric, -r.value, r.ts) for r in top]
+    assert keys == sorted(keys)
+    sums = reports.report_hourly_sum(spark, seed_dir, first="2025-01-01 10:00:00+03:00",
+                                     last="2025-01-02 10:00:00+03:00", groups=None, ordered=True).collect()
+    keys = [(r.group_name, r.metric, r.hour_start) for r in sums]
+    assert keys == sorted(keys) and len(keys) == 100
+    inc = reports.report_hourly_increment(spark, seed_dir, group="host-2", metric="ram", ordered=True)
+    assert [r.hour_start.hour for r in inc.collect()] == [11, 12]

@@ -414,10 +414,12 @@ def fetch_sources(spark: SparkSession, sources: DataFrame, *, slice_seconds: int
     from tidemark.sources import http
 
     http.register(spark)
+    pushdown = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false")
     return (spark.read.format(http.FORMAT)
             .option("sources", http.sources_option(source_configs(sources)))
             .option("slice_seconds", slice_seconds)
             .option("max_slices", max_slices)
+            .option("filter_pushdown", pushdown)
             .load())
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import parse_instant, utc_date
 from tidemark.operators import gapfill, increments, minmax, topk
+from tidemark.operators.order import sort_multi_key
 from tidemark.sources.tables import metric_samples
 
 WEEK_START = "2025-01-08 00:00:00+00:00"
@@ -32,13 +33,16 @@ def samples_in_period(samples: DataFrame, start: str | None, end: str | None) ->
 
 
 def report_top_values(spark: SparkSession, tables_dir: str, *, start: str = WEEK_START,
-                      end: str = WEEK_END, k: int = 3, ignore_nulls: bool = False) -> DataFrame:
+                      end: str = WEEK_END, k: int = 3, ignore_nulls: bool = False,
+                      ordered: bool = False) -> DataFrame:
     """Top ``k`` samples of every series within ``[start, end)``, highest first.
 
-    NULL values rank first unless ``ignore_nulls``; ties go to the earlier ts.
+    NULL values rank first unless ``ignore_nulls``; ties go to the earlier
+    ts.  ``ordered`` sorts the rows by series, then value descending.
     """
     s = samples_in_period(metric_samples(spark, tables_dir), start, end)
-    return topk.top_values(s, k, ignore_nulls=ignore_nulls).select("group_name", "metric", "ts", "value")
+    out = topk.top_values(s, k, ignore_nulls=ignore_nulls).select("group_name", "metric", "ts", "value")
+    return sort_multi_key(out, "group_name", "metric", "-value", "ts") if ordered else out
 
 
 def report_top_values_ignore_nulls(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -56,14 +60,15 @@ def top_values_per_day(spark: SparkSession, tables_dir: str, *, k: int = 3) -> D
 def report_hourly_sum(spark: SparkSession, tables_dir: str, *,
                       first: str = "2025-01-10 00:00:00+00:00", last: str = "2025-01-11 00:00:00+00:00",
                       groups: Sequence[str] | None = ("edge-gw-01", "edge-gw-02"),
-                      step_seconds: int = 3600) -> DataFrame:
+                      step_seconds: int = 3600, ordered: bool = False) -> DataFrame:
     """Gap-filled hourly sums of the selected groups and every metric.
 
     Buckets run from ``first`` to ``last`` inclusive; ``groups=None`` means
     every group in the table.
     """
-    return gapfill.dense_sum(metric_samples(spark, tables_dir), first, last,
-                             step_seconds=step_seconds, groups=groups)
+    out = gapfill.dense_sum(metric_samples(spark, tables_dir), first, last,
+                            step_seconds=step_seconds, groups=groups)
+    return sort_multi_key(out, "group_name", "metric", "hour_start") if ordered else out
 
 
 def report_hourly_sum_all_groups(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -73,12 +78,13 @@ def report_hourly_sum_all_groups(spark: SparkSession, tables_dir: str, **kw) ->
 
 def report_hourly_increment(spark: SparkSession, tables_dir: str, *, group: str = "edge-gw-02",
                             metric: str = "ram", agg: str = "min",
-                            tz: str = increments.MOSCOW) -> DataFrame:
+                            tz: str = increments.MOSCOW, ordered: bool = False) -> DataFrame:
     """Change of one series' hourly minimum (or maximum) from the previous present hour."""
     s = metric_samples(spark, tables_dir).where(
         (F.col("group_name") == group) & (F.col("metric") == metric))
-    return (increments.increments(s, keys=("group_name", "metric"), unit="hour", tz=tz, agg=agg)
-            .select("hour_start", "increment"))
+    out = (increments.increments(s, keys=("group_name", "metric"), unit="hour", tz=tz, agg=agg)
+           .select("hour_start", "increment"))
+    return sort_multi_key(out, "hour_start") if ordered else out
 
 
 def report_hourly_increment_max(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -102,11 +108,12 @@ def daily_increment_all_series(spark: SparkSession, tables_dir: str, *,
 def report_daily_min_max(spark: SparkSession, tables_dir: str, *, group: str = "edge-gw-01",
                          start: str = "2025-01-08 00:00:00+03:00",
                          end: str = "2025-01-15 00:00:00+03:00",
-                         tz: str = increments.MOSCOW) -> DataFrame:
+                         tz: str = increments.MOSCOW, ordered: bool = False) -> DataFrame:
     """Min and max of one group per local day within a period, all metrics mixed."""
     s = samples_in_period(metric_samples(spark, tables_dir), start, end).where(
         F.col("group_name") == group)
-    return minmax.min_max(s, by=("group_name",), tz=tz)
+    out = minmax.min_max(s, by=("group_name",), tz=tz)
+    return sort_multi_key(out, "group_name", "day_date") if ordered else out
 
 
 def daily_min_max_all_groups(spark: SparkSession, tables_dir: str, *,

@@ -51,13 +51,13 @@ def rollup_daily_reload(spark: SparkSession, tables_dir: str, *, out: str | None
 def rollup_history_dedupe(spark: SparkSession, tables_dir: str, *, out: str | None = None) -> DataFrame:
     """Compact the rollup table, collapsing rows appended more than once.
 
-    The copies of each row are counted on the way; the compacted table is
-    written and returned with its counts.
+    The table is rewritten without repeats; the copies of each row are
+    counted on the way into a side table, which is returned.
     """
     out = out or work_dir(spark, "rollup_history_dedupe")
-    counted = history.distinct_with_copies(rollup_history(spark, tables_dir))
-    tables.overwrite(counted, out)
-    return tables.read(spark, out).select(*ROLLUP_COLUMNS, "copies")
+    table = _history_table(spark, tables_dir, "rollup_history_dedupe", out)
+    table.compact(copies_path=f"{out}/copies")
+    return tables.read(spark, f"{out}/copies").select(*ROLLUP_COLUMNS, "copies")
 
 
 def rollup_upsert(spark: SparkSession, tables_dir: str, *, start: int = FEB_1, end: int = FEB_2,

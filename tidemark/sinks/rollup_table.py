@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.constraints import rollup_violation
 from tidemark.schemas import ROLLUP_COLUMNS, ROLLUP_ROW
+from tidemark.session import checkpoint_dir
 from tidemark.sinks import tables
 
 
@@ -116,7 +117,17 @@ class RollupTable:
         tables.rewrite(self.spark, self.path, ROLLUP_ROW, merge)
         return SinkResult(-1, -1, self._quarantine(rejected))
 
-    def compact(self) -> int:
-        """Rewrite the table without repeated rows."""
-        return tables.rewrite(self.spark, self.path, ROLLUP_ROW,
-                              lambda cur: cur.select(*ROLLUP_COLUMNS).distinct())
+    def compact(self, copies_path: str | None = None) -> int:
+        """Rewrite the table without repeated rows.
+
+        With ``copies_path`` the distinct rows and their number of copies
+        are also written there, from the same checkpointed result.
+        """
+        if copies_path is None:
+            return tables.rewrite(self.spark, self.path, ROLLUP_ROW,
+                                  lambda cur: cur.select(*ROLLUP_COLUMNS).distinct())
+        checkpoint_dir(self.spark)
+        counted = (self.read().groupBy(*ROLLUP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+                   .checkpoint(eager=True))
+        tables.overwrite(counted, copies_path)
+        return tables.overwrite(counted.select(*ROLLUP_COLUMNS), self.path)

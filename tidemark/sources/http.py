@@ -32,7 +32,18 @@ import urllib.error
 import urllib.parse
 import urllib.request
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    EqualTo,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
 
 SCHEMA = ("source_id bigint, slice_from bigint, slice_to bigint, "
           "ts bigint, group_name string, cnt bigint")
@@ -177,6 +188,35 @@ class FactApiReader(DataSourceReader):
         yield from read_group(partition)
 
 
+class FactApiFilteringReader(FactApiReader):
+    """The batch reader with predicate pushdown, used when the session allows it."""
+
+    def pushFilters(self, filters):
+        """Narrow each source's period by predicates on ``ts``, and the sources
+        by predicates on ``source_id``.
+
+        Every filter is still returned, so Spark keeps it as a residual
+        check after the scan; pushing only saves requests.  Spark offers
+        filters here when ``spark.sql.python.filterPushdown.enabled`` is set.
+        """
+        for f in filters:
+            col = tuple(f.attribute) if hasattr(f, "attribute") else ()
+            if col == ("ts",) and isinstance(f, (GreaterThanOrEqual, GreaterThan, LessThan,
+                                                 LessThanOrEqual, EqualTo)):
+                v = int(f.value)
+                lo = {GreaterThanOrEqual: v, GreaterThan: v + 1, EqualTo: v}.get(type(f))
+                hi = {LessThan: v, LessThanOrEqual: v + 1, EqualTo: v + 1}.get(type(f))
+                for c in self.configs:
+                    if lo is not None:
+                        c["from_ts"] = lo if c.get("from_ts") is None else max(c["from_ts"], lo)
+                    if hi is not None:
+                        c["to_ts"] = hi if c.get("to_ts") is None else min(c["to_ts"], hi)
+            elif col == ("source_id",) and isinstance(f, (EqualTo, In)):
+                wanted = {f.value} if isinstance(f, EqualTo) else set(f.value)
+                self.configs = [c for c in self.configs if c["source_id"] in wanted]
+            yield f
+
+
 class FactApiStreamReader(DataSourceStreamReader):
     """Streaming reads whose offsets are, per source, the end of the period read so far."""
 
@@ -233,6 +273,8 @@ class FactApiDataSource(DataSource):
         return SCHEMA
 
     def reader(self, schema):
+        if self.options.get("filter_pushdown", "false").lower() == "true":
+            return FactApiFilteringReader(self.options)
         return FactApiReader(self.options)
 
     def streamReader(self, schema):
