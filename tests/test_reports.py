@@ -192,3 +192,24 @@ def test_ordered_reports(spark, seed_dir):
     assert keys == sorted(keys) and len(keys) == 100
     inc = reports.report_hourly_increment(spark, seed_dir, group="host-2", metric="ram", ordered=True)
     assert [r.hour_start.hour for r in inc.collect()] == [11, 12]
+
+
+@pytest.mark.parametrize("tz", ["Europe/Moscow", "America/New_York", "Asia/Kolkata", "Australia/Lord_Howe"])
+def test_cheap_wall_clock_buckets_match_time_zone_rules(spark, tz):
+    from tidemark.functions.time import ntz_from_micros, wall_clock, wall_clock_micros, wall_clock_trunc
+
+    instants = [dt.datetime(2024, 3, 10, 6, 59, 59, 999999), dt.datetime(2024, 3, 10, 7),
+                dt.datetime(2024, 11, 3, 5, 30), dt.datetime(2024, 11, 3, 6, 30),
+                dt.datetime(1969, 12, 31, 23, 59, 59, 1), dt.datetime(1960, 6, 1, 12, 0, 0, 123456),
+                dt.datetime(2025, 1, 1, 20, 59, 59), dt.datetime(2025, 1, 1, 21)]
+    df = spark.createDataFrame([(t,) for t in instants], "ts timestamp")
+    for session_zone in ("UTC", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", session_zone)
+        try:
+            for unit in ("hour", "day"):
+                slow = F.date_trunc(unit, wall_clock("ts", tz)).cast("timestamp_ntz")
+                assert df.where(~slow.eqNullSafe(wall_clock_trunc("ts", unit, tz))).count() == 0
+            exact = ntz_from_micros(wall_clock_micros("ts", tz))
+            assert df.where(~wall_clock("ts", tz).eqNullSafe(exact)).count() == 0
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")

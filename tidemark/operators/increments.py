@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import wall_clock_trunc
+from tidemark.functions.time import bucket_then_label
 
 MOSCOW = "Europe/Moscow"
 _AGGS = {"min": F.min, "max": F.max}
@@ -30,9 +30,8 @@ def bucket_extremes(samples: DataFrame, *, keys: Sequence[str] = ("group_name",
     """One row per series and present bucket with ``first_value``."""
     if agg not in _AGGS:
         raise ValueError(f"agg must be one of {sorted(_AGGS)}")
-    return (samples.withColumn(bucket, wall_clock_trunc(ts, unit, tz))
-            .groupBy(*keys, bucket)
-            .agg(_AGGS[agg](value).alias("first_value")))
+    return bucket_then_label(samples, list(keys), ts, unit, tz, bucket,
+                             [_AGGS[agg](value).alias("first_value")])
 
 
 def increments_from_extremes(extremes: DataFrame, *, keys: Sequence[str] = ("group_name", "metric"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import wall_clock_trunc
+from tidemark.functions.time import bucket_then_label
 from tidemark.operators.increments import MOSCOW
 
 
@@ -23,6 +23,4 @@ def min_max(samples: DataFrame, *, by: Sequence[str] = ("group_name",), unit: st
     aggs = [F.min(value).alias("min_value"), F.max(value).alias("max_value")]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
-    return (samples.withColumn(bucket, wall_clock_trunc(ts, unit, tz))
-            .groupBy(*by, bucket)
-            .agg(*aggs))
+    return bucket_then_label(samples, list(by), ts, unit, tz, bucket, aggs)

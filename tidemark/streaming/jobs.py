@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.time import epoch_utc_date, utc_hour, wall_clock_trunc
+from tidemark.functions.time import epoch_utc_date, ntz_from_micros, utc_hour, wall_clock_bucket_micros
 from tidemark.operators.increments import MOSCOW, increments_from_extremes
 from tidemark.plans import polling
 from tidemark.session import spread, work_dir
@@ -191,8 +191,8 @@ def stream_hourly_stats(spark: SparkSession, tables_dir: str, *, out: str | None
 def start_daily_min_max(samples: DataFrame, out: str, checkpoint: str, *, tz: str = MOSCOW,
                         trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Per group and local day: min and max over all metrics, updated in place."""
-    s = samples.withColumn("day_date", wall_clock_trunc("ts", "day", tz))
-    return _keyed_aggregate(s, ["group_name", "day_date"],
+    s = samples.withColumn("_day_us", wall_clock_bucket_micros("ts", "day", tz))
+    return _keyed_aggregate(s, ["group_name", "_day_us"],
                             [F.min("value").alias("min_value"), F.max("value").alias("max_value")],
                             out, checkpoint, "daily_min_max", trigger)
 
@@ -203,15 +203,15 @@ def stream_daily_min_max(spark: SparkSession, tables_dir: str, *, out: str | Non
     out = out or work_dir(spark, "stream_daily_min_max")
     samples = stream_table(spark, tables_dir, "metric_samples", max_files_per_trigger)
     run(start_daily_min_max(samples, f"{out}/table", f"{out}/checkpoint"))
-    return (sinks.KeyedTable(spark, f"{out}/table", ["group_name", "day_date"]).read()
-            .select("group_name", "day_date", "min_value", "max_value"))
+    return (sinks.KeyedTable(spark, f"{out}/table", ["group_name", "_day_us"]).read()
+            .select("group_name", ntz_from_micros("_day_us").alias("day_date"), "min_value", "max_value"))
 
 
 def start_hourly_minima(samples: DataFrame, out: str, checkpoint: str, *, tz: str = MOSCOW,
                         trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Per series and local hour, the minimum value, updated in place."""
-    s = samples.withColumn("hour_start", wall_clock_trunc("ts", "hour", tz))
-    return _keyed_aggregate(s, [*SERIES, "hour_start"], [F.min("value").alias("first_value")],
+    s = samples.withColumn("_hour_us", wall_clock_bucket_micros("ts", "hour", tz))
+    return _keyed_aggregate(s, [*SERIES, "_hour_us"], [F.min("value").alias("first_value")],
                             out, checkpoint, "hourly_minima", trigger)
 
 
@@ -226,7 +226,8 @@ def stream_hourly_increment(spark: SparkSession, tables_dir: str, *, out: str |
     out = out or work_dir(spark, "stream_hourly_increment")
     samples = stream_table(spark, tables_dir, "metric_samples", max_files_per_trigger)
     run(start_hourly_minima(samples, f"{out}/table", f"{out}/checkpoint"))
-    minima = sinks.KeyedTable(spark, f"{out}/table", [*SERIES, "hour_start"]).read()
+    minima = (sinks.KeyedTable(spark, f"{out}/table", [*SERIES, "_hour_us"]).read()
+              .select(*SERIES, ntz_from_micros("_hour_us").alias("hour_start"), "first_value"))
     return increments_from_extremes(minima, keys=SERIES, bucket="hour_start")
 
 
