@@ -141,3 +141,31 @@ def test_top_groups_per_day(spark):
     got = [(r.rank, r.group_name, r.cnt) for r in
            facts.top_groups_per_day(spark.createDataFrame(rows, FACT_FEED)).orderBy("rank").collect()]
     assert got == [(1, "b", 9), (2, "a", 5), (3, "e", 4), (4, "f", 4), (5, "d", 3)]
+
+
+def test_prefix_sums_match_brute_force(spark):
+    from tidemark.operators.sweep import prefix_before
+
+    ev = [("a", t, v) for t, v in [(1, 5), (3, 2), (3, 1), (10, 7), (25, 4), (40, 1)]] + [("b", 2, 100)]
+    qs = [("a", t, i) for i, t in enumerate([0, 1, 3, 4, 10, 30, 99])] + [("c", 5, 99)]
+    events = spark.createDataFrame(ev, "k string, t long, v long")
+    queries = spark.createDataFrame(qs, "k string, t long, qid long")
+    for bucket in (1, 7, 1000):
+        got = {r.qid: r.v_before for r in prefix_before(events, queries, "k", "t", ["v"], bucket).collect()}
+        want = {qid: sum(v for k2, t2, v in ev if k2 == k and t2 < t) for k, t, qid in qs}
+        assert got == want, bucket
+
+
+def test_reconcile_readings(spark):
+    t = dt.datetime(2025, 1, 1)
+    e = 1735689600  # 2025-01-01 00:00 UTC
+    feed = [(e, "g", 5, 1, t), (e + 3600, "g", 7, 1, t), (e + 3600, "g", None, 1, t), (e + 10, "h", None, 1, t)]
+    history_rows = [(t, t + dt.timedelta(hours=1), "g", 5),   # the period reading: 3600 excluded
+                    (t, t + dt.timedelta(hours=1), "g", 12),  # the observed reading: 3600 included
+                    (t, t + dt.timedelta(hours=1), "g", 12),
+                    (t, t, "h", 0),                           # no fact with a count: both NULL
+                    (t, t + dt.timedelta(hours=2), "g", 99)]
+    got = {(r.group_name, r.cnt): (r.copies, r.period_cnt, r.observed_cnt, r.status) for r in history.reconcile(
+        spark.createDataFrame(history_rows, ROLLUP_ROW), spark.createDataFrame(feed, FACT_FEED)).collect()}
+    assert got == {("g", 5): (1, 5, 12, "period"), ("g", 12): (2, 5, 12, "observed"),
+                   ("h", 0): (1, None, None, "mismatch"), ("g", 99): (1, 12, 12, "mismatch")}

@@ -79,3 +79,49 @@ def overlaps(rows: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
                            (F.col("_s_le_e") - F.col("_e_lt_s") - 1).cast("long").alias("overlaps"),
                            "copies")
             .where(F.col("overlaps") > 0))
+
+
+MATCHES_PERIOD = "period"
+MATCHES_OBSERVED = "observed"
+MISMATCH = "mismatch"
+
+
+def reconcile(rows: DataFrame, facts: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+    """Each distinct stored rollup next to the fact sums it should hold.
+
+    For a rollup ``[from_ts, to_ts]`` of a group, ``period_cnt`` sums the
+    group's facts with ``from <= ts < to`` (the bounds read as a requested
+    period) and ``observed_cnt`` those with ``from <= ts <= to`` (the bounds
+    read as first and last observed fact); each is NULL when no fact with a
+    count falls inside.  ``status`` says which reading the stored count
+    matches, ``period`` first, or ``mismatch``: rollups that double count,
+    or miss facts that arrived late.
+
+    Both sums come from running totals of the facts at the rollup bounds,
+    so no fact is joined to the rollups whose ranges cover it.
+    """
+    from tidemark.operators.sweep import prefix_before
+
+    d = distinct_with_copies(rows)
+    ev = (facts.where(F.col("ts").isNotNull() & F.col("group_name").isNotNull())
+          .groupBy("group_name", "ts")
+          .agg(F.sum("cnt").alias("s"), F.count("cnt").alias("n")))
+    lo, hi = F.unix_seconds("from_ts"), F.unix_seconds("to_ts")
+    ident = [F.col(c) for c in ROLLUP_COLUMNS] + [F.col("copies")]
+    # Three query points per rollup; the rollup's own columns identify it.
+    q = (d.select(*ident, lo.alias("ts"), F.lit("lo").alias("_q"))
+         .unionByName(d.select(*ident, hi.alias("ts"), F.lit("hi").alias("_q")))
+         .unionByName(d.select(*ident, (hi + 1).alias("ts"), F.lit("hi1").alias("_q"))))
+    p = prefix_before(ev, q, "group_name", "ts", ["s", "n"], bucket_seconds)
+    at = p.groupBy(*ROLLUP_COLUMNS, "copies").agg(*[
+        F.max(F.when(F.col("_q") == tag, F.col(f"{v}_before"))).alias(f"{v}_{tag}")
+        for tag in ("lo", "hi", "hi1") for v in ("s", "n")])
+    out = at.select(
+        *ROLLUP_COLUMNS, "copies",
+        F.when(F.col("n_hi") > F.col("n_lo"), F.col("s_hi") - F.col("s_lo")).cast("long").alias("period_cnt"),
+        F.when(F.col("n_hi1") > F.col("n_lo"), F.col("s_hi1") - F.col("s_lo")).cast("long")
+        .alias("observed_cnt"))
+    status = (F.when(F.col("cnt") == F.col("period_cnt"), F.lit(MATCHES_PERIOD))
+              .when(F.col("cnt") == F.col("observed_cnt"), F.lit(MATCHES_OBSERVED))
+              .otherwise(F.lit(MISMATCH)))
+    return out.select(*ROLLUP_COLUMNS, "copies", "period_cnt", "observed_cnt", status.alias("status"))

@@ -191,3 +191,25 @@ WHERE ts IS NOT NULL AND group_name IS NOT NULL AND length(group_name) <= 200
 """
 
 FEED_FACT_FIELDS_SQL = "SELECT ts, group_name, cnt, source_id FROM fact_feed"
+
+
+def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct stored rollup next to the fact sums it should hold."""
+    return history.reconcile(rollup_history(spark, tables_dir), fact_feed(spark, tables_dir))
+
+
+ROLLUP_RECONCILIATION_SQL = """
+WITH d AS (SELECT from_ts, to_ts, group_name, cnt, count(*) AS copies
+           FROM rollup_history GROUP BY ALL),
+s AS (
+  SELECT d.from_ts, d.to_ts, d.group_name, d.cnt, d.copies,
+         CAST(sum(f.cnt) FILTER (WHERE f.ts < epoch(d.to_ts)) AS BIGINT) AS period_cnt,
+         CAST(sum(f.cnt) AS BIGINT) AS observed_cnt
+  FROM d LEFT JOIN fact_feed f
+    ON f.group_name = d.group_name AND f.ts >= epoch(d.from_ts) AND f.ts <= epoch(d.to_ts)
+  GROUP BY ALL
+)
+SELECT *, CASE WHEN cnt = period_cnt THEN 'period' WHEN cnt = observed_cnt THEN 'observed'
+               ELSE 'mismatch' END AS status
+FROM s
+"""
