@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans.sqltext import naive_utc
 from tidemark.functions.periods import in_open_period
 from tidemark.functions.time import epoch_utc_date
 from tidemark.operators import facts as fact_ops
@@ -112,12 +113,12 @@ WHERE f.ts IS NOT NULL AND (s.from_ts IS NULL OR f.ts >= s.from_ts)
 GROUP BY f.source_id, f.group_name
 """
 
-DISTINCT_FACTS_SQL = """
+_distinct_facts_sql = """
 SELECT source_id, ts, group_name, cnt, min(received_at) AS received_at, count(*) AS copies
 FROM fact_feed GROUP BY source_id, ts, group_name, cnt
 """
 
-DEDUPED_HOURLY_ROLLUP_SQL = """
+_deduped_hourly_rollup_sql = """
 WITH d AS (SELECT DISTINCT source_id, ts, group_name, cnt FROM fact_feed WHERE ts IS NOT NULL)
 SELECT to_timestamp(p) AS period_start, to_timestamp(p + 3600) AS period_end,
        group_name, CAST(sum(cnt) AS BIGINT) AS cnt, count(*) AS facts
@@ -164,3 +165,7 @@ SELECT day, CAST(rn AS INTEGER) AS rank, group_name, cnt, facts FROM (
   FROM d
 ) WHERE rn <= 5
 """
+
+# Instants in the reference SQL come out as UTC wall-clock timestamps.
+DISTINCT_FACTS_SQL = naive_utc(_distinct_facts_sql, 'received_at')
+DEDUPED_HOURLY_ROLLUP_SQL = naive_utc(_deduped_hourly_rollup_sql, 'period_start', 'period_end')

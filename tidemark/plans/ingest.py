@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans.sqltext import naive_utc
 from tidemark.functions.periods import in_open_period, in_period
 from tidemark.functions.time import epoch_to_instant
 from tidemark.plans import polling
@@ -280,13 +281,13 @@ WHERE f.ts IS NOT NULL AND (s.from_ts IS NULL OR f.ts >= s.from_ts)
   AND (s.to_ts IS NULL OR f.ts < s.to_ts)
 """
 
-ACCEPTED_RESPONSE_ROLLUPS_SQL = _RESPONSE_FACTS + f"""
+_accepted_response_rollups_sql = _RESPONSE_FACTS + f"""
 SELECT response_id, source_id, group_name, CAST(cnt AS INTEGER) AS cnt,
        to_timestamp(from_ts) AS from_ts, to_timestamp(to_ts) AS to_ts
 FROM rollups WHERE {_PASSES_SINK_RULES}
 """
 
-ACCEPTED_RESPONSE_PERIOD_ROLLUPS_SQL = _RESPONSE_FACTS + f"""
+_accepted_response_period_rollups_sql = _RESPONSE_FACTS + f"""
 SELECT response_id, source_id, group_name, CAST(cnt AS INTEGER) AS cnt,
        to_timestamp(requested_from) AS from_ts, to_timestamp(requested_to) AS to_ts
 FROM (SELECT response_id, source_id, requested_from, requested_to, group_name,
@@ -363,7 +364,7 @@ LEFT JOIN per_source p ON p.source_id = s.source_id
 LEFT JOIN per_source_facts f ON f.source_id = s.source_id
 """
 
-REPEAT_POLLS_SQL = _RESPONSE_FACTS + """
+_repeat_polls_sql = _RESPONSE_FACTS + """
 SELECT source_id, requested_from, requested_to, count(*) AS fetches,
        count(*) FILTER (WHERE reason IS NULL) AS usable_fetches,
        count(DISTINCT body) AS distinct_bodies,
@@ -388,9 +389,9 @@ _NAMED_SOURCE_ROLLUP = _RESPONSE_FACTS + _LATEST_USABLE + f"""
 )
 """
 
-NAMED_SOURCE_ROLLUP_SQL = _NAMED_SOURCE_ROLLUP + "SELECT * FROM tick"
+_named_source_rollup_sql = _NAMED_SOURCE_ROLLUP + "SELECT * FROM tick"
 
-TWO_TICKS_OF_NAMED_SOURCE_SQL = _NAMED_SOURCE_ROLLUP + """
+_two_ticks_of_named_source_sql = _NAMED_SOURCE_ROLLUP + """
 SELECT * FROM tick UNION ALL SELECT * FROM tick
 """
 
@@ -445,3 +446,10 @@ def stream_sources(spark: SparkSession, sources: DataFrame, *, slice_seconds: in
     if until is not None:
         reader = reader.option("until", until)
     return reader.load()
+
+# Instants in the reference SQL come out as UTC wall-clock timestamps.
+ACCEPTED_RESPONSE_ROLLUPS_SQL = naive_utc(_accepted_response_rollups_sql, 'from_ts', 'to_ts')
+ACCEPTED_RESPONSE_PERIOD_ROLLUPS_SQL = naive_utc(_accepted_response_period_rollups_sql, 'from_ts', 'to_ts')
+REPEAT_POLLS_SQL = naive_utc(_repeat_polls_sql, 'first_fetched_at', 'last_fetched_at')
+NAMED_SOURCE_ROLLUP_SQL = naive_utc(_named_source_rollup_sql, 'from_ts', 'to_ts')
+TWO_TICKS_OF_NAMED_SOURCE_SQL = naive_utc(_two_ticks_of_named_source_sql, 'from_ts', 'to_ts')

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans.sqltext import naive_utc
 from tidemark.functions.time import parse_instant, utc_date
 from tidemark.operators import gapfill, increments, minmax, topk
 from tidemark.operators.order import sort_multi_key
@@ -140,7 +141,7 @@ def period_extract(spark: SparkSession, tables_dir: str, *,
 
 # Reference SQL (DuckDB) for the reports above, over the stored tables.
 
-TOP_VALUES_SQL = """
+_top_values_sql = """
 SELECT group_name, metric, ts, value FROM (
   SELECT *, row_number() OVER (PARTITION BY group_name, metric
                                ORDER BY value DESC NULLS FIRST, ts) AS rn
@@ -149,7 +150,7 @@ SELECT group_name, metric, ts, value FROM (
 ) WHERE rn <= 3
 """
 
-TOP_NON_NULL_VALUES_SQL = """
+_top_non_null_values_sql = """
 SELECT group_name, metric, ts, value FROM (
   SELECT *, row_number() OVER (PARTITION BY group_name, metric ORDER BY value DESC, ts) AS rn
   FROM metric_samples
@@ -158,7 +159,7 @@ SELECT group_name, metric, ts, value FROM (
 ) WHERE rn <= 3
 """
 
-DAILY_TOP_VALUES_SQL = """
+_daily_top_values_sql = """
 SELECT day, group_name, metric, CAST(rn AS INTEGER) AS rank, ts, value FROM (
   SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day,
          row_number() OVER (PARTITION BY group_name, metric, CAST(timezone('UTC', ts) AS DATE)
@@ -184,10 +185,10 @@ LEFT JOIN metric_samples d
 GROUP BY g.group_name, m.metric, s.hour_start
 """
 
-HOURLY_SUM_SELECTED_GROUPS_SQL = _HOURLY_SUM_TEMPLATE.format(
+_hourly_sum_selected_groups_sql = _HOURLY_SUM_TEMPLATE.format(
     group_filter="WHERE group_name IN ('edge-gw-01', 'edge-gw-02')")
 
-HOURLY_SUM_ALL_GROUPS_SQL = _HOURLY_SUM_TEMPLATE.format(group_filter="")
+_hourly_sum_all_groups_sql = _HOURLY_SUM_TEMPLATE.format(group_filter="")
 
 _INCREMENT_TEMPLATE = """
 WITH b AS (
@@ -237,7 +238,15 @@ SELECT group_name, metric, date_trunc('day', timezone('Europe/Moscow', ts)) AS d
 FROM metric_samples GROUP BY 1, 2, 3
 """
 
-PERIOD_SAMPLES_SQL = """
+_period_samples_sql = """
 SELECT ts, group_name, metric, value FROM metric_samples
 WHERE ts >= TIMESTAMPTZ '2025-02-01 00:00:00+00' AND ts < TIMESTAMPTZ '2025-02-08 00:00:00+00'
 """
+
+# Instants in the reference SQL come out as UTC wall-clock timestamps.
+TOP_VALUES_SQL = naive_utc(_top_values_sql, 'ts')
+TOP_NON_NULL_VALUES_SQL = naive_utc(_top_non_null_values_sql, 'ts')
+DAILY_TOP_VALUES_SQL = naive_utc(_daily_top_values_sql, 'ts')
+HOURLY_SUM_SELECTED_GROUPS_SQL = naive_utc(_hourly_sum_selected_groups_sql, 'hour_start')
+HOURLY_SUM_ALL_GROUPS_SQL = naive_utc(_hourly_sum_all_groups_sql, 'hour_start')
+PERIOD_SAMPLES_SQL = naive_utc(_period_samples_sql, 'ts')

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans.sqltext import naive_utc
 from tidemark.operators import history
 from tidemark.operators import rollup as rollup_ops
 from tidemark.operators.constraints import metric_violation
@@ -117,7 +118,7 @@ def json_file_ingest(spark: SparkSession, tables_dir: str, *, out: str | None =
 _VALID = """group_name IS NOT NULL AND length(group_name) <= 200 AND cnt IS NOT NULL
   AND cnt BETWEEN -2147483648 AND 2147483647"""
 
-HISTORY_PLUS_DAY_ROLLUPS_SQL = f"""
+_history_plus_day_rollups_sql = f"""
 WITH n AS (
   SELECT group_name, CAST(sum(cnt) AS BIGINT) AS cnt, min(ts) AS f, max(ts) AS t
   FROM fact_feed WHERE ts >= 1738368000 AND ts < 1738454400 GROUP BY group_name
@@ -127,7 +128,7 @@ UNION ALL
 SELECT to_timestamp(f), to_timestamp(t), group_name, CAST(cnt AS INTEGER) FROM n WHERE {_VALID}
 """
 
-DAILY_ROLLUPS_SQL = f"""
+_daily_rollups_sql = f"""
 WITH d AS (
   SELECT CAST(floor(ts / 86400.0) AS BIGINT) * 86400 AS day_start, group_name,
          CAST(sum(cnt) AS BIGINT) AS cnt
@@ -138,12 +139,12 @@ SELECT to_timestamp(day_start) AS from_ts, to_timestamp(day_start + 86400) AS to
 FROM d WHERE {_VALID}
 """
 
-DISTINCT_HISTORY_SQL = """
+_distinct_history_sql = """
 SELECT from_ts, to_ts, group_name, cnt, count(*) AS copies
 FROM rollup_history GROUP BY from_ts, to_ts, group_name, cnt
 """
 
-HISTORY_MERGED_WITH_DAY_SQL = f"""
+_history_merged_with_day_sql = f"""
 WITH n AS (
   SELECT to_timestamp(1738368000) AS from_ts, to_timestamp(1738454400) AS to_ts, group_name,
          CAST(sum(cnt) AS BIGINT) AS cnt
@@ -155,7 +156,7 @@ WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.group_name = h.group_name
 UNION ALL SELECT * FROM a
 """
 
-HISTORY_WITH_WEEK_REPLACED_SQL = f"""
+_history_with_week_replaced_sql = f"""
 WITH n AS (
   SELECT group_name, CAST(sum(cnt) AS BIGINT) AS cnt, min(ts) AS f, max(ts) AS t
   FROM fact_feed WHERE ts >= 1738368000 AND ts < 1738972800 GROUP BY group_name
@@ -166,7 +167,7 @@ UNION ALL
 SELECT to_timestamp(f), to_timestamp(t), group_name, CAST(cnt AS INTEGER) FROM n WHERE {_VALID}
 """
 
-HISTORY_SUMMARY_SQL = """
+_history_summary_sql = """
 WITH d AS (SELECT from_ts, to_ts, group_name, cnt, count(*) AS copies
            FROM rollup_history GROUP BY ALL)
 SELECT group_name, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows,
@@ -174,7 +175,7 @@ SELECT group_name, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_row
 FROM d GROUP BY group_name
 """
 
-OVERLAPPING_ROLLUPS_SQL = """
+_overlapping_rollups_sql = """
 WITH d AS (SELECT from_ts, to_ts, group_name, cnt, count(*) AS copies
            FROM rollup_history GROUP BY ALL)
 SELECT a.from_ts, a.to_ts, a.group_name, a.cnt, count(*) AS overlaps, a.copies
@@ -184,7 +185,7 @@ FROM d a JOIN d b ON a.group_name = b.group_name
 GROUP BY a.from_ts, a.to_ts, a.group_name, a.cnt, a.copies
 """
 
-VALID_SAMPLES_SQL = """
+_valid_samples_sql = """
 SELECT ts, group_name, metric, value FROM metric_samples
 WHERE ts IS NOT NULL AND group_name IS NOT NULL AND length(group_name) <= 200
   AND metric IS NOT NULL AND length(metric) <= 200
@@ -198,7 +199,7 @@ def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.reconcile(rollup_history(spark, tables_dir), fact_feed(spark, tables_dir))
 
 
-ROLLUP_RECONCILIATION_SQL = """
+_rollup_reconciliation_sql = """
 WITH d AS (SELECT from_ts, to_ts, group_name, cnt, count(*) AS copies
            FROM rollup_history GROUP BY ALL),
 s AS (
@@ -213,3 +214,14 @@ SELECT *, CASE WHEN cnt = period_cnt THEN 'period' WHEN cnt = observed_cnt THEN
                ELSE 'mismatch' END AS status
 FROM s
 """
+
+# Instants in the reference SQL come out as UTC wall-clock timestamps.
+HISTORY_PLUS_DAY_ROLLUPS_SQL = naive_utc(_history_plus_day_rollups_sql, 'from_ts', 'to_ts')
+DAILY_ROLLUPS_SQL = naive_utc(_daily_rollups_sql, 'from_ts', 'to_ts')
+DISTINCT_HISTORY_SQL = naive_utc(_distinct_history_sql, 'from_ts', 'to_ts')
+HISTORY_MERGED_WITH_DAY_SQL = naive_utc(_history_merged_with_day_sql, 'from_ts', 'to_ts')
+HISTORY_WITH_WEEK_REPLACED_SQL = naive_utc(_history_with_week_replaced_sql, 'from_ts', 'to_ts')
+HISTORY_SUMMARY_SQL = naive_utc(_history_summary_sql, 'first_from_ts', 'last_to_ts')
+OVERLAPPING_ROLLUPS_SQL = naive_utc(_overlapping_rollups_sql, 'from_ts', 'to_ts')
+VALID_SAMPLES_SQL = naive_utc(_valid_samples_sql, 'ts')
+ROLLUP_RECONCILIATION_SQL = naive_utc(_rollup_reconciliation_sql, 'from_ts', 'to_ts')

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.plans.sqltext import naive_utc
 from tidemark.functions.time import epoch_utc_date, ntz_from_micros, utc_hour, wall_clock_bucket_micros
 from tidemark.operators.increments import MOSCOW, increments_from_extremes
 from tidemark.plans import polling
@@ -371,14 +372,14 @@ def stream_payload_facts(spark: SparkSession, tables_dir: str, *, out: str | Non
 # Reference SQL (DuckDB) for the final state of the streams above; the other
 # streams end in the same tables as their batch forms.
 
-HOURLY_ROLLUP_SQL = """
+_hourly_rollup_sql = """
 SELECT to_timestamp(p) AS period_start, to_timestamp(p + 3600) AS period_end, group_name,
        CAST(sum(cnt) AS BIGINT) AS cnt, count(*) AS facts
 FROM (SELECT *, CAST(floor(ts / 3600.0) AS BIGINT) * 3600 AS p FROM fact_feed WHERE ts IS NOT NULL)
 GROUP BY p, group_name
 """
 
-HOURLY_ROLLUP_WITH_LATE_CUT_SQL = """
+_hourly_rollup_with_late_cut_sql = """
 SELECT to_timestamp(p) AS period_start, to_timestamp(p + 3600) AS period_end, group_name,
        CAST(sum(cnt) AS BIGINT) AS cnt, count(*) AS facts
 FROM (SELECT *, CAST(floor(ts / 3600.0) AS BIGINT) * 3600 AS p FROM fact_feed WHERE ts IS NOT NULL)
@@ -392,10 +393,15 @@ SELECT group_name, CAST(timezone('UTC', to_timestamp(floor(ts / 86400.0) * 86400
 FROM fact_feed WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
-TOP_VALUES_WHOLE_TABLE_SQL = """
+_top_values_whole_table_sql = """
 SELECT group_name, metric, ts, value FROM (
   SELECT *, row_number() OVER (PARTITION BY group_name, metric
                                ORDER BY value DESC NULLS FIRST, ts) AS rn
   FROM metric_samples
 ) WHERE rn <= 3
 """
+
+# Instants in the reference SQL come out as UTC wall-clock timestamps.
+HOURLY_ROLLUP_SQL = naive_utc(_hourly_rollup_sql, 'period_start', 'period_end')
+HOURLY_ROLLUP_WITH_LATE_CUT_SQL = naive_utc(_hourly_rollup_with_late_cut_sql, 'period_start', 'period_end')
+TOP_VALUES_WHOLE_TABLE_SQL = naive_utc(_top_values_whole_table_sql, 'ts')
