@@ -93,3 +93,19 @@ def test_filters_on_ts_narrow_the_requests(spark, scratch):
         assert [(r.ts, r.slice_from) for r in df.collect()] == [(3700, 3600)]
     finally:
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "false")
+
+
+def test_slicing_does_not_change_the_rows(spark, scratch):
+    # A made-up source that ignores the requested period: every slice file holds all facts.
+    facts = [{"ts": t, "group_name": f"g{t % 3}", "cnt": t} for t in range(0, 7200, 450)]
+    for width in (3600, 1800, 7200):
+        _mirror(f"{scratch}/f", {(a, a + width): facts for a in range(0, 7200, width)})
+    url = f"file://{scratch}/f/{{from_ge}}_{{to_lt}}.json"
+    sources = spark.createDataFrame([(1, url, 0, 7200, 1000)],
+                                    "source_id long, url string, from_ts long, to_ts long, timeout_ms int")
+    results = []
+    for width in (3600, 1800, 7200):
+        df = ingest.fetch_sources(spark, sources, slice_seconds=width)
+        results.append(sorted((r.ts, r.group_name, r.cnt) for r in df.collect()))
+    assert results[0] == results[1] == results[2]
+    assert results[0] == sorted((f["ts"], f["group_name"], f["cnt"]) for f in facts)
