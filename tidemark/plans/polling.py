@@ -32,16 +32,16 @@ def parse(responses: DataFrame) -> DataFrame:
     a JSON object) and the typed ``ts``, ``group_name`` and ``cnt``.
     """
     c = payloads.classify(responses)
-    x = c.select(*RESPONSE_KEYS, "reason", payloads.element_count(c).alias("rows_fetched"),
+    x = c.select(*RESPONSE_KEYS, "reason", payloads.element_count().alias("rows_fetched"),
                  F.posexplode_outer("elements").alias("pos", "_el"))
     el = F.col("_el")
     is_fact = F.coalesce(el.isNotNull() & F.schema_of_variant(el).startswith("OBJECT"), F.lit(False))
     return (x.withColumn("is_fact", is_fact)
             .select(*RESPONSE_KEYS, "reason", "rows_fetched", F.col("pos").cast("int").alias("pos"),
                     "is_fact",
-                    F.when(F.col("is_fact"), payloads._typed_integer(el, "ts")).alias("ts"),
-                    F.when(F.col("is_fact"), payloads._typed_string(el, "group_name")).alias("group_name"),
-                    F.when(F.col("is_fact"), payloads._typed_integer(el, "cnt")).alias("cnt")))
+                    F.when(F.col("is_fact"), payloads.typed_integer(el, "ts")).alias("ts"),
+                    F.when(F.col("is_fact"), payloads.typed_string(el, "group_name")).alias("group_name"),
+                    F.when(F.col("is_fact"), payloads.typed_integer(el, "cnt")).alias("cnt")))
 
 
 def facts(parsed: DataFrame) -> DataFrame:

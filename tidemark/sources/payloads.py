@@ -6,9 +6,9 @@ complete JSON array.  Every array element that is a JSON object is a fact:
 fraction or exponent, and ``group_name`` only when it is a JSON string.
 Nothing is coerced: the string ``"300"`` or the number ``12.5`` give NULL.
 
-Bodies are parsed once, on the executors, into Spark's ``VARIANT`` type; the
-type of each field is read from the parsed value, so the check needs no
-Python.  The parse happens only for 2xx responses.
+Array bodies are parsed once, on the executors, with ``from_json`` into one
+``VARIANT`` value per element; the JSON type of each field is read from the
+parsed value, so the checks need no Python.  Only 2xx responses are parsed.
 """
 
 from __future__ import annotations
@@ -86,12 +86,14 @@ def classify(responses: DataFrame, body: str = "body", status: str = "http_statu
             .drop("_elements"))
 
 
-def _typed_integer(el: Column, field: str) -> Column:
+def typed_integer(el: Column, field: str) -> Column:
+    """A field as BIGINT when it is a JSON integer, else NULL."""
     v = F.variant_get(el, f"$.{field}", "variant")
     return F.when(F.schema_of_variant(v).isin(*_INTEGRAL), F.variant_get(v, "$", "bigint"))
 
 
-def _typed_string(el: Column, field: str) -> Column:
+def typed_string(el: Column, field: str) -> Column:
+    """A field as text when it is a JSON string (escapes decoded), else NULL."""
     v = F.variant_get(el, f"$.{field}", "variant")
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
@@ -102,19 +104,20 @@ def explode_facts(classified: DataFrame, keep: list[str] | tuple[str, ...] = ())
     Returns ``keep`` columns, ``pos`` (0-based position among all elements),
     and the typed ``ts``, ``group_name`` and ``cnt``.
     """
-    exploded = classified.where(F.col("elements").isNotNull()).select(
-        *keep, F.posexplode("elements").alias("pos", "_el"))
+    # Exploding a NULL array yields no rows, so no filter is needed before
+    # the generator (a filter would be pushed below it and parse twice).
+    exploded = classified.select(*keep, F.posexplode("elements").alias("pos", "_el"))
     el = F.col("_el")
     return (exploded
             .where(F.schema_of_variant(el).startswith("OBJECT"))
             .select(*keep,
                     F.col("pos").cast("int").alias("pos"),
-                    _typed_integer(el, "ts").alias("ts"),
-                    _typed_string(el, "group_name").alias("group_name"),
-                    _typed_integer(el, "cnt").alias("cnt")))
+                    typed_integer(el, "ts").alias("ts"),
+                    typed_string(el, "group_name").alias("group_name"),
+                    typed_integer(el, "cnt").alias("cnt")))
 
 
-def element_count(classified: DataFrame) -> Column:
+def element_count() -> Column:
     """Number of array elements of a usable response, else 0."""
     return F.coalesce(F.size(F.col("elements")).cast("long"), F.lit(0).cast("long"))
 
