@@ -265,17 +265,44 @@ def _top_k_state(k: int):
     return fn
 
 
+def _partial_top_k(k: int):
+    """Per input partition, the top ``k`` rows of each series (a map-side pre-selection).
+
+    Built in a closure so it travels to the Python workers by value.
+    """
+    def fn(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ranked = pdf.sort_values(["value_null", "value", "ts_us"], ascending=[False, False, True],
+                                     kind="mergesort")
+            yield ranked.groupby(["group_name", "metric"], sort=False, dropna=False).head(k)
+
+    return fn
+
+
+TOP_ROWS = "group_name string, metric string, ts_us long, value long, value_null boolean"
+
+
 def start_top_values(samples: DataFrame, out: str, checkpoint: str, *, k: int = 3,
                      trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """The current top ``k`` samples of every series, kept as streaming state."""
+    """The current top ``k`` samples of every series, kept as streaming state.
+
+    Each input partition first keeps only its own top ``k`` rows per series,
+    so a series holding a large share of a micro-batch sends at most ``k``
+    rows per partition to the stateful step.
+    """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     s = samples.select(*SERIES, F.unix_micros("ts").alias("ts_us"),
                        F.coalesce("value", F.lit(0).cast("long")).alias("value"),
                        F.col("value").isNull().alias("value_null"))
+    s = s.mapInPandas(_partial_top_k(k), TOP_ROWS)
     top = s.groupBy(*SERIES).applyInPandasWithState(
         _top_k_state(k),
-        outputStructType="group_name string, metric string, ts_us long, value long, value_null boolean",
+        outputStructType=TOP_ROWS,
         stateStructType="ts array<long>, value array<long>, value_null array<boolean>",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout)
