@@ -56,7 +56,6 @@ def dense_sum(samples: DataFrame, first, last, *, step_seconds: int = 3600,
     every group; a list, even an empty one, is literal.  A reversed spine
     gives no rows.
     """
-    spark = samples.sparkSession
     step_us = step_seconds * MICROS_PER_SECOND
     first_us = to_epoch_micros(first)
     n = spine_size(first_us, to_epoch_micros(last), step_us)
@@ -68,11 +67,14 @@ def dense_sum(samples: DataFrame, first, last, *, step_seconds: int = 3600,
     group_domain = domain.select(group).distinct()
     metric_domain = samples.select(metric).distinct()
 
-    spine = spark.range(n).select(
-        F.timestamp_micros(F.lit(first_us) + F.col("id") * F.lit(step_us)).alias(bucket))
-    # The metric domain times the spine is the small side of the grid; its
-    # size is counted before it is broadcast.
-    small = metric_domain.crossJoin(spine)
+    # Each metric carries its own copy of the spine, generated in place; this
+    # small side (metrics x buckets) is counted before it is broadcast.
+    if n == 0:
+        small = metric_domain.select(metric, F.lit(None).cast("timestamp").alias(bucket)).where(F.lit(False))
+    else:
+        # Bucket starts in epoch micros, so no zone rule bends the step.
+        spine = F.sequence(F.lit(first_us), F.lit(first_us + (n - 1) * step_us), F.lit(step_us))
+        small = metric_domain.select(metric, F.explode(F.transform(spine, F.timestamp_micros)).alias(bucket))
     if metric_domain.count() * n <= BROADCAST_ROWS:
         small = F.broadcast(small)
     # The report's output is the full grid, groups x metrics x buckets.
