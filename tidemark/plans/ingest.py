@@ -114,6 +114,11 @@ def source_fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return polling.fetch_summary(parsed(spark, tables_dir), api_sources(spark, tables_dir))
 
 
+def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configured source: latest fetch, latest usable fetch, latest fact and lag."""
+    return polling.freshness(parsed(spark, tables_dir), api_sources(spark, tables_dir))
+
+
 def repeat_poll_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source periods fetched more than once."""
     return polling.repeat_polls(api_responses(spark, tables_dir)).select(
@@ -372,6 +377,22 @@ SELECT source_id, requested_from, requested_to, count(*) AS fetches,
 FROM r GROUP BY source_id, requested_from, requested_to HAVING count(*) > 1
 """
 
+_source_freshness_sql = _RESPONSE_FACTS + """
+, per_source AS (
+  SELECT source_id, max(fetched_at) AS last_fetched_at,
+         max(fetched_at) FILTER (WHERE reason IS NULL) AS last_usable_fetched_at
+  FROM r GROUP BY source_id
+), fact_max AS (SELECT source_id, max(ts) AS last_fact_ts FROM facts GROUP BY source_id)
+SELECT s.source_id, s.source_name, p.last_fetched_at, p.last_usable_fetched_at, f.last_fact_ts,
+       CAST(floor((epoch_us(p.last_usable_fetched_at) - f.last_fact_ts * 1000000) / 1000000.0) AS BIGINT)
+         AS fact_lag_seconds,
+       (SELECT count(*) FROM r WHERE r.source_id = s.source_id
+          AND (p.last_usable_fetched_at IS NULL OR r.fetched_at > p.last_usable_fetched_at)) AS failed_since_usable
+FROM api_sources s
+LEFT JOIN per_source p ON p.source_id = s.source_id
+LEFT JOIN fact_max f ON f.source_id = s.source_id
+"""
+
 _NAMED_SOURCE_ROLLUP = _RESPONSE_FACTS + _LATEST_USABLE + f"""
 , cfg AS (SELECT * FROM api_sources WHERE source_name = 'pos-north-1')
 , mine AS (
@@ -453,3 +474,4 @@ ACCEPTED_RESPONSE_PERIOD_ROLLUPS_SQL = naive_utc(_accepted_response_period_rollu
 REPEAT_POLLS_SQL = naive_utc(_repeat_polls_sql, 'first_fetched_at', 'last_fetched_at')
 NAMED_SOURCE_ROLLUP_SQL = naive_utc(_named_source_rollup_sql, 'from_ts', 'to_ts')
 TWO_TICKS_OF_NAMED_SOURCE_SQL = naive_utc(_two_ticks_of_named_source_sql, 'from_ts', 'to_ts')
+SOURCE_FRESHNESS_SQL = naive_utc(_source_freshness_sql, 'last_fetched_at', 'last_usable_fetched_at')

@@ -200,3 +200,42 @@ def repeat_polls(responses: DataFrame) -> DataFrame:
                  F.min("fetched_at").alias("first_fetched_at"),
                  F.max("fetched_at").alias("last_fetched_at"))
             .where(F.col("fetches") > 1))
+
+
+def freshness(parsed: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per configured source: how recent its fetches and facts are.
+
+    ``last_fetched_at`` is the latest fetch of any outcome and
+    ``last_usable_fetched_at`` the latest usable one; ``last_fact_ts`` is the
+    latest fact time in any usable body and ``fact_lag_seconds`` the whole
+    seconds from it to the latest usable fetch.  ``failed_since_usable``
+    counts the fetches after the latest usable one (all fetches when none
+    was usable): a source that keeps failing shows a growing count.
+    """
+    from tidemark.session import checkpoint_dir
+
+    checkpoint_dir(parsed.sparkSession)
+    # One row per response, read twice below: checkpointed so bodies are
+    # parsed once and the lineage to them is cut.
+    per_response = (parsed.groupBy("response_id", "source_id", "fetched_at", "reason")
+                    .agg(F.max(F.when(F.col("is_fact"), F.col("ts"))).alias("_max_ts"))
+                    .checkpoint(eager=True))
+    usable = F.col("reason").isNull()
+    per_source = per_response.groupBy("source_id").agg(
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max(F.when(usable, F.col("fetched_at"))).alias("last_usable_fetched_at"),
+        F.max("_max_ts").alias("last_fact_ts"))
+    # One row per source: joining it back lets each fetch be compared with
+    # its source's latest usable fetch without a window over the source.
+    tail = (per_response.join(per_source.select("source_id", "last_usable_fetched_at"), on="source_id")
+            .groupBy("source_id")
+            .agg(F.count(F.when(F.col("last_usable_fetched_at").isNull()
+                                | (F.col("fetched_at") > F.col("last_usable_fetched_at")), True))
+                 .alias("failed_since_usable")))
+    lag = F.floor((F.unix_micros("last_usable_fetched_at") - F.col("last_fact_ts") * 1_000_000) / 1_000_000)
+    return (sources.select("source_id", "source_name")
+            .join(per_source, on="source_id", how="left")
+            .join(tail, on="source_id", how="left")
+            .select("source_id", "source_name", "last_fetched_at", "last_usable_fetched_at", "last_fact_ts",
+                    lag.cast("long").alias("fact_lag_seconds"),
+                    F.coalesce("failed_since_usable", F.lit(0)).cast("long").alias("failed_since_usable")))
