@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tidemark.operators import rollup as rollup_ops
 from tidemark.plans import facts as fact_jobs
 from tidemark.plans import ingest, reports, series
 from tidemark.sources.tables import api_responses, fact_feed, metric_samples
@@ -48,6 +49,7 @@ def split_tables(spark, sf001, tmp_path_factory):
     (jobs.stream_hourly_increment, reports.hourly_increment_all_series),
     (jobs.stream_top_values, None),
     (jobs.stream_payload_facts, ingest.parse_payload_facts),
+    (jobs.stream_daily_rollup_upsert, lambda spark, d: rollup_ops.daily_rollup(fact_feed(spark, d))),
 ])
 def test_stream_in_many_batches_equals_batch(spark, split_tables, sf001, scratch, stream_job, batch_job):
     got = stream_job(spark, split_tables, out=scratch, max_files_per_trigger=1)
@@ -86,7 +88,7 @@ def test_restart_and_replay_do_not_double_count(spark, sf001, scratch):
     parts[1].write.mode("append").parquet(src)
     _drop_last_commit(ckpt)
     run_once()
-    got = sinks.KeyedTable(spark, out, ["group_name", "day"]).read()
+    got = jobs.read_daily_rollup(spark, out)
     from tidemark.operators import rollup
 
     want = rollup.daily_rollup(feed)

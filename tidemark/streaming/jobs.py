@@ -143,14 +143,26 @@ def stream_fact_dedupe(spark: SparkSession, tables_dir: str, *, out: str | None
     return sinks.KeyedTable(spark, f"{out}/table", keys).read().select(*keys, "received_at", "copies")
 
 
+DAILY_KEYS = ["group_name", "day"]
+
+
 def start_daily_rollup(facts: DataFrame, out: str, checkpoint: str, *,
                        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Per group and UTC day: sum, facts, first and last ts, updated in place."""
+    """Per group and UTC day: sum, facts, first and last ts, updated in place.
+
+    The table is partitioned by day; each micro-batch rewrites only the days
+    it touched, replacing the rows of the groups it updated.
+    """
     s = facts.where(F.col("ts").isNotNull()).withColumn("day", epoch_utc_date(F.col("ts")))
-    return _keyed_aggregate(s, ["group_name", "day"],
-                            [F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("facts"),
-                             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")],
-                            out, checkpoint, "daily_rollup", trigger)
+    table = sinks.PartitionedUpsertTable(facts.sparkSession, out, DAILY_KEYS, "day")
+    agg = s.groupBy(*DAILY_KEYS).agg(F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("facts"),
+                                     F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return _start(agg, "daily_rollup", checkpoint, table.write, trigger)
+
+
+def read_daily_rollup(spark: SparkSession, out: str) -> DataFrame:
+    return (sinks.PartitionedUpsertTable(spark, out, DAILY_KEYS, "day").read()
+            .select("group_name", "day", "cnt", "facts", "first_ts", "last_ts"))
 
 
 def stream_daily_rollup_upsert(spark: SparkSession, tables_dir: str, *, out: str | None = None,
@@ -159,8 +171,7 @@ def stream_daily_rollup_upsert(spark: SparkSession, tables_dir: str, *, out: str
     out = out or work_dir(spark, "stream_daily_rollup_upsert")
     facts = stream_table(spark, tables_dir, "fact_feed", max_files_per_trigger)
     run(start_daily_rollup(facts, f"{out}/table", f"{out}/checkpoint"))
-    return (sinks.KeyedTable(spark, f"{out}/table", ["group_name", "day"]).read()
-            .select("group_name", "day", "cnt", "facts", "first_ts", "last_ts"))
+    return read_daily_rollup(spark, f"{out}/table")
 
 
 # ------------------------------------------------------------- metric samples

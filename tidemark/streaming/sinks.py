@@ -79,3 +79,44 @@ class BatchLog:
 
     def read(self, schema=None) -> DataFrame:
         return read_batches(self.spark, self.path, schema).drop(BATCH)
+
+
+class PartitionedUpsertTable:
+    """A table updated in place by key, stored in partitions of one column.
+
+    Each micro-batch carries the current rows of the keys it touched.  The
+    batch is merged only into the partitions it touches: their stored rows
+    whose key is not in the batch are kept, the batch rows are added, and
+    those partitions are rewritten with dynamic partition overwrite.  The
+    merge reads the table it rewrites, so it is checkpointed first; a
+    replayed batch merges the same rows again and leaves the same table.
+    Keys compare NULL-safely, so a NULL group is one key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: str):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.partition = partition
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        from tidemark.session import checkpoint_dir
+
+        checkpoint_dir(self.spark)
+        batch = df.checkpoint(eager=True)
+        if batch.isEmpty():
+            return
+        merged = batch
+        if path_exists(self.spark, self.path):
+            stored = self.spark.read.schema(batch.schema).parquet(self.path)
+            touched = stored.join(batch.select(self.partition).distinct(), on=self.partition, how="left_semi")
+            cond = [touched[k].eqNullSafe(batch[k]) for k in self.keys]
+            kept = touched.join(batch.select(*self.keys), on=cond, how="left_anti")
+            merged = kept.unionByName(batch).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition).parquet(self.path))
+
+    def read(self, schema=None) -> DataFrame:
+        if schema is not None and not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self.path)
