@@ -5,6 +5,8 @@ mode, so a batch replayed after a failure replaces its own output instead of
 adding to it.  A *keyed* table keeps, for every key, only the rows of the
 latest batch that wrote it: an update-mode aggregation emits the full
 current value of each key it touched, so the latest version is the row.
+A *partitioned upsert* table instead rewrites, per batch, only the
+partitions the batch touches, so it holds exactly one row per key at rest.
 """
 
 from __future__ import annotations
