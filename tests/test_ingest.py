@@ -215,3 +215,12 @@ def test_sink_rejects_and_empty_append(spark, scratch):
     back = table.read().collect()
     assert [(r.group_name, r.cnt, r.from_ts, r.to_ts) for r in back] == \
         [("ok", 5, dt.datetime(1970, 1, 1, 0, 0), dt.datetime(1970, 1, 1, 0, 0, 10))]
+
+
+def test_exact_sums_widen_past_64_bits(spark):
+    big = 2 ** 62
+    df = _facts(spark, [(1, "g", big), (2, "g", big), (3, "g", big)])
+    exact = rollup.rollup(df, exact=True).collect()[0]
+    assert int(exact.cnt) == 3 * big
+    with pytest.raises(Exception):
+        rollup.rollup(df).collect()

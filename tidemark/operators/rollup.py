@@ -31,8 +31,13 @@ def filter_open_period(facts: DataFrame, start_col: str, end_col: str, ts: str =
     return facts.where(in_open_period(ts, start_col, end_col))
 
 
+def _sum(cnt: str, exact: bool):
+    """A sum that stays BIGINT, or widens to DECIMAL(38,0) when ``exact``."""
+    return F.sum(F.col(cnt).cast("decimal(38,0)")) if exact else F.sum(cnt)
+
+
 def rollup(facts: DataFrame, keys: Sequence[str] = ("group_name",), *, bounds: str = OBSERVED,
-           start=None, end=None, ts: str = "ts", cnt: str = "cnt") -> DataFrame:
+           start=None, end=None, ts: str = "ts", cnt: str = "cnt", exact: bool = False) -> DataFrame:
     """Sum ``cnt`` per ``keys``; label each row with observed or period bounds.
 
     The input should already be restricted to the period.  With
@@ -40,15 +45,17 @@ def rollup(facts: DataFrame, keys: Sequence[str] = ("group_name",), *, bounds: s
     ``to_ts = max(ts)``; with ``bounds="period"`` it carries ``start`` and
     ``end``.  Epoch seconds in, epoch seconds out.  Spark plans a partial
     aggregate before the shuffle, so a hot group costs one row per task.
+    Sums are BIGINT and fail on overflow; ``exact`` widens them to
+    ``DECIMAL(38,0)`` for counts whose totals may pass 64 bits.
     """
     keys = list(keys)
     if bounds == OBSERVED:
         return facts.groupBy(*keys).agg(
-            F.sum(cnt).alias("cnt"),
+            _sum(cnt, exact).alias("cnt"),
             F.min(ts).alias("from_ts"),
             F.max(ts).alias("to_ts"))
     if bounds == PERIOD:
-        return facts.groupBy(*keys).agg(F.sum(cnt).alias("cnt")).select(
+        return facts.groupBy(*keys).agg(_sum(cnt, exact).alias("cnt")).select(
             *keys, "cnt",
             F.lit(start).cast("long").alias("from_ts"),
             F.lit(end).cast("long").alias("to_ts"))
