@@ -224,3 +224,20 @@ def test_exact_sums_widen_past_64_bits(spark):
     assert int(exact.cnt) == 3 * big
     with pytest.raises(Exception):
         rollup.rollup(df).collect()
+
+
+def test_iteration_outputs_agree_with_direct_plans(spark, responses, scratch):
+    d = f"{scratch}/tables"
+    responses.write.parquet(f"{d}/api_responses.parquet")
+    accepted = ingest.poll_rollup_append(spark, d, out=f"{scratch}/out")
+    parsed = polling.parse(responses)
+    rollups = polling.rollups(parsed)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(accepted) == rows(polling.sink_rows(rollups))
+    assert rows(spark.read.parquet(f"{scratch}/out/run_counts").select(
+        "response_id", "rows_fetched", "groups", "rows_written", "written")) == rows(polling.run_counts(parsed))
+    assert rows(spark.read.parquet(f"{scratch}/out/quarantine")) == rows(polling.quarantined(parsed))
+    assert rows(spark.read.parquet(f"{scratch}/out/rejected")) == rows(polling.rejected_rollups(rollups))

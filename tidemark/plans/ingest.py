@@ -14,7 +14,7 @@ from tidemark.functions.periods import in_open_period, in_period
 from tidemark.functions.time import epoch_to_instant
 from tidemark.plans import polling
 from tidemark.plans.sqltext import naive_utc
-from tidemark.session import spread, work_dir
+from tidemark.session import checkpoint_dir, spread, work_dir
 from tidemark.sinks import tables
 from tidemark.sinks.rollup_table import RollupTable, SinkResult
 from tidemark.sources import payloads
@@ -62,23 +62,21 @@ def poll_rollup_append(spark: SparkSession, tables_dir: str, *, out: str | None
                        period_bounds: bool = False) -> DataFrame:
     """One iteration per response: roll up, validate, quarantine, append.
 
-    The rollups are computed once and cached; accepted rows are appended to
-    the rollup table, rejected ones to its quarantine, and per-response
-    counts are recorded next to them.  Returns the accepted rows.
+    Bodies are parsed once into a small per-response summary; accepted
+    rollups are appended to the rollup table, rejected ones and failed
+    responses to quarantine tables, and per-response counts are recorded
+    next to them.  Returns the accepted rows.
     """
     out = out or work_dir(spark, "poll_rollup_append")
-    rel = parsed(spark, tables_dir).cache()
-    try:
-        rollups = polling.rollups_period_bounds(rel) if period_bounds else polling.rollups(rel)
-        rollups = rollups.cache()
-        accepted = polling.sink_rows(rollups, require_bounds=period_bounds)
-        tables.append(accepted, f"{out}/rollups")
-        tables.append(polling.rejected_rollups(rollups), f"{out}/rejected")
-        tables.append(polling.quarantined(rel), f"{out}/quarantine")
-        tables.overwrite(polling.run_counts(rel), f"{out}/run_counts")
-        rollups.unpersist()
-    finally:
-        rel.unpersist()
+    checkpoint_dir(spark)
+    # One parse of the bodies feeds a small per-response summary, written to
+    # the shared checkpoint folder; every output below reads that summary.
+    summary = polling.summary(parsed(spark, tables_dir)).checkpoint(eager=True)
+    rollups = polling.summary_rollups(summary, period_bounds=period_bounds)
+    tables.append(polling.sink_rows(rollups, require_bounds=period_bounds), f"{out}/rollups")
+    tables.append(polling.rejected_rollups(rollups), f"{out}/rejected")
+    tables.append(polling.summary_quarantine(summary), f"{out}/quarantine")
+    tables.overwrite(polling.summary_run_counts(summary), f"{out}/run_counts")
     return tables.read(spark, f"{out}/rollups").select(
         "response_id", "source_id", "group_name", "cnt", "from_ts", "to_ts")
 

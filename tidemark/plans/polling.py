@@ -239,3 +239,49 @@ def freshness(parsed: DataFrame, sources: DataFrame) -> DataFrame:
             .select("source_id", "source_name", "last_fetched_at", "last_usable_fetched_at", "last_fact_ts",
                     lag.cast("long").alias("fact_lag_seconds"),
                     F.coalesce("failed_since_usable", F.lit(0)).cast("long").alias("failed_since_usable")))
+
+
+SUMMARY_KEYS = ("response_id", "source_id", "requested_from", "requested_to", "http_status", "reason",
+                "rows_fetched")
+
+
+def summary(parsed: DataFrame) -> DataFrame:
+    """Per response and group, the rollup of its facts in period; one row for a response without.
+
+    This small relation carries everything the polling iteration writes:
+    rollups (rows with ``is_fact``), the quarantine of failed responses
+    (rows with a ``reason``) and per-response counts.  Materializing it
+    once lets all three be written from one parse of the bodies without
+    keeping the parsed bodies themselves.
+    """
+    fact = F.col("is_fact") & F.coalesce(in_open_period("ts", "requested_from", "requested_to"), F.lit(False))
+    return (parsed.withColumn("_fact", fact)
+            .groupBy(*SUMMARY_KEYS, F.col("_fact").alias("is_fact"),
+                     F.when(F.col("_fact"), F.col("group_name")).alias("group_name"))
+            .agg(F.sum(F.when(F.col("_fact"), F.col("cnt"))).alias("cnt"),
+                 F.min(F.when(F.col("_fact"), F.col("ts"))).alias("from_ts"),
+                 F.max(F.when(F.col("_fact"), F.col("ts"))).alias("to_ts")))
+
+
+def summary_rollups(s: DataFrame, period_bounds: bool = False) -> DataFrame:
+    """The rollups of a summary, labelled with observed or requested bounds."""
+    rows = s.where(F.col("is_fact"))
+    if period_bounds:
+        return rows.select("response_id", "source_id", "group_name", "cnt",
+                           F.col("requested_from").alias("from_ts"), F.col("requested_to").alias("to_ts"))
+    return rows.select("response_id", "source_id", "group_name", "cnt", "from_ts", "to_ts")
+
+
+def summary_quarantine(s: DataFrame) -> DataFrame:
+    """The failed responses of a summary, with the reason."""
+    return s.where(F.col("reason").isNotNull()).select("response_id", "source_id", "http_status", "reason")
+
+
+def summary_run_counts(s: DataFrame) -> DataFrame:
+    """Per-response counts from a summary."""
+    ok = rollup_violation().isNull()
+    return (s.groupBy("response_id")
+            .agg(F.max("rows_fetched").alias("rows_fetched"),
+                 F.count(F.when(F.col("is_fact"), True)).alias("groups"),
+                 F.count(F.when(F.col("is_fact") & ok, True)).alias("rows_written"))
+            .withColumn("written", F.col("rows_written") > 0))

@@ -20,7 +20,7 @@ from tidemark.functions.time import epoch_utc_date, ntz_from_micros, utc_hour, w
 from tidemark.operators.increments import MOSCOW, increments_from_extremes
 from tidemark.plans import polling
 from tidemark.plans.sqltext import naive_utc
-from tidemark.session import spread, work_dir
+from tidemark.session import checkpoint_dir, spread, work_dir
 from tidemark.streaming import sinks
 from tidemark.streaming.sources import stream_table
 
@@ -340,9 +340,10 @@ def start_micro_batch_rollup(responses: DataFrame, out: str, checkpoint: str, *,
     """The polling loop as a stream: each response's valid rollups, exactly once.
 
     Each micro-batch rolls up only its own responses (no state carries
-    over), appends accepted rows, rejected rollups, failed responses and
-    per-response counts, each into the batch's own folder; a replayed batch
-    overwrites its folders, so nothing is written twice.
+    over) into a small per-response summary checkpointed in the shared
+    folder, then appends accepted rows, rejected rollups, failed responses
+    and per-response counts, each into the batch's own folder; a replayed
+    batch overwrites its folders, so nothing is written twice.
     """
     spark = responses.sparkSession
     accepted_log = sinks.BatchLog(spark, f"{out}/rollups")
@@ -351,16 +352,13 @@ def start_micro_batch_rollup(responses: DataFrame, out: str, checkpoint: str, *,
     counts_log = sinks.BatchLog(spark, f"{out}/run_counts")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rel = polling.parse(spread(batch)).cache()
-        try:
-            rollups = polling.rollups(rel).cache()
-            accepted_log.write(polling.sink_rows(rollups), batch_id)
-            rejected_log.write(polling.rejected_rollups(rollups), batch_id)
-            failed_log.write(polling.quarantined(rel), batch_id)
-            counts_log.write(polling.run_counts(rel), batch_id)
-            rollups.unpersist()
-        finally:
-            rel.unpersist()
+        checkpoint_dir(spark)
+        summary = polling.summary(polling.parse(spread(batch))).checkpoint(eager=True)
+        rollups = polling.summary_rollups(summary)
+        accepted_log.write(polling.sink_rows(rollups), batch_id)
+        rejected_log.write(polling.rejected_rollups(rollups), batch_id)
+        failed_log.write(polling.summary_quarantine(summary), batch_id)
+        counts_log.write(polling.summary_run_counts(summary), batch_id)
 
     return _start(responses, "micro_batch_rollup", checkpoint, on_batch, trigger, "append")
 
