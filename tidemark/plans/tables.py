@@ -94,12 +94,11 @@ def metrics_table_load(spark: SparkSession, tables_dir: str, *, out: str | None
     out = out or work_dir(spark, "metrics_table_load")
     target, rejects = f"{out}/metrics", f"{out}/rejected"
     tables.truncate(spark, target, METRIC_SAMPLE)
-    flagged = metric_samples(spark, tables_dir).withColumn("reason", metric_violation()).cache()
-    try:
-        tables.append(flagged.where(F.col("reason").isNull()).select(*METRIC_COLUMNS), target)
-        tables.append(flagged.where(F.col("reason").isNotNull()), rejects)
-    finally:
-        flagged.unpersist()
+    # Two scans rather than a cache of the whole table: rejects are rare, and
+    # the second pass keeps only them.
+    flagged = metric_samples(spark, tables_dir).withColumn("reason", metric_violation())
+    tables.append(flagged.where(F.col("reason").isNull()).select(*METRIC_COLUMNS), target)
+    tables.append(flagged.where(F.col("reason").isNotNull()), rejects)
     return tables.read(spark, target, METRIC_SAMPLE).select(*METRIC_COLUMNS)
 
 
