@@ -1,15 +1,15 @@
 """Numpy views of Arrow text columns, and tokenizing them unit by unit.
 
-A *unit* is a run of white space followed by a run of other characters.  No
-pre-token of the supported tokenizers reaches across the start of a unit, so
-a text's ids are its units' ids in order, and a batch needs to tokenize each
-distinct unit only once.
+A *unit* starts where white space follows another character, or where a sign
+such as a comma follows a letter or digit.  No pre-token of the supported
+tokenizers reaches across the start of a unit, so a text's ids are its units'
+ids in order, and a batch needs to tokenize each distinct unit only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 #: The ASCII white-space bytes: space, tab, newline, vertical tab, form feed, return.
 SPACES = b" \t\n\x0b\x0c\r"
 IS_SPACE = np.isin(np.arange(256), list(SPACES))
+IS_WORD = np.isin(np.arange(256), list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+IS_SIGN = (np.arange(256) > 32) & (np.arange(256) < 127) & ~IS_WORD
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +40,10 @@ def unit_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     last, middle, lead = data[at - 1], data[np.maximum(at - 2, 0)], data[np.maximum(at - 3, 0)]
     wide = (last >= 0x80) & (((middle == 0xC2) & ((last == 0x85) | (last == 0xA0)))
                              | ((lead >= 0xE1) & (lead <= 0xE3)))
-    return np.union1d(at[~wide], offsets)
+    signs = np.flatnonzero(IS_SIGN[data[1:]] & IS_WORD[data[:-1]]) + 1
+    start = np.zeros(len(data) + 1, bool)
+    start[at[~wide]] = start[signs] = start[offsets] = True
+    return np.flatnonzero(start)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -55,8 +60,13 @@ class UnitTokenizer:
     emptied once it holds ``remember`` units, which bounds its size.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remember: int = 400_000):
-        self.encode, self.remember, self.known = encode, remember, {}
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remember: int = 500_000):
+        self.encode, self.remember = encode, remember
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column and the row offsets into them."""
@@ -68,18 +78,23 @@ class UnitTokenizer:
             pa.large_string(), len(bounds) - 1,
             [None, pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(np.ascontiguousarray(data))],
         ).dictionary_encode()
-        ids = self._ids_of(units.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
-        which = units.indices.to_numpy()
-        taken = lengths[which]
+        which = self._places(units.dictionary.to_pylist())[units.indices.to_numpy()]
+        starts = self.ends[which]
+        taken = self.ends[which + 1] - starts
         ends = np.concatenate([[0], np.cumsum(taken)])
-        return (flat[ranges((np.cumsum(lengths) - lengths)[which], taken)],
-                ends[np.searchsorted(bounds, offsets)])
+        return self.ids[ranges(starts, taken)], ends[np.searchsorted(bounds, offsets)]
 
-    def _ids_of(self, units: list[str]) -> list[list[int]]:
+    def _places(self, units: list[str]) -> np.ndarray:
         if len(self.known) > self.remember:
-            self.known.clear()
-        new = [u for u in units if u not in self.known]
-        self.known.update(zip(new, self.encode(new), strict=True))
-        return [self.known[u] for u in units]
+            self._forget()
+        places = np.fromiter(map(self.known.get, units, repeat(-1)), np.int64, len(units))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            names = [units[i] for i in new]
+            ids = self.encode(names)
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            places[new] = len(self.known) + np.arange(len(new))
+            self.known.update(zip(names, places[new].tolist(), strict=True))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        return places

@@ -32,22 +32,43 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 BLOCK_IDS = 500_000
 
 
+#: The character that stands for each byte in the vocabulary: itself if it can be printed, else one past 255.
+PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {b: chr(b) for b in PRINTED} | {
+    b: chr(256 + n) for n, b in enumerate(sorted(set(range(256)) - set(PRINTED)))}
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str) -> UnitTokenizer:
-    """The tokenizer of a vocabulary file; special tokens in a text are plain text."""
+    """The tokenizer of a vocabulary file; special tokens in a text are plain text.
+
+    Plain words of Latin letters go to the tokenizer's model directly, since
+    normalising and splitting would leave them as they are but for their case.
+    """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return UnitTokenizer(lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)])
+    model = tokenizer.model
+
+    def encode_units(units: list[str]) -> list[list[int]]:
+        words = [u.strip(" \t\n\r").lower() for u in units]
+        plain = [w.isalpha() and max(w) < "\u0100" for w in words]
+        ids = [[t.id for t in model.tokenize(w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_SIGNS))]
+               if p else None for w, p in zip(words, plain, strict=True)]
+        others = [i for i, p in enumerate(plain) if not p]
+        for i, e in zip(others, tokenizer.encode_batch_fast([units[i] for i in others], add_special_tokens=False),
+                        strict=True):
+            ids[i] = e.ids
+        return ids
+    return UnitTokenizer(encode_units)
 
 
 def encode(docs: DataFrame, vocabulary: str, end_id: int, id_column: str = "doc_id",
            text_column: str = "text") -> DataFrame:
     """Ids of every text and ``end_id`` after them: ``doc_id``, ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit numbers.  A null or empty text
-    has the end id only.  Other columns are ignored.
+    ``ids`` holds little-endian unsigned 16-bit numbers, which all known
+    vocabularies of this kind fit in.  A null or empty text has the end id
+    only.  Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(vocabulary)
@@ -55,8 +76,8 @@ def encode(docs: DataFrame, vocabulary: str, end_id: int, id_column: str = "doc_
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)
                 ids, offsets = tokenizer(rows.column(1))
-                ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
-                offsets = ((offsets + np.arange(len(offsets))) * 4).astype(np.int32)
+                ids = np.insert(ids, offsets[1:], end_id).astype("<u2")
+                offsets = ((offsets + np.arange(len(offsets))) * 2).astype(np.int32)
                 packed = pa.Array.from_buffers(pa.binary(), rows.num_rows,
                                                [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([rows.column(0), packed], ["doc_id", "ids"])
@@ -70,7 +91,7 @@ def frequency_ranks(encoded: DataFrame) -> DataFrame:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for packed in batch.column("ids"):
-                here = np.bincount(np.frombuffer(packed.as_buffer(), "<u4"), minlength=len(total))
+                here = np.bincount(np.frombuffer(packed.as_buffer(), "<u2"), minlength=len(total))
                 here[:len(total)] += total
                 total = here
         used = np.flatnonzero(total)
@@ -128,7 +149,7 @@ def write(encoded: DataFrame, path: str) -> None:
         for batch in batches:
             for doc_id, packed in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
                 docs.append(doc_id)
-                ids.append(np.frombuffer(packed.as_py(), "<u4"))
+                ids.append(np.frombuffer(packed.as_py(), "<u2"))
                 held += len(ids[-1])
                 if held >= BLOCK_IDS:
                     yield row()
