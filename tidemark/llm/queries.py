@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, id_files, mixing
+from tidemark.llm import bpe, exact_dedup, id_files, mixing, near_dedup
 from tidemark.session import table_path, work_dir
 
 
@@ -53,3 +53,8 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the one that stays of those with an equal text."""
     groups = exact_dedup.duplicate_groups(_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate component of every document, on shingles of four words."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), words=4)
