@@ -21,6 +21,16 @@ IS_SPACE = np.isin(np.arange(256), list(SPACES))
 IS_WORD = np.isin(np.arange(256), list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
 IS_SIGN = (np.arange(256) > 32) & (np.arange(256) < 127) & ~IS_WORD
 
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+#: For hashing words: a number for each byte, a base and its inverse modulo 2**64.
+BYTE_VALUES = np.random.default_rng(7).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
+#: Bytes that are hashed at a time.
+SPAN = 1 << 19
+
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and the row offsets into them; null is empty."""
@@ -53,6 +63,45 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
 
 
+def scramble(x: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit numbers over all others, one to one."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, and the number of words before each row.
+
+    ``breaks`` says for each byte whether it parts words.  A to Z count as a to z.  The hash of a word is a polynomial in its bytes,
+    read off a running sum, so there is no loop over words.
+    """
+    word = ~breaks[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    before = np.concatenate([[False], word[:-1]]) if len(word) else word
+    starts = np.flatnonzero(word & (~before | edge[:-1]))
+    after = np.concatenate([word[1:], [False]]) if len(word) else word
+    ends = np.flatnonzero(word & (~after | edge[1:])) + 1
+    hashes = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        upto = max(at + 1, int(np.searchsorted(ends, starts[at] + SPAN, "right")))
+        first, last = int(starts[at]), int(ends[upto - 1])
+        values = BYTE_VALUES[LOWER[data[first:last]]]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(BASE_INVERSE, last - first))])
+        s, e = starts[at:upto] - first, ends[at:upto] - first
+        hashes[at:upto] = (sums[e] - sums[s]) * _powers(BASE, last - first)[s]
+        at = upto
+    return scramble(hashes), np.searchsorted(starts, offsets)
+
+
 class UnitTokenizer:
     """Tokenizes text columns, remembering the ids of the units met so far.
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, id_files, mixing, near_dedup
+from tidemark.llm import bpe, exact_dedup, id_files, mixing, near_dedup, vector_dedup
 from tidemark.session import table_path, work_dir
 
 
@@ -58,3 +58,8 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate component of every document, on shingles of four words."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), words=4)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding, whatever its label."""
+    return vector_dedup.near_duplicates(_table(spark, tables_dir, "embeddings"))
