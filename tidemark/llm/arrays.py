@@ -76,10 +76,12 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE,
+                longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word, and the number of words before each row.
 
-    ``breaks`` says for each byte whether it parts words.  A to Z count as a to z.  The hash of a word is a polynomial in its bytes,
+    ``breaks`` says for each byte whether it parts words; only the first
+    ``longest`` bytes of a word count if that is given.  A to Z count as a to z.  The hash of a word is a polynomial in its bytes,
     read off a running sum, so there is no loop over words.
     """
     word = ~breaks[data]
@@ -89,6 +91,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_S
     starts = np.flatnonzero(word & (~before | edge[:-1]))
     after = np.concatenate([word[1:], [False]]) if len(word) else word
     ends = np.flatnonzero(word & (~after | edge[1:])) + 1
+    if longest:
+        ends = np.minimum(ends, starts + longest)
     hashes = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, id_files, mixing, near_dedup, vector_dedup
+from tidemark.llm import bpe, exact_dedup, id_files, mixing, near_dedup, quality, toxicity, vector_dedup
 from tidemark.session import table_path, work_dir
 
 
@@ -63,3 +63,20 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and component of every embedding, whatever its label."""
     return vector_dedup.near_duplicates(_table(spark, tables_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt from two thirds of the labelled ones."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality.fit(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return quality.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected severity of every document, learnt from two thirds of the labelled ones."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)))
