@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, id_files, mixing, near_dedup, quality, toxicity, vector_dedup
+from tidemark.llm import bpe, exact_dedup, id_files, mixing, near_dedup, quality, repeated_text, toxicity, vector_dedup
 from tidemark.session import table_path, work_dir
 
 
@@ -80,3 +80,9 @@ def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     return toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)))
+
+
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings that an earlier one has."""
+    left = repeated_text.remove_repeats(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
