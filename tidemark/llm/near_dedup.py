@@ -125,10 +125,8 @@ def may_be_similar(a: str, b: str, similarity: float) -> Column:
     return differ <= most + 2.5 * math.sqrt(bits) / 2
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, shingles array<long>"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
             .withColumn("common", F.size(F.array_intersect("x", "y")))
@@ -159,6 +157,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots:
     crowded = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = (keyed.join(crowded, "bucket").withColumn("label", F.col("node"))).checkpoint()
     sketches = first.select("node", "sketch").join(members.select("node").distinct(), "node").checkpoint()
+    # Full sets of those that share a bucket at all; the texts move only once.
+    sets = (rows.join(sketches.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+            .mapInArrow(_sets(words), "doc_id long, shingles array<long>").checkpoint())
 
     labels = members.select("node", "label").distinct()
     for step in range(pivots + 1):
@@ -175,7 +176,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots:
             right = known.select("bucket", F.col("node").alias("b"), F.col("label").alias("lb"), F.col("sketch").alias("y"))
             judged = (left.join(right, (left.bucket == right.bucket) & (left.la < right.lb)
                                 & may_be_similar("x", "y", percent / 100)).select("a", "b").distinct())
-        links = _confirmed(judged.checkpoint(), rows, words, percent)
+        links = _confirmed(judged.checkpoint(), sets, percent)
         of = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
         to = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
         joined = components(links.join(of, "a").join(to, "b").select("la", "lb"))
