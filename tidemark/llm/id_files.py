@@ -59,7 +59,7 @@ def load_tokenizer(path: str) -> UnitTokenizer:
                         strict=True):
             ids[i] = e.ids
         return ids
-    return UnitTokenizer(encode_units)
+    return UnitTokenizer(encode_units, remember=800_000)
 
 
 def encode(docs: DataFrame, vocabulary: str, end_id: int, id_column: str = "doc_id",
@@ -73,8 +73,8 @@ def encode(docs: DataFrame, vocabulary: str, end_id: int, id_column: str = "doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(vocabulary)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 3000):
+                rows = batch.slice(at, 3000)
                 ids, offsets = tokenizer(rows.column(1))
                 ids = np.insert(ids, offsets[1:], end_id).astype("<u2")
                 offsets = ((offsets + np.arange(len(offsets))) * 2).astype(np.int32)
