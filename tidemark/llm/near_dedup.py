@@ -109,6 +109,12 @@ def _sets(words: int):
     return run
 
 
+def differing_bits(a: str, b: str) -> Column:
+    """Bits in which the bitmaps of two sketches differ."""
+    return sum((F.bit_count(F.element_at(a, i + 1).bitwiseXOR(F.element_at(b, i + 1)))
+                for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+
 def may_be_similar(a: str, b: str, similarity: float) -> Column:
     """Whether two sketches allow for the similarity, within five standard deviations.
 
@@ -117,12 +123,10 @@ def may_be_similar(a: str, b: str, similarity: float) -> Column:
     """
     bits, words = SKETCH_BITS, SKETCH_BITS // 64
     samples = F.element_at(a, words + 1) + F.element_at(b, words + 1)
-    differ = sum((F.bit_count(F.element_at(a, i + 1).bitwiseXOR(F.element_at(b, i + 1))) for i in range(words)),
-                 F.lit(0))
     share = (1 - similarity) * samples
     spread = 5 * F.sqrt(share * (1 + similarity) + 1)
     most = bits / 2 * (1 - F.exp(-2 * (share + spread) / bits))
-    return differ <= most + 2.5 * math.sqrt(bits) / 2
+    return differing_bits(a, b) <= most + 2.5 * math.sqrt(bits) / 2
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -168,8 +172,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots:
             F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high"))
         if step < pivots:
             pairs = members.join(mixed, "bucket").where("label <> pivot.label").select(
-                F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
-            judged = _with_sketches(pairs, sketches).where(may_be_similar("x", "y", percent / 100)).select("a", "b")
+                F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct()
+            # Of its pivots, each node is compared with the one most like it; the last step misses none.
+            judged = (_with_sketches(pairs, sketches).where(may_be_similar("x", "y", percent / 100))
+                      .groupBy("a").agg(F.min(F.struct(differing_bits("x", "y"), "b")).alias("best"))
+                      .select("a", "best.b"))
         else:  # whatever is still apart is compared with all of its bucket
             known = members.join(mixed.select("bucket"), "bucket").join(sketches, "node")
             left = known.select("bucket", F.col("node").alias("a"), F.col("label").alias("la"), F.col("sketch").alias("x"))
