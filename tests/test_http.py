@@ -19,11 +19,12 @@ def _mirror(root, slices):
 
 
 def test_slices_are_disjoint_and_cover_the_period():
-    assert http.slice_bounds(0, 10, 4, 100) == [(0, 4), (4, 8), (8, 10)]
-    assert http.slice_bounds(None, 10, 4, 100) == [(None, 10)]
-    assert http.slice_bounds(10, 10, 4, 100) == []
-    wide = http.slice_bounds(0, 1000, 1, 10)
-    assert len(wide) == 10 and wide[0] == (0, 100) and wide[-1] == (900, 1000)
+    assert http.slice_bounds(0, 10, 4) == [(0, 4), (4, 8), (8, 10)]
+    assert http.slice_bounds(None, 10, 4) == [(None, 10)]
+    assert http.slice_bounds(10, 10, 4) == []
+    # However long the period, every slice keeps the width asked for.
+    hours = http.slice_bounds(0, 55 * 365 * 86400, 3600)
+    assert len(hours) == 55 * 365 * 24 and {b - a for a, b in hours} == {3600}
 
 
 def test_request_urls():

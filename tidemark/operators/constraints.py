@@ -18,6 +18,9 @@ NULL_GROUP = "null_group"
 NAME_TOO_LONG = "name_too_long"
 NULL_CNT = "null_cnt"
 CNT_OUT_OF_RANGE = "cnt_out_of_range"
+# The table itself also wants both bounds of the period.
+NULL_FROM_TS = "null_from_ts"
+NULL_TO_TS = "null_to_ts"
 
 # Reasons a metric sample is rejected, in the order they are tested.
 NULL_TS = "null_ts"
@@ -42,6 +45,12 @@ def rollup_violation(group_name="group_name", cnt="cnt") -> Column:
             .when((c < INT32_MIN) | (c > INT32_MAX), F.lit(CNT_OUT_OF_RANGE)))
 
 
+def stored_rollup_violation() -> Column:
+    """First rule of the stored table that a rollup breaks: also its bounds must be known."""
+    return F.coalesce(rollup_violation(), F.when(F.col("from_ts").isNull(), F.lit(NULL_FROM_TS))
+                      .when(F.col("to_ts").isNull(), F.lit(NULL_TO_TS)))
+
+
 def metric_violation(ts="ts", group_name="group_name", metric="metric") -> Column:
     """First metrics-table rule a sample breaks, or NULL when it is valid."""
     t, g, m = _col(ts), _col(group_name), _col(metric)

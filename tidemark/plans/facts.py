@@ -154,16 +154,15 @@ SELECT normalized_name, group_name, facts FROM (
 """
 
 TOP_GROUPS_PER_DAY_SQL = """
-WITH d AS (
+WITH sums AS (
   SELECT CAST(timezone('UTC', to_timestamp(floor(ts / 86400.0) * 86400)) AS DATE) AS day, group_name,
-         CAST(sum(cnt) AS BIGINT) AS cnt, count(*) AS facts
-  FROM fact_feed WHERE ts IS NOT NULL GROUP BY 1, 2
+         CAST(sum(cnt) AS BIGINT) AS cnt
+  FROM fact_feed WHERE ts IS NOT NULL AND group_name IS NOT NULL
+  GROUP BY 1, 2 HAVING count(cnt) > 0
 )
-SELECT day, CAST(rn AS INTEGER) AS rank, group_name, cnt, facts FROM (
-  SELECT *, row_number() OVER (PARTITION BY day ORDER BY cnt DESC NULLS LAST, facts DESC,
-                                                        group_name ASC NULLS LAST) AS rn
-  FROM d
-) WHERE rn <= 5
+SELECT day, CAST(row_number() OVER w AS INTEGER) AS rank, group_name, cnt FROM sums
+WINDOW w AS (PARTITION BY day ORDER BY cnt DESC, group_name)
+QUALIFY row_number() OVER w <= 5
 """
 
 # Instants in the reference SQL come out as UTC wall-clock timestamps.

@@ -226,6 +226,7 @@ def cyclic_iteration_append(spark: SparkSession, tables_dir: str, *, source_name
     out = out or work_dir(spark, "cyclic_iteration_append")
     sink = RollupTable(spark, f"{out}/rollups", quarantine_path=f"{out}/rejected")
     sink.create()
+    lookup_source(api_sources(spark, tables_dir), source_name)  # an unknown name fails here, not on each tick
     run_cyclic(lambda: iteration(spark, tables_dir, source_name, sink), ticks, interval_seconds)
     return sink.read().select("group_name", "cnt", "from_ts", "to_ts")
 
@@ -429,8 +430,12 @@ def source_configs(sources: DataFrame) -> list[dict]:
 
 
 def fetch_sources(spark: SparkSession, sources: DataFrame, *, slice_seconds: int = 3600,
-                  max_slices: int = 10_000) -> DataFrame:
-    """Fetch every configured source's period from its web API, slice by slice."""
+                  max_partitions: int | None = None) -> DataFrame:
+    """Fetch every configured source's period from its web API, slice by slice.
+
+    At most ``max_partitions`` tasks fetch at a time, by default as many as the
+    cluster has cores for.
+    """
     from tidemark.sources import http
 
     http.register(spark)
@@ -438,7 +443,7 @@ def fetch_sources(spark: SparkSession, sources: DataFrame, *, slice_seconds: int
     return (spark.read.format(http.FORMAT)
             .option("sources", http.sources_option(source_configs(sources)))
             .option("slice_seconds", slice_seconds)
-            .option("max_slices", max_slices)
+            .option("max_partitions", max_partitions or spark.sparkContext.defaultParallelism)
             .option("filter_pushdown", pushdown)
             .load())
 

@@ -54,8 +54,8 @@ def report_top_values_ignore_nulls(spark: SparkSession, tables_dir: str, **kw) -
 def top_values_per_day(spark: SparkSession, tables_dir: str, *, k: int = 3) -> DataFrame:
     """Top ``k`` samples of every series on every UTC day of the whole table."""
     s = metric_samples(spark, tables_dir).withColumn("day", utc_date("ts"))
-    return (topk.top_values(s, k, keys=("group_name", "metric", "day"), rank_col="rank")
-            .select("day", "group_name", "metric", F.col("rank").cast("int"), "ts", "value"))
+    return (topk.top_values(s, k, keys=("group_name", "metric", "day"), rank_col="rn")
+            .select("group_name", "metric", "day", F.col("rn").cast("int"), "ts", "value"))
 
 
 def report_hourly_sum(spark: SparkSession, tables_dir: str, *,
@@ -160,7 +160,7 @@ SELECT group_name, metric, ts, value FROM (
 """
 
 _daily_top_values_sql = """
-SELECT day, group_name, metric, CAST(rn AS INTEGER) AS rank, ts, value FROM (
+SELECT group_name, metric, day, CAST(rn AS INTEGER) AS rn, ts, value FROM (
   SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day,
          row_number() OVER (PARTITION BY group_name, metric, CAST(timezone('UTC', ts) AS DATE)
                             ORDER BY value DESC NULLS FIRST, ts) AS rn
@@ -168,28 +168,6 @@ SELECT day, group_name, metric, CAST(rn AS INTEGER) AS rank, ts, value FROM (
 ) WHERE rn <= 3
 """
 
-_HOURLY_SUM_TEMPLATE = """
-WITH spine AS (
-  SELECT * FROM generate_series(TIMESTAMPTZ '2025-01-10 00:00:00+00',
-                                TIMESTAMPTZ '2025-01-11 00:00:00+00', INTERVAL 1 HOUR) t(hour_start)
-), g AS (
-  SELECT DISTINCT group_name FROM metric_samples {group_filter}
-), m AS (
-  SELECT DISTINCT metric FROM metric_samples
-)
-SELECT g.group_name, m.metric, s.hour_start, CAST(SUM(d.value) AS BIGINT) AS sum_value
-FROM g CROSS JOIN m CROSS JOIN spine s
-LEFT JOIN metric_samples d
-  ON d.group_name = g.group_name AND d.metric = m.metric
- AND d.ts >= s.hour_start AND d.ts < s.hour_start + INTERVAL 1 HOUR
-GROUP BY g.group_name, m.metric, s.hour_start
-"""
-
-_hourly_sum_selected_groups_sql = _HOURLY_SUM_TEMPLATE.format(
-    group_filter="WHERE group_name IN ('edge-gw-01', 'edge-gw-02')")
-
-_hourly_sum_all_groups_sql = _HOURLY_SUM_TEMPLATE.format(group_filter="")
-
 _INCREMENT_TEMPLATE = """
 WITH b AS (
   SELECT group_name, metric, date_trunc('{unit}', timezone('Europe/Moscow', ts)) AS {bucket},
@@ -247,6 +225,4 @@ WHERE ts >= TIMESTAMPTZ '2025-02-01 00:00:00+00' AND ts < TIMESTAMPTZ '2025-02-0
 TOP_VALUES_SQL = naive_utc(_top_values_sql, 'ts')
 TOP_NON_NULL_VALUES_SQL = naive_utc(_top_non_null_values_sql, 'ts')
 DAILY_TOP_VALUES_SQL = naive_utc(_daily_top_values_sql, 'ts')
-HOURLY_SUM_SELECTED_GROUPS_SQL = naive_utc(_hourly_sum_selected_groups_sql, 'hour_start')
-HOURLY_SUM_ALL_GROUPS_SQL = naive_utc(_hourly_sum_all_groups_sql, 'hour_start')
 PERIOD_SAMPLES_SQL = naive_utc(_period_samples_sql, 'ts')

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.constraints import rollup_violation
+from tidemark.operators.constraints import stored_rollup_violation
 from tidemark.schemas import ROLLUP_COLUMNS, ROLLUP_ROW
 from tidemark.session import checkpoint_dir
 from tidemark.sinks import tables
@@ -40,7 +40,7 @@ def conform(rollups: DataFrame) -> DataFrame:
 
 def split(rollups: DataFrame):
     """(accepted rows in table shape, rejected rows with ``reason``)."""
-    flagged = rollups.withColumn("reason", rollup_violation())
+    flagged = rollups.withColumn("reason", stored_rollup_violation())
     accepted = conform(flagged.where(F.col("reason").isNull()))
     rejected = flagged.where(F.col("reason").isNotNull())
     return accepted, rejected
@@ -82,7 +82,8 @@ class RollupTable:
             rollups.unpersist()
 
     def reload(self, rollups: DataFrame) -> SinkResult:
-        """Truncate, then load the valid rows."""
+        """Replace the table by the valid rows, which are computed before it changes."""
+        rollups = rollups.checkpoint() if checkpoint_dir(self.spark) else rollups
         tables.truncate(self.spark, self.path, ROLLUP_ROW)
         return self.append(rollups)
 

@@ -39,8 +39,10 @@ def _counted(df: DataFrame, name: str):
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Append rows to a table and return how many were written.
 
-    An empty input leaves the table's rows unchanged.
+    An empty input writes nothing, not even a file.
     """
+    if df.isEmpty():
+        return 0
     counted, obs = _counted(df, "append")
     writer = counted.write.mode("append")
     if partition_by:

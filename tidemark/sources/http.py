@@ -25,7 +25,6 @@ Python workers by value when registered.
 from __future__ import annotations
 
 import json
-import math
 import sys
 import time
 import urllib.error
@@ -49,7 +48,6 @@ SCHEMA = ("source_id bigint, slice_from bigint, slice_to bigint, "
           "ts bigint, group_name string, cnt bigint")
 FORMAT = "tidemark_fact_api"
 DEFAULT_SLICE_SECONDS = 3600
-DEFAULT_MAX_SLICES = 10_000
 DEFAULT_TIMEOUT_MS = 1000
 
 
@@ -86,23 +84,15 @@ def group_slices(slices, max_partitions):
     return [SliceGroup(g) for g in groups if g]
 
 
-def slice_bounds(start, end, slice_seconds, max_slices):
-    """Half-open, disjoint slices covering ``[start, end)``.
+def slice_bounds(start, end, slice_seconds):
+    """Half-open, disjoint slices of ``slice_seconds`` covering ``[start, end)``.
 
-    With an open side the period is fetched whole.  When the period would
-    need more than ``max_slices`` slices the slices widen instead, so the
-    number of requests stays bounded and no part of the period is skipped.
+    The last slice ends with the period.  With an open side the period is
+    fetched whole.
     """
     if start is None or end is None:
         return [(start, end)]
-    if end <= start:
-        return []
-    width = max(slice_seconds, math.ceil((end - start) / max_slices))
-    out, a = [], start
-    while a < end:
-        out.append((a, min(a + width, end)))
-        a += width
-    return out
+    return [(a, min(a + slice_seconds, end)) for a in range(start, end, slice_seconds)]
 
 
 def request_url(url, start, end):
@@ -174,14 +164,12 @@ class FactApiReader(DataSourceReader):
     def __init__(self, options):
         self.configs = _configs(options)
         self.slice_seconds = int(options.get("slice_seconds", DEFAULT_SLICE_SECONDS))
-        self.max_slices = int(options.get("max_slices", DEFAULT_MAX_SLICES))
         self.max_partitions = int(options.get("max_partitions", DEFAULT_MAX_PARTITIONS))
 
     def partitions(self):
         slices = [Slice(c["source_id"], c["url"], a, b, c.get("timeout_ms") or DEFAULT_TIMEOUT_MS)
                   for c in self.configs
-                  for a, b in slice_bounds(c.get("from_ts"), c.get("to_ts"), self.slice_seconds,
-                                           self.max_slices)]
+                  for a, b in slice_bounds(c.get("from_ts"), c.get("to_ts"), self.slice_seconds)]
         return group_slices(slices, self.max_partitions)
 
     def read(self, partition):
@@ -223,7 +211,6 @@ class FactApiStreamReader(DataSourceStreamReader):
     def __init__(self, options):
         self.configs = {str(c["source_id"]): c for c in _configs(options)}
         self.slice_seconds = int(options.get("slice_seconds", DEFAULT_SLICE_SECONDS))
-        self.max_slices = int(options.get("max_slices", DEFAULT_MAX_SLICES))
         self.max_partitions = int(options.get("max_partitions", DEFAULT_MAX_PARTITIONS))
         # Sources are read up to now minus a settle delay, or to a fixed end.
         self.settle = int(options.get("settle_seconds", 0))
@@ -250,7 +237,7 @@ class FactApiStreamReader(DataSourceStreamReader):
         parts = []
         for k, c in self.configs.items():
             a, b = int(start.get(k, c.get("from_ts") or 0)), int(end[k])
-            for s, e in slice_bounds(a, b, self.slice_seconds, self.max_slices):
+            for s, e in slice_bounds(a, b, self.slice_seconds):
                 parts.append(Slice(c["source_id"], c["url"], s, e,
                                    c.get("timeout_ms") or DEFAULT_TIMEOUT_MS))
         return group_slices(parts, self.max_partitions)
