@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.session import checkpoint_dir
 
 
-def _scrambled(node: Column) -> Column:
-    """A one-to-one change of order, so that chains of ascending ids stay short."""
-    for shift in (lambda c: F.shiftleft(c, 13), lambda c: F.shiftrightunsigned(c, 7), lambda c: F.shiftleft(c, 17)):
-        node = node.bitwiseXOR(shift(node))
-    return node
+def _placed(node: str) -> Column:
+    """A node with its place in a random order, so that chains of ascending ids stay short."""
+    return F.struct(F.xxhash64(node).alias("place"), F.col(node).alias("node"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -20,20 +18,19 @@ def components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of long ids; direction, repeats and loops don't
     matter.  Nodes without an edge are absent.  In each round every node joins
-    its smallest neighbour and edges within a group vanish, so the rounds grow
+    the first of its neighbours in a random order and edges within a group vanish, so the rounds grow
     with the logarithm of the nodes; a node of many edges costs one row a task.
     """
     checkpoint_dir(edges.sparkSession)
     one, other = (F.col(f"`{c}`").cast("long") for c in edges.columns)
     ids = edges.select(one.alias("a"), other.alias("b")).where("a IS NOT NULL AND b IS NOT NULL").distinct()
-    left = ids.select(_scrambled(F.col("a")).alias("a"), _scrambled(F.col("b")).alias("b")).checkpoint()
-    names = ids.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    groups = names.select("node", _scrambled(F.col("node")).alias("label")).checkpoint()
+    left = ids.checkpoint()
+    groups = left.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
     left = left.where("a <> b")
     while not left.isEmpty():
         both = left.union(left.select("b", "a"))
-        parents = both.groupBy("a").agg(F.least("a", F.min("b")).alias("parent")).select(
-            F.col("a").alias("child"), "parent").checkpoint()
+        parents = both.groupBy("a").agg(F.min(_placed("b")).alias("first")).select(
+            F.col("a").alias("child"), F.least(_placed("a"), "first")["node"].alias("parent")).checkpoint()
         above = parents.select(F.col("child").alias("parent"), F.col("parent").alias("above"))
         parents = parents.join(above, "parent").select("child", F.col("above").alias("parent")).checkpoint()
         groups = (groups.join(parents, groups.label == parents.child, "left")
