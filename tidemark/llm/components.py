@@ -2,41 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_dir
+from tidemark.llm.stored import stored
 
 
-def _placed(node: str) -> Column:
-    """A node with its place in a random order, so that chains of ascending ids stay short."""
-    return F.struct(F.xxhash64(node).alias("place"), F.col(node).alias("node"))
+def _attach_larger(links: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to its smallest neighbour or itself."""
+    both = links.union(links.select("parent", "node")).toDF("at", "other")
+    least = both.groupBy("at").agg(F.min("other").alias("least"))
+    return (both.join(least, "at").where("other > at")
+            .select(F.col("other").alias("node"), F.least("at", "least").alias("parent")).distinct())
+
+
+def _attach_smaller(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("node").agg(F.min("parent").alias("least"))
+    others = links.join(least, "node").where("parent > least").select(F.col("parent").alias("node"), "least")
+    return least.union(others).toDF("node", "parent").distinct()
+
+
+def _unsettled(links: DataFrame) -> DataFrame:
+    """Nodes that have several parents, or a parent and a child."""
+    ends = links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("parent", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up > 1 OR (up = 1 AND down = 1)")
 
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable from it.
 
     ``edges`` has two columns of long ids; direction, repeats and loops don't
-    matter.  Nodes without an edge are absent.  In each round every node joins
-    the first of its neighbours in a random order and edges within a group vanish, so the rounds grow
-    with the logarithm of the nodes; a node of many edges costs one row a task.
+    matter.  Nodes without an edge are absent.  Each round links nodes to ever
+    smaller ones until every component is a star around its smallest node; the
+    rounds grow with the logarithm of the longest path, and the links don't
+    grow in number.
     """
-    checkpoint_dir(edges.sparkSession)
     one, other = (F.col(f"`{c}`").cast("long") for c in edges.columns)
-    ids = edges.select(one.alias("a"), other.alias("b")).where("a IS NOT NULL AND b IS NOT NULL").distinct()
-    left = ids.checkpoint()
-    groups = left.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
-    left = left.where("a <> b")
-    while not left.isEmpty():
-        both = left.union(left.select("b", "a"))
-        parents = both.groupBy("a").agg(F.min(_placed("b")).alias("first")).select(
-            F.col("a").alias("child"), F.least(_placed("a"), "first")["node"].alias("parent")).checkpoint()
-        above = parents.select(F.col("child").alias("parent"), F.col("parent").alias("above"))
-        parents = parents.join(above, "parent").select("child", F.col("above").alias("parent")).checkpoint()
-        groups = (groups.join(parents, groups.label == parents.child, "left")
-                  .select("node", F.coalesce("parent", "label").alias("label")).checkpoint())
-        left = (left.join(parents, left.a == parents.child).select(F.col("parent").alias("a"), "b")
-                .join(parents, F.col("b") == parents.child).select("a", F.col("parent").alias("b"))
-                .where("a <> b").distinct().checkpoint())
-    smallest = groups.groupBy("label").agg(F.min("node").alias("component"))
-    return groups.join(smallest, "label").select("node", "component")
+    ends = stored(edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+                  .where(one.isNotNull() & other.isNotNull()).distinct())
+    links = ends.where("node <> parent")
+    while not _unsettled(links).isEmpty():
+        links = stored(_attach_smaller(_attach_larger(links)))
+    nodes = ends.select(F.explode(F.array("node", "parent")).alias("node")).distinct()
+    return nodes.join(links, "node", "left").select("node", F.coalesce("parent", "node").alias("component"))

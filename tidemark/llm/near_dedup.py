@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import scramble, text_bytes, word_hashes
 from tidemark.llm.components import components
-from tidemark.session import checkpoint_dir
+from tidemark.llm.stored import stored
 
 #: Bands of ROWS MinHash values each: two sets of similarity 0.8 share none once in 14,000 times.
 BANDS, ROWS = 24, 5
@@ -138,7 +138,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots: int = 3,
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots: int = 2,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The component of near-duplicates of every document.
 
@@ -150,22 +150,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots:
     are integers; rows that repeat one share its fate, and a row without an id
     stands alone and is kept.  Other columns are ignored.
     """
-    checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    signed = rows.mapInArrow(_sign(words), "doc_id long, n_shingles long, digest binary, bands array<long>, "
-                                           "sketch array<long>").checkpoint()
+    signed = stored(rows.mapInArrow(_sign(words), "doc_id long, n_shingles long, digest binary, bands array<long>, "
+                                                  "sketch array<long>"))
     some = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = some.groupBy("digest").agg(F.min("doc_id").alias("node"))
     first = some.join(nodes, (some.doc_id == nodes.node) & (some.digest == nodes.digest)).drop(nodes.digest)
-    keyed = first.select("node", F.explode("bands").alias("bucket")).distinct()
-    crowded = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = (keyed.join(crowded, "bucket").withColumn("label", F.col("node"))).checkpoint()
-    sketches = first.select("node", "sketch").join(members.select("node").distinct(), "node").checkpoint()
+    keyed = first.select("node", F.explode("bands").alias("bucket"))
+    crowded = keyed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    members = stored(keyed.join(crowded.select("bucket"), "bucket").distinct().withColumn("label", F.col("node")))
+    near = members.select("node").distinct()
+    sketches = stored(first.select("node", "sketch").join(near, "node"))
     # Full sets of those that share a bucket at all; the texts move only once.
-    sets = (rows.join(sketches.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-            .mapInArrow(_sets(words), "doc_id long, shingles array<long>").checkpoint())
+    sets = stored(rows.join(near.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+                  .mapInArrow(_sets(words), "doc_id long, shingles array<long>"))
 
-    labels = members.select("node", "label").distinct()
+    labels = near.withColumn("label", F.col("node"))
     for step in range(pivots + 1):
         mixed = (members.groupBy("bucket").agg(
             F.min(F.struct(F.xxhash64("node", F.lit(step)).alias("order"), "node", "label")).alias("pivot"),
@@ -183,14 +183,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots:
             right = known.select("bucket", F.col("node").alias("b"), F.col("label").alias("lb"), F.col("sketch").alias("y"))
             judged = (left.join(right, (left.bucket == right.bucket) & (left.la < right.lb)
                                 & may_be_similar("x", "y", percent / 100)).select("a", "b").distinct())
-        links = _confirmed(judged.checkpoint(), sets, percent)
+        links = _confirmed(stored(judged), sets, percent)
         of = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
         to = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
         joined = components(links.join(of, "a").join(to, "b").select("la", "lb"))
-        labels = (labels.join(joined, labels.label == joined.node, "left").drop(joined.node)
-                  .select("node", F.coalesce("component", "label").alias("label")).checkpoint())
+        labels = stored(labels.join(joined, labels.label == joined.node, "left").drop(joined.node)
+                        .select("node", F.coalesce("component", "label").alias("label")))
         if step < pivots:
-            members = (members.join(mixed.select("bucket"), "bucket").drop("label").join(labels, "node")).checkpoint()
+            members = stored(members.join(mixed.select("bucket"), "bucket").drop("label").join(labels, "node"))
 
     found = nodes.join(labels, "node", "left").select(
         F.col("digest").alias("set"), F.coalesce("label", "node").alias("component"))
