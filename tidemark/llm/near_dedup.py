@@ -53,7 +53,7 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The bands and the odd sketch of each set; none may be empty."""
+    """The bands of each set, and its odd sketch followed by its size; none may be empty."""
     values, sizes = np.concatenate(sets), np.fromiter(map(len, sets), np.int64, len(sets))
     starts = np.cumsum(sizes) - sizes
     least = np.empty((len(sets), BANDS * ROWS), np.uint64)
@@ -73,7 +73,7 @@ def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     bit = (scramble(values[sample]) % np.uint64(SKETCH_BITS)).astype(np.int64)
     parity = np.bincount(owner[sample] * SKETCH_BITS + bit, minlength=len(sets) * SKETCH_BITS) & 1
     sketches = np.packbits(parity.astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1).view(np.int64)
-    return bands.view(np.int64), np.column_stack([sketches, np.bincount(owner[sample], minlength=len(sets))])
+    return bands.view(np.int64), np.column_stack([sketches, sizes])
 
 
 def _lists(table: np.ndarray) -> pa.Array:
@@ -118,15 +118,21 @@ def differing_bits(a: str, b: str) -> Column:
 def may_be_similar(a: str, b: str, similarity: float) -> Column:
     """Whether two sketches allow for the similarity, within five standard deviations.
 
-    Of the samples of both sets a share of ``1 - similarity`` differs at most;
-    a differing sample flips a random bit of the difference of the bitmaps.
+    Sets of this similarity differ in a known number of shingles.  One of them
+    flips a bit if it is the least of its part in its own set, and a second one
+    if the other set has another sample there.  Flips that meet cancel out.
     """
-    bits, words = SKETCH_BITS, SKETCH_BITS // 64
-    samples = F.element_at(a, words + 1) + F.element_at(b, words + 1)
-    share = (1 - similarity) * samples
-    spread = 5 * F.sqrt(share * (1 + similarity) + 1)
-    most = bits / 2 * (1 - F.exp(-2 * (share + spread) / bits))
-    return differing_bits(a, b) <= most + 2.5 * math.sqrt(bits) / 2
+    size = F.element_at(a, SKETCH_BITS // 64 + 1) + F.element_at(b, SKETCH_BITS // 64 + 1)
+    union = size / (1 + similarity)
+    load = union / SKETCH_BITS
+    once = F.exp(-load)
+    twice = (1 - once) / load - once
+    mean = once + 2 * twice
+    flips = (1 - similarity) * union
+    most = flips * mean + 5 * F.sqrt(flips * (once + 4 * twice - mean * mean) + 1)
+    folded = SKETCH_BITS / 2 * (1 - F.exp(-2 * most / SKETCH_BITS))
+    spread = F.least(most * math.sqrt(2 / SKETCH_BITS), F.lit(math.sqrt(SKETCH_BITS) / 2))
+    return differing_bits(a, b) <= folded + 4 * spread
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -138,7 +144,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots: int = 2,
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots: int = 3,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The component of near-duplicates of every document.
 
