@@ -241,3 +241,26 @@ def test_iteration_outputs_agree_with_direct_plans(spark, responses, scratch):
         "response_id", "rows_fetched", "groups", "rows_written", "written")) == rows(polling.run_counts(parsed))
     assert rows(spark.read.parquet(f"{scratch}/out/quarantine")) == rows(polling.quarantined(parsed))
     assert rows(spark.read.parquet(f"{scratch}/out/rejected")) == rows(polling.rejected_rollups(rollups))
+
+
+@pytest.mark.parametrize(("body", "reason", "count"), [  # made-up bodies, most of them broken on purpose
+    ("[1] [2]", "unparsable", None), ("[1]]", "unparsable", None), ('[{"ts":1}] junk ]', "unparsable", None),
+    ("[1,]", "unparsable", None), ('["a]', "unparsable", None), ('{"a":1} {"b":2}', "unparsable", None),
+    ("1, 2", "unparsable", None), ("{}", "not_array", None), ("null", "not_array", None),
+    ("[ ]", None, 0), ('[{"ts":1,"ts":2}]', None, 1), (' [1, "end of body"]\n', None, 2)])
+def test_a_body_is_one_complete_value(spark, body, reason, count):
+    row = payloads.classify(spark.createDataFrame([(200, body)], "http_status int, body string")).selectExpr(
+        "reason", "size(elements) AS n").first()
+    assert tuple(row) == (reason, count)
+
+
+def test_rollups_of_an_open_period_are_rejected_and_not_counted(spark, scratch):
+    at, body = dt.datetime(2025, 1, 1), '[{"ts": 5, "group_name": "a", "cnt": 1}]'
+    spark.createDataFrame([(1, 1, 0, None, at, 200, body), (2, 1, 0, 9, at, 200, body)],
+                          API_RESPONSE).write.parquet(f"{scratch}/tables/api_responses.parquet")
+    accepted = ingest.poll_rollup_period_bounds(spark, f"{scratch}/tables", out=f"{scratch}/out")
+    assert [r.response_id for r in accepted.collect()] == [2]
+    rejected = spark.read.parquet(f"{scratch}/out/rejected").collect()
+    assert [(r.response_id, r.reason) for r in rejected] == [(1, "null_to_ts")]
+    counts = spark.read.parquet(f"{scratch}/out/run_counts").collect()
+    assert {r.response_id: r.rows_written for r in counts} == {1: 0, 2: 1}

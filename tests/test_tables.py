@@ -63,6 +63,9 @@ def test_json_round_trip_with_odd_rows(spark, odd, scratch):
     assert sample.startswith("[\n") and sample.rstrip().endswith("]")
     back = json_files.read_json_arrays(spark, scratch, FACT_FILE)
     assert bag(back.collect()) == bag(facts.collect())
+    few = facts.where("source_id = 1")
+    json_files.write_json_arrays(few, scratch)
+    assert bag(json_files.read_json_arrays(spark, scratch, FACT_FILE).collect()) == bag(few.collect())
 
 
 def test_partitioned_store_overwrites_one_day(spark, sf001, scratch):

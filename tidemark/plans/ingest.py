@@ -74,9 +74,9 @@ def poll_rollup_append(spark: SparkSession, tables_dir: str, *, out: str | None
     summary = polling.summary(parsed(spark, tables_dir)).checkpoint(eager=True)
     rollups = polling.summary_rollups(summary, period_bounds=period_bounds)
     tables.append(polling.sink_rows(rollups, require_bounds=period_bounds), f"{out}/rollups")
-    tables.append(polling.rejected_rollups(rollups), f"{out}/rejected")
+    tables.append(polling.rejected_rollups(rollups, require_bounds=period_bounds), f"{out}/rejected")
     tables.append(polling.summary_quarantine(summary), f"{out}/quarantine")
-    tables.overwrite(polling.summary_run_counts(summary), f"{out}/run_counts")
+    tables.overwrite(polling.summary_run_counts(summary, period_bounds), f"{out}/run_counts")
     return tables.read(spark, f"{out}/rollups").select(
         "response_id", "source_id", "group_name", "cnt", "from_ts", "to_ts")
 

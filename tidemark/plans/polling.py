@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.periods import in_open_period
 from tidemark.functions.time import epoch_to_instant
-from tidemark.operators.constraints import rollup_violation
+from tidemark.operators.constraints import rollup_violation, stored_rollup_violation
 from tidemark.sources import payloads
 
 PERIOD_KEYS = ("source_id", "requested_from", "requested_to")
@@ -81,19 +81,17 @@ def sink_rows(rollup_rows: DataFrame, require_bounds: bool = False) -> DataFrame
 
     ``cnt`` narrowed to 32 bits and bounds converted to instants.
     """
-    ok = rollup_violation().isNull()
-    if require_bounds:
-        ok = ok & F.col("from_ts").isNotNull() & F.col("to_ts").isNotNull()
-    return (rollup_rows.where(ok)
+    violation = stored_rollup_violation() if require_bounds else rollup_violation()
+    return (rollup_rows.where(violation.isNull())
             .select("response_id", "source_id", "group_name",
                     F.col("cnt").cast("int").alias("cnt"),
                     epoch_to_instant("from_ts").alias("from_ts"),
                     epoch_to_instant("to_ts").alias("to_ts")))
 
 
-def rejected_rollups(rollup_rows: DataFrame) -> DataFrame:
+def rejected_rollups(rollup_rows: DataFrame, require_bounds: bool = False) -> DataFrame:
     """Rollups the sink would reject, with the first failing rule."""
-    return (rollup_rows.withColumn("reason", rollup_violation())
+    return (rollup_rows.withColumn("reason", stored_rollup_violation() if require_bounds else rollup_violation())
             .where(F.col("reason").isNotNull())
             .select("response_id", "group_name", "cnt", "reason"))
 
@@ -277,9 +275,11 @@ def summary_quarantine(s: DataFrame) -> DataFrame:
     return s.where(F.col("reason").isNotNull()).select("response_id", "source_id", "http_status", "reason")
 
 
-def summary_run_counts(s: DataFrame) -> DataFrame:
-    """Per-response counts from a summary."""
+def summary_run_counts(s: DataFrame, period_bounds: bool = False) -> DataFrame:
+    """Per-response counts from a summary; with requested bounds, an open period writes nothing."""
     ok = rollup_violation().isNull()
+    if period_bounds:
+        ok = ok & F.col("requested_from").isNotNull() & F.col("requested_to").isNotNull()
     return (s.groupBy("response_id")
             .agg(F.max("rows_fetched").alias("rows_fetched"),
                  F.count(F.when(F.col("is_fact"), True)).alias("groups"),

@@ -20,17 +20,17 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FI
 
     Row ids are consecutive within a Spark partition, so integer division
     by ``rows_per_file`` cuts each partition into bounded files; every file
-    is assembled by one task and written to its own folder.
+    is assembled by one task.  Files that the folder held before are replaced.
     """
     objs = df.select(F.floor(F.monotonically_increasing_id() / F.lit(rows_per_file)).alias("file"),
                      F.monotonically_increasing_id().alias("_i"),
                      F.to_json(F.struct(*df.columns)).alias("_o"))
     files = (objs.groupBy("file")
              .agg(F.array_sort(F.collect_list(F.struct("_i", "_o"))).alias("_items"))
-             .select("file", F.concat(F.lit("[\n  "),
+             .select(F.concat(F.lit("[\n  "),
                                       F.array_join(F.transform("_items", lambda x: x["_o"]), ",\n  "),
                                       F.lit("\n]")).alias("value")))
-    files.write.mode("overwrite").partitionBy("file").text(path)
+    files.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema=FACT_FILE) -> DataFrame:

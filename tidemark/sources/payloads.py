@@ -25,7 +25,9 @@ REASONS = (TIMEOUT, HTTP_ERROR, UNPARSABLE, NOT_ARRAY)
 
 # JSON white space, the only characters allowed around a value.
 _JSON_WS = " \t\n\r"
-_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# An element put behind the last one.  The parser stops after the first complete
+# value, so only a body that is a single value yields it.
+_END = "end of body"
 # Variant types a JSON integer is stored as.
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -34,20 +36,14 @@ def is_2xx(status: Column) -> Column:
     return status.between(200, 299)
 
 
-def _ends_complete(kind: Column, trimmed: Column) -> Column:
-    """Whether the parsed value spans the whole trimmed body.
+def _parse_elements(text: Column) -> Column:
+    return F.from_json(text, "array<variant>", _STRICT_JSON)
 
-    The variant parser stops after the first complete value, so trailing
-    text such as ``[1] x`` would otherwise pass; a complete value ends with
-    the character its type requires.
-    """
-    last = F.right(trimmed, F.lit(1))
-    return (F.when(kind.startswith("ARRAY"), last == F.lit("]"))
-            .when(kind.startswith("OBJECT"), last == F.lit("}"))
-            .when(kind == F.lit("STRING"), last == F.lit('"'))
-            .when(kind == F.lit("VOID"), trimmed == F.lit("null"))
-            .when(kind == F.lit("BOOLEAN"), trimmed.isin("true", "false"))
-            .otherwise(trimmed.rlike(_JSON_NUMBER)))
+
+def _is_complete(elements: Column) -> Column:
+    """Whether the mark behind the last element was reached."""
+    last = F.try_variant_get(F.try_element_at(elements, F.lit(-1)), "$", "string")
+    return F.coalesce(last == F.lit(_END), F.lit(False))
 
 
 # Strict JSON: no single quotes and no NaN or Infinity, unlike the reader's defaults.
@@ -65,24 +61,29 @@ def classify(responses: DataFrame, body: str = "body", status: str = "http_statu
     A body that starts with ``[`` and ends with ``]`` is parsed straight
     into an array of per-element variants; only the rare bodies that are
     not arrays are parsed whole to tell invalid JSON from other values.
+
+    JSON allows an object to repeat a name, so the session is set to accept
+    that in variants; the last value counts.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     st = F.col(status)
     b = F.col(body)
     trimmed = F.trim(b, F.lit(_JSON_WS))
     looks_like_array = (F.left(trimmed, F.lit(1)) == F.lit("[")) & (F.right(trimmed, F.lit(1)) == F.lit("]"))
-    elements = F.when(is_2xx(st) & looks_like_array,
-                      F.from_json(b, "array<variant>", _STRICT_JSON))
-    df = responses.withColumn("_elements", elements)
-    other = F.try_parse_json(b)
-    other_ok = other.isNotNull() & _ends_complete(F.schema_of_variant(other), trimmed)
+    opened = F.rtrim(F.substring(trimmed, F.lit(1), F.length(trimmed) - 1), F.lit(_JSON_WS))
+    marked = F.concat(opened, F.when(opened == F.lit("["), F.lit("")).otherwise(F.lit(",")), F.lit(f'"{_END}"]'))
+    df = responses.withColumn("_elements", F.when(is_2xx(st) & looks_like_array, _parse_elements(marked)))
+    alone = _parse_elements(F.concat(F.lit("["), b, F.lit(f',"{_END}"]')))
+    other_ok = _is_complete(alone) & (F.size(alone) == 2)
     reason = (F.when(st.isNull(), F.lit(TIMEOUT))
               .when(~is_2xx(st), F.lit(HTTP_ERROR))
-              .when(F.col("_elements").isNotNull(), F.lit(None).cast("string"))
+              .when(_is_complete(F.col("_elements")), F.lit(None).cast("string"))
               .when(F.left(trimmed, F.lit(1)) == F.lit("["), F.lit(UNPARSABLE))
               .when(other_ok, F.lit(NOT_ARRAY))
               .otherwise(F.lit(UNPARSABLE)))
     return (df.withColumn("reason", reason)
-            .withColumn("elements", F.when(F.col("reason").isNull(), F.col("_elements")))
+            .withColumn("elements", F.when(
+                F.col("reason").isNull(), F.slice("_elements", F.lit(1), F.size("_elements") - 1)))
             .drop("_elements"))
 
 
