@@ -54,14 +54,12 @@ def fact_dedupe(spark: SparkSession, tables_dir: str, *, out: str | None = None)
 def deduped_period_rollup(spark: SparkSession, tables_dir: str, *, period_seconds: int = 3600) -> DataFrame:
     """Hourly per-group sums after removing redelivered copies.
 
-    Both aggregations group by the period and the group, so the feed is
-    hash-partitioned on those two once and the removal of copies and the sum
-    run in the same stage without a second shuffle.
+    Copies are removed by all their columns, which spreads a busy group and
+    hour over many tasks; the sums then move only one partial row per task.
     """
     f = fact_feed(spark, tables_dir).where(F.col("ts").isNotNull())
     f = f.withColumn("_p", F.col("ts") - F.pmod(F.col("ts"), F.lit(period_seconds)))
-    distinct = (f.repartition("_p", "group_name")
-                .select("_p", "group_name", "source_id", "ts", "cnt").distinct())
+    distinct = f.select("_p", "group_name", "source_id", "ts", "cnt").distinct()
     return (distinct.groupBy("_p", "group_name")
             .agg(F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("facts"))
             .select(F.timestamp_seconds("_p").alias("period_start"),
