@@ -135,10 +135,11 @@ def test_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(91, 96))
 
 
-def test_repeated_strings_match_brute_force(spark, docs, nothing):
+@pytest.mark.parametrize("crowded", [0, 2000])
+def test_repeated_strings_match_brute_force(spark, docs, nothing, crowded):
     texts = [(i, t or "") for i, t, *_ in ROWS if i not in (None, 2)] + [(9, "x" + TEXT[10:75] + "y" + TEXT[:60] * 2)]
     found = {r.doc_id: r for r in repeated_text.remove_repeats(
-        spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+        spark.createDataFrame(texts, "doc_id long, text string"), crowded=crowded).collect()}
     first = {}
     for i, text in sorted(texts):
         data = text.encode()

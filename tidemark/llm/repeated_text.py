@@ -1,13 +1,19 @@
 """Removing long byte strings that an earlier document has already.
 
 Every string of ``length`` bytes has an anchor: the piece in it whose hash is
-least.  Equal strings have equal anchors, so documents are cut into segments
-around their anchors and equal strings meet in one partition.  There each shard
-of segments is put into suffix order and turned into its Burrows-Wheeler
+least.  Equal strings have equal anchors, so only text around anchors that
+several documents share is looked at.  It is cut into segments, one for each
+anchor; equal segments become one, with the smallest document that has it.
+
+The different segments of an anchor meet in one partition.  There each shard of
+segments is put into suffix order and turned into its Burrows-Wheeler
 transform.  The transforms are merged by refining their interleaving: each pass
 sorts by one more leading byte, moving only shard numbers, and marks where
 neighbours begin to differ.  After ``length`` passes the unmarked runs are the
 repeated strings; no suffix is sorted again.
+
+An anchor in very many different segments, such as the edge of a line that
+most documents have, is not left to one task: its strings are grouped singly.
 """
 
 from __future__ import annotations
@@ -19,20 +25,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import BYTE_VALUES, ranges, scramble, text_bytes
+from tidemark.llm.arrays import BASE, BYTE_VALUES, ranges, scramble, text_bytes
+from tidemark.llm.stored import stored
 
-#: Bytes of an anchor.
+#: Bytes of an anchor; a power of two.
 ANCHOR = 16
 #: Segments' bytes that are merged at a time, and the shards they form.
-MERGED, SHARDS = 4_000_000, 4
+MERGED, SHARDS = 1_000_000, 4
+#: Different segments of an anchor that one task merges; strings of others are grouped singly.
+CROWDED = 2000
 POSITION = np.uint64((1 << 32) - 1)
+SPANS = "array<struct<at: int, n: int, first: long>>"
 
 
 def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of strings with one anchor: the anchor's hash, first start and number of strings."""
-    hashes = np.zeros(len(text) - ANCHOR + 1, np.uint64)
-    for k in range(ANCHOR):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + BYTE_VALUES[text[k:k + len(hashes)]]
+    hashes, factor, width = BYTE_VALUES[text], BASE, 1
+    while width < ANCHOR:
+        hashes = hashes[:-width] * factor + hashes[width:]
+        factor, width = np.uint64(int(factor) ** 2 % 2**64), 2 * width
     hashes = scramble(hashes)
     least = (hashes & ~POSITION) | np.arange(len(hashes), dtype=np.uint64)
     width, wanted = 1, length - ANCHOR + 1
@@ -45,51 +56,74 @@ def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes[at[starts]], starts, np.diff(np.append(starts, len(at)))
 
 
+def _runs(length: int):
+    """Every document's runs of strings with one anchor."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("text"))
+            rows = np.flatnonzero(np.diff(offsets) >= length)
+            if not len(rows):
+                continue
+            found = [anchors(data[offsets[i]:offsets[i + 1]], length) for i in rows]
+            keys, starts, counts = (np.concatenate(part) for part in zip(*found, strict=True))
+            owner = pa.array(np.repeat(rows, [len(k) for k, _, _ in found]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), batch.column("doc_id").take(owner), batch.column("version").take(owner),
+                 pa.array(starts.astype(np.int32)), pa.array(counts.astype(np.int32))],
+                ["key", "doc_id", "version", "start", "n"])
+    return run
+
+
 def _segments(length: int):
+    """The bytes of each listed run's strings."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                data, _ = text_bytes(batch.column("text").slice(row, 1))
-                if len(data) < length:
-                    continue
-                keys, starts, counts = anchors(data, length)
-                sizes = counts + length - 1
-                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(keys.view(np.int64)), pa.array([batch.column("doc_id")[row].as_py()] * len(keys), pa.int64()),
-                    pa.array(starts), pa.Array.from_buffers(
-                        pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(data[ranges(starts, sizes)])])],
-                    ["key", "doc_id", "start", "segment"])
+            data, offsets = text_bytes(batch.column("text"))
+            runs = batch.column("runs")
+            owner, runs = runs.value_parent_indices(), runs.flatten()
+            starts = runs.field("start").to_numpy()
+            sizes = runs.field("n").to_numpy().astype(np.int64) + length - 1
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            cut = pa.Array.from_buffers(pa.large_binary(), len(runs), [
+                None, pa.py_buffer(ends), pa.py_buffer(data[ranges(offsets[owner.to_numpy()] + starts, sizes)])])
+            yield pa.RecordBatch.from_arrays(
+                [runs.field("key"), batch.column("doc_id").take(owner), batch.column("version").take(owner),
+                 runs.field("start"), cut.cast(pa.binary())], ["key", "doc_id", "version", "start", "segment"])
     return run
 
 
 def transform(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The Burrows-Wheeler transform of some segments, and where each of its suffixes starts.
 
-    Symbols are the bytes plus one; 0 ends a segment.  Starts count in the
-    segments' bytes and end marks, one segment after another.
+    Symbols are the bytes of UTF-8 text plus one; 0 ends a segment.  Starts
+    count in the segments' bytes and end marks, one segment after another.
     """
     sizes = np.fromiter(map(len, segments), np.int64, len(segments)) + 1
-    symbols = np.zeros(int(sizes.sum()), np.int16)
+    symbols = np.zeros(int(sizes.sum()), np.uint8)
     last = np.cumsum(sizes) - 1
     body = np.ones(len(symbols), bool)
     body[last] = False
-    symbols[body] = np.frombuffer(b"".join(segments), np.uint8).astype(np.int16) + 1
-    # Order by doubling: pairs of ranks, each of half as many symbols.
+    symbols[body] = np.frombuffer(b"".join(segments), np.uint8) + np.uint8(1)
+    # Order by doubling: first by seven symbols at once, then by pairs of ranks.
     remaining = np.repeat(last, sizes) - np.arange(len(symbols))
-    rank, step = symbols.astype(np.int64), 1
-    while step < sizes.max():
+    value, step = np.zeros(len(symbols), np.int64), 7
+    for k in range(step):
+        value <<= 8
+        value[:len(symbols) - k] += np.where(remaining[:len(symbols) - k] >= k, symbols[k:], 0)
+    while True:
+        order = np.argsort(value, kind="stable")
+        ordered = value[order]
+        rank = np.empty_like(value)
+        rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
+        if step >= sizes.max():
+            break
         there = np.minimum(np.arange(len(symbols)) + step, len(symbols) - 1)
-        after = np.where(remaining >= step, rank[there] + 1, 0)
-        order = np.argsort(rank * (after.max() + 1) + after, kind="stable")
-        pair = (rank * (after.max() + 1) + after)[order]
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.concatenate([[0], pair[1:] != pair[:-1]]))
+        value = rank * (len(symbols) + 1) + np.where(remaining >= step, rank[there] + 1, 0)
         step *= 2
-    order = np.argsort(rank, kind="stable")
     # Before a segment's first byte stands its own end mark, as in a ring.
-    before = np.where(order == (last - sizes + 1)[np.searchsorted(last, order)], 0, symbols[order - 1])
-    return before, order
+    first = np.zeros(len(symbols), bool)
+    first[last - sizes + 1] = True
+    return np.where(first[order], np.uint8(0), symbols[order - 1]), order
 
 
 def merge(transforms: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,58 +132,64 @@ def merge(transforms: list[np.ndarray], length: int) -> tuple[np.ndarray, np.nda
     Returns the shard of each suffix in merged order and its group: suffixes of
     one group have these symbols in common.
     """
-    shard = np.repeat(np.arange(len(transforms)), [len(t) for t in transforms])
-    firsts = np.cumsum([0, *[len(t) for t in transforms[:-1]]])
-    symbols, group = np.concatenate(transforms), np.zeros(len(shard), np.int64)
+    shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
+    symbols, group = np.concatenate(transforms), np.zeros(len(shard), np.int32)
+    merged, starts = np.empty_like(symbols), np.zeros(len(shard), bool)
     for _ in range(length):
         # The next symbols of each shard, in the order in which the shards now alternate.
-        merged = np.empty(len(shard), symbols.dtype)
-        for s, first in enumerate(firsts):
-            mine = shard == s
-            merged[mine] = symbols[first:first + int(mine.sum())]
+        merged[np.argsort(shard, kind="stable")] = symbols
         order = np.argsort(merged, kind="stable")
-        merged, group, shard = merged[order], group[order], shard[order]
-        group = np.cumsum(np.concatenate([[0], (merged[1:] != merged[:-1]) | (group[1:] != group[:-1])]))
+        ordered, group, shard = merged[order], group[order], shard[order]
+        starts[1:] = (ordered[1:] != ordered[:-1]) | (group[1:] != group[:-1])
+        group = np.cumsum(starts, dtype=np.int32)
     return shard, group
 
 
-def repeated_strings(docs: np.ndarray, segments: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Strings that a smaller document has too: the segment and the offset of each."""
-    if not segments:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+def first_documents(docs: np.ndarray, segments: list[bytes], length: int) -> np.ndarray:
+    """For each string of each segment in turn, the smallest document of a segment that has it."""
     shards = [s for s in np.array_split(np.arange(len(segments)), SHARDS) if len(s)]
     made = [transform([segments[i] for i in s]) for s in shards]
     shard, group = merge([t for t, _ in made], length)
-    segment, offset, left = (np.empty(len(shard), np.int64) for _ in range(3))
-    for number, (members, (_, order)) in enumerate(zip(shards, made, strict=True)):
-        sizes = np.array([len(segments[i]) + 1 for i in members])
-        ends = np.cumsum(sizes)
-        owner = np.searchsorted(ends, order, "right")
-        mine = shard == number
-        segment[mine], offset[mine] = members[owner], order - (ends - sizes)[owner]
-        left[mine] = ends[owner] - 1 - order
-    whole = left >= length
-    segment, offset, group = segment[whole], offset[whole], group[whole]
-    if not len(group):
-        return segment, offset
-    first = np.minimum.reduceat(docs[segment], np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])))
-    place = np.cumsum(np.concatenate([[0], group[1:] != group[:-1]]))
-    later = docs[segment] > first[place]
-    return segment[later], offset[later]
-
-
-def _find(length: int):
-    """Starts of repeated strings in a partition whose rows are sorted by key."""
+    sizes = np.fromiter(map(len, segments), np.int64, len(segments)) + 1
+    # The suffixes of the shards follow each other as the segments do.
+    base = np.cumsum([0, *[len(t) for t, _ in made]])
+    suffix = np.empty(len(shard), np.int64)
+    suffix[np.argsort(shard, kind="stable")] = np.concatenate([order + b for (_, order), b in zip(made, base, strict=False)])
+    owner = np.repeat(np.arange(len(segments)), sizes)
+    whole = np.cumsum(sizes)[owner] - 1 - np.arange(len(owner)) >= length
+    kept = whole[suffix]
+    suffix, group = suffix[kept], group[kept]
+    heads = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+    least = np.minimum.reduceat(docs[owner[suffix]], heads)
+    found = np.empty(len(owner), np.int64)
+    found[suffix] = np.repeat(least, np.diff(np.append(heads, len(suffix))))
+    return found[whole]
+
+
+def _firsts(length: int):
+    """Spans of each segment's strings by first document; rows are sorted by key."""
     def found(rows: pa.Table) -> pa.RecordBatch:
-        # An anchor that one document alone has can't be in a repeated string.
-        keys, docs = rows.column("key").to_numpy(), rows.column("doc_id").to_numpy()
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        several = np.minimum.reduceat(docs, first) < np.maximum.reduceat(docs, first)
-        rows = rows.filter(pa.array(np.repeat(several, np.diff(np.append(first, len(keys))))))
-        docs, starts = rows.column("doc_id").to_numpy(), rows.column("start").to_numpy()
-        segment, offset = repeated_strings(docs, rows.column("segment").to_pylist(), length)
-        return pa.RecordBatch.from_arrays([pa.array(docs[segment]), pa.array(starts[segment] + offset)],
-                                          ["doc_id", "start"])
+        keys, docs = rows.column("key").to_numpy(), rows.column("first").to_numpy()
+        segments = rows.column("segment").to_pylist()
+        counts = np.fromiter(map(len, segments), np.int64, len(segments)) - length + 1
+        firsts = np.repeat(docs, counts)
+        # A segment that is its anchor's only one has no other to share strings with.
+        same = keys[1:] == keys[:-1]
+        several = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+        if several.any():
+            firsts[np.repeat(several, counts)] = first_documents(
+                docs[several], [segments[i] for i in np.flatnonzero(several)], length)
+        begins = np.cumsum(counts) - counts
+        edge = np.concatenate([[True], firsts[1:] != firsts[:-1]])
+        edge[begins] = True
+        spans = np.flatnonzero(edge)
+        owner = np.searchsorted(begins, spans, "right") - 1
+        values = pa.StructArray.from_arrays([
+            pa.array((spans - begins[owner]).astype(np.int32)),
+            pa.array(np.diff(np.append(spans, len(firsts))).astype(np.int32)), pa.array(firsts[spans])], ["at", "n", "first"])
+        offsets = np.searchsorted(owner, np.arange(len(segments) + 1)).astype(np.int32)
+        return pa.RecordBatch.from_arrays([rows.column("segment").combine_chunks(),
+                                           pa.ListArray.from_arrays(pa.array(offsets), values)], ["segment", "spans"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -169,39 +209,67 @@ def _find(length: int):
 def _remove(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in range(batch.num_rows):
-                data, _ = text_bytes(batch.column("text").slice(row, 1))
-                change = np.zeros(len(data) + 1, np.int64)
-                starts = np.array(batch.column("starts")[row].as_py() or [], np.int64)
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + length, -1)
-                removed = np.cumsum(change)[:-1] > 0
-                spans = int((np.diff(np.concatenate([[0], removed.astype(np.int8)])) == 1).sum())
-                rows.append((int(removed.sum()), spans, data[~removed].tobytes()))
-            removed, spans, kept = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(k) + r for k, r in zip(kept, removed, strict=True)], pa.int64()),
-                pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            data, offsets = text_bytes(batch.column("text"))
+            spans = batch.column("spans")
+            owner, spans = spans.value_parent_indices().to_numpy(), spans.flatten()
+            change = np.zeros(len(data) + 1, np.int32)
+            starts = offsets[owner] + spans.field("start").to_numpy()
+            np.add.at(change, starts, 1)
+            np.add.at(change, starts + spans.field("n").to_numpy() + length - 1, -1)
+            removed = np.cumsum(change)[:-1] > 0
+            begins = removed.copy()
+            begins[1:] &= ~removed[:-1]
+            inner = offsets[:-1][offsets[:-1] < len(data)]
+            begins[inner] = removed[inner]  # a run ends with its document
+            gone, runs = (np.concatenate([[0], np.cumsum(of)])[offsets] for of in (removed, begins))
+            kept = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [
+                None, pa.py_buffer(np.ascontiguousarray(offsets - gone)), pa.py_buffer(data[~removed])])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(np.diff(gone)), pa.array(np.diff(runs)),
+                 kept.cast(pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _first_of_crowded(crowded: DataFrame, length: int) -> DataFrame:
+    """The spans of segments whose anchors have too many for one task."""
+    strings = crowded.select("segment", "first", F.explode(F.sequence(F.lit(1), F.length("segment") - length + 1)).alias("at"))
+    strings = strings.withColumn("string", F.substring("segment", F.col("at"), F.lit(length)))
+    least = strings.groupBy("string").agg(F.min("first").alias("least"))
+    span = F.struct((F.col("at") - 1).alias("at"), F.lit(1).alias("n"), F.col("least").alias("first"))
+    return strings.join(least, "string").groupBy("segment").agg(F.collect_list(span).alias("spans"))
+
+
+def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text",
+                   crowded: int = CROWDED) -> DataFrame:
     """Remove every byte of strings that also start in a document of a smaller id.
 
     Strings have ``length`` bytes, overlap, stay within a document and are
     judged on the input.  Returns ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed runs) and ``kept`` (the remaining bytes, which
-    may cut a character).  A null text is empty.  Rows that share an id lose
-    what either of them repeats; a row without an id is left whole.  Other
-    columns are ignored.
+    may cut a character).  A null text is empty.  Rows that share an id are
+    not compared with each other; a row without an id is left whole.  Other
+    columns are ignored.  An anchor with more than ``crowded`` different
+    segments is spread over many tasks, with the same result.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    segments = rows.where("doc_id IS NOT NULL").mapInArrow(
-        _segments(length), "key long, doc_id long, start long, segment binary")
-    starts = (segments.repartition("key").sortWithinPartitions("key")
-              .mapInArrow(_find(length), "doc_id long, start long")
-              .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
-    return (rows.join(starts, "doc_id", "left").select("doc_id", "text", "starts")
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
+                       F.xxhash64(F.col(text_column)).alias("version"))
+    runs = rows.where("doc_id IS NOT NULL").mapInArrow(
+        _runs(length), "key long, doc_id long, version long, start int, n int")
+    shared = runs.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    wanted = (runs.join(shared.select("key"), "key").groupBy("doc_id", "version")
+              .agg(F.collect_list(F.struct("key", "start", "n")).alias("runs")))
+    segments = stored(rows.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "runs").mapInArrow(
+        _segments(length), "key long, doc_id long, version long, start int, segment binary"))
+
+    different = stored(segments.groupBy("key", "segment").agg(F.min("doc_id").alias("first")))
+    many = different.groupBy("key").count().where(F.col("count") > crowded).select("key")
+    merged = (different.join(many, "key", "left_anti").repartition("key").sortWithinPartitions("key")
+              .mapInArrow(_firsts(length), f"segment binary, spans {SPANS}"))
+    firsts = merged.union(_first_of_crowded(different.join(many, "key"), length).select("segment", F.col("spans").cast(SPANS)))
+
+    repeats = segments.join(firsts, "segment").select("doc_id", "version", F.expr(
+        "transform(filter(spans, s -> s.first < doc_id), s -> struct(start + s.at AS start, s.n AS n))").alias("spans"))
+    repeats = (repeats.where(F.size("spans") > 0).groupBy("doc_id", "version")
+               .agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    return (rows.join(repeats, ["doc_id", "version"], "left").select("doc_id", "text", "spans")
             .mapInArrow(_remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
