@@ -56,39 +56,39 @@ def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes[at[starts]], starts, np.diff(np.append(starts, len(at)))
 
 
-def _runs(length: int):
-    """Every document's runs of strings with one anchor."""
+def _keys(length: int):
+    """The anchors of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             rows = np.flatnonzero(np.diff(offsets) >= length)
-            if not len(rows):
-                continue
-            found = [anchors(data[offsets[i]:offsets[i + 1]], length) for i in rows]
-            keys, starts, counts = (np.concatenate(part) for part in zip(*found, strict=True))
-            owner = pa.array(np.repeat(rows, [len(k) for k, _, _ in found]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), batch.column("doc_id").take(owner), batch.column("version").take(owner),
-                 pa.array(starts.astype(np.int32)), pa.array(counts.astype(np.int32))],
-                ["key", "doc_id", "version", "start", "n"])
+            if len(rows):
+                found = [np.unique(anchors(data[offsets[i]:offsets[i + 1]], length)[0]) for i in rows]
+                owner = pa.array(np.repeat(rows, [len(keys) for keys in found]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
+                                                  batch.column("doc_id").take(owner)], ["key", "doc_id"])
     return run
 
 
 def _segments(length: int):
-    """The bytes of each listed run's strings."""
+    """The text around each of the listed anchors: the bytes of the strings that have it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            runs = batch.column("runs")
-            owner, runs = runs.value_parent_indices(), runs.flatten()
-            starts = runs.field("start").to_numpy()
-            sizes = runs.field("n").to_numpy().astype(np.int64) + length - 1
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            cut = pa.Array.from_buffers(pa.large_binary(), len(runs), [
-                None, pa.py_buffer(ends), pa.py_buffer(data[ranges(offsets[owner.to_numpy()] + starts, sizes)])])
-            yield pa.RecordBatch.from_arrays(
-                [runs.field("key"), batch.column("doc_id").take(owner), batch.column("version").take(owner),
-                 runs.field("start"), cut.cast(pa.binary())], ["key", "doc_id", "version", "start", "segment"])
+            for row in range(batch.num_rows):
+                data, _ = text_bytes(batch.column("text").slice(row, 1))
+                if len(data) < length:  # it shares its id with a longer text
+                    continue
+                keys, starts, counts = anchors(data, length)
+                keys = keys.view(np.int64)
+                wanted = np.isin(keys, batch.column("keys").slice(row, 1).flatten().to_numpy())
+                keys, starts, sizes = keys[wanted], starts[wanted], counts[wanted] + length - 1
+                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                cut = pa.Array.from_buffers(pa.binary(), len(keys), [
+                    None, pa.py_buffer(ends), pa.py_buffer(data[ranges(starts, sizes)])])
+                same = pa.array(np.full(len(keys), row))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), batch.column("doc_id").take(same), batch.column("version").take(same),
+                     pa.array(starts.astype(np.int32)), cut], ["key", "doc_id", "version", "start", "segment"])
     return run
 
 
@@ -188,8 +188,9 @@ def _firsts(length: int):
             pa.array((spans - begins[owner]).astype(np.int32)),
             pa.array(np.diff(np.append(spans, len(firsts))).astype(np.int32)), pa.array(firsts[spans])], ["at", "n", "first"])
         offsets = np.searchsorted(owner, np.arange(len(segments) + 1)).astype(np.int32)
-        return pa.RecordBatch.from_arrays([rows.column("segment").combine_chunks(),
-                                           pa.ListArray.from_arrays(pa.array(offsets), values)], ["segment", "spans"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys), rows.column("digest").combine_chunks(), pa.ListArray.from_arrays(pa.array(offsets), values)],
+            ["key", "digest", "spans"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -232,11 +233,12 @@ def _remove(length: int):
 
 def _first_of_crowded(crowded: DataFrame, length: int) -> DataFrame:
     """The spans of segments whose anchors have too many for one task."""
-    strings = crowded.select("segment", "first", F.explode(F.sequence(F.lit(1), F.length("segment") - length + 1)).alias("at"))
-    strings = strings.withColumn("string", F.substring("segment", F.col("at"), F.lit(length)))
+    strings = crowded.select("key", "digest", "segment", "first", F.explode(
+        F.sequence(F.lit(1), F.length("segment") - length + 1)).alias("at"))
+    strings = strings.withColumn("string", F.substring("segment", F.col("at"), F.lit(length))).drop("segment")
     least = strings.groupBy("string").agg(F.min("first").alias("least"))
     span = F.struct((F.col("at") - 1).alias("at"), F.lit(1).alias("n"), F.col("least").alias("first"))
-    return strings.join(least, "string").groupBy("segment").agg(F.collect_list(span).alias("spans"))
+    return strings.join(least, "string").groupBy("key", "digest").agg(F.collect_list(span).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text",
@@ -253,21 +255,22 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
                        F.xxhash64(F.col(text_column)).alias("version"))
-    runs = rows.where("doc_id IS NOT NULL").mapInArrow(
-        _runs(length), "key long, doc_id long, version long, start int, n int")
-    shared = runs.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    wanted = (runs.join(shared.select("key"), "key").groupBy("doc_id", "version")
-              .agg(F.collect_list(F.struct("key", "start", "n")).alias("runs")))
-    segments = stored(rows.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "runs").mapInArrow(
-        _segments(length), "key long, doc_id long, version long, start int, segment binary"))
-
-    different = stored(segments.groupBy("key", "segment").agg(F.min("doc_id").alias("first")))
+    keys = rows.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(_keys(length), "key long, doc_id long")
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    wanted = keys.join(shared.select("key"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    segments = rows.join(wanted, "doc_id").select("doc_id", "version", "text", "keys").mapInArrow(
+        _segments(length), "key long, doc_id long, version long, start int, segment binary")
+    # An anchor and a digest name a segment wherever its bytes aren't needed.
+    segments = stored(segments.withColumn("digest", F.xxhash64("segment")))
+
+    different = stored(segments.groupBy("key", "digest", "segment").agg(F.min("doc_id").alias("first")))
     many = different.groupBy("key").count().where(F.col("count") > crowded).select("key")
     merged = (different.join(many, "key", "left_anti").repartition("key").sortWithinPartitions("key")
-              .mapInArrow(_firsts(length), f"segment binary, spans {SPANS}"))
-    firsts = merged.union(_first_of_crowded(different.join(many, "key"), length).select("segment", F.col("spans").cast(SPANS)))
+              .mapInArrow(_firsts(length), f"key long, digest long, spans {SPANS}"))
+    firsts = merged.union(_first_of_crowded(different.join(many, "key"), length)
+                          .select("key", "digest", F.col("spans").cast(SPANS)))
 
-    repeats = segments.join(firsts, "segment").select("doc_id", "version", F.expr(
+    repeats = segments.join(firsts, ["key", "digest"]).select("doc_id", "version", F.expr(
         "transform(filter(spans, s -> s.first < doc_id), s -> struct(start + s.at AS start, s.n AS n))").alias("spans"))
     repeats = (repeats.where(F.size("spans") > 0).groupBy("doc_id", "version")
                .agg(F.flatten(F.collect_list("spans")).alias("spans")))
