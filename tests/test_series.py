@@ -23,7 +23,7 @@ def test_deltas_cross_bucket_boundaries(spark):
     rows = [(t0 + dt.timedelta(seconds=s), "g", "m", v) for s, v in
             [(0, 5), (0, None), (0, 5), (299, 7), (300, 4), (1000, None), (5000, 9)]]
     rows.append((t0, "g", "other", 1))
-    got = series.deltas(_samples(spark, rows), rows_per_bucket=2)
+    got = series.deltas(_samples(spark, rows), bucket_seconds=300)
     seq = [(r.ts, r.value, r.prev_ts, r.prev_value, r.delta) for r in
            got.where(F.col("metric") == "m").orderBy("ts", F.col("value").asc_nulls_first()).collect()]
     sec = [(r[0] - t0).seconds if r[0] else None for r in seq]
@@ -33,10 +33,19 @@ def test_deltas_cross_bucket_boundaries(spark):
     assert [r[4] for r in seq] == [None, None, 0, 2, -3, None, None]
 
 
-@pytest.mark.parametrize("rows_per_bucket", [3, 100_000])
-def test_deltas_match_pandas(spark, odd, rows_per_bucket):
+def test_deltas_after_one_very_old_sample(spark):
+    start = dt.datetime(2025, 1, 1)
+    rows = [(dt.datetime(1970, 1, 1), "g", "m", 0)] + [(start + dt.timedelta(hours=h), "g", "m", h) for h in range(240)]
+    found = series.deltas(_samples(spark, rows))
+    got = {r.ts: r for r in found.collect()}
+    assert got[start].prev_ts == dt.datetime(1970, 1, 1)
+    assert all(got[start + dt.timedelta(hours=h)].delta == 1 for h in range(1, 240))
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 86400, 86400 * 40000])
+def test_deltas_match_pandas(spark, odd, bucket_seconds):
     df = metric_samples(spark, odd)
-    got = sorted((tuple(r) for r in series.deltas(df, rows_per_bucket=rows_per_bucket).collect()), key=repr)
+    got = sorted((tuple(r) for r in series.deltas(df, bucket_seconds=bucket_seconds).collect()), key=repr)
     p = df.toPandas().sort_values(["group_name", "metric", "ts", "value"], na_position="first", kind="mergesort")
     g = p.groupby(["group_name", "metric"], sort=False)
     p["prev_ts"] = g["ts"].shift(1)

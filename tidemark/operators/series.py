@@ -101,37 +101,19 @@ def conflicts(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-# Largest per-series statistics table that is broadcast to every task.
-BROADCAST_SERIES = 1_000_000
-
-
-def deltas(samples: DataFrame, keys: Sequence[str] = SERIES, rows_per_bucket: int = 100_000) -> DataFrame:
+def deltas(samples: DataFrame, keys: Sequence[str] = SERIES, bucket_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """For each sample, the previous sample of its series and the difference.
 
     Order within a series is ``ts``, then ``value`` ascending with NULL
-    first.  Rows are windowed per series *and* time bucket so that no task
-    holds a whole series: each series gets its own bucket width, chosen
-    from its row count and time span so that a bucket holds about
-    ``rows_per_bucket`` rows (a small series is one bucket).  The first row
-    of each bucket takes its predecessor from the last row of the previous
-    non-empty bucket, which is added to the bucket as a leading sentinel row.
+    first.  Rows are windowed per series *and* ``bucket_seconds`` of time, so
+    that no task holds a whole series and a lone sample far from the others
+    has no effect on them.  The first row of each bucket takes its predecessor
+    from the last row of the previous non-empty bucket, which is added to the
+    bucket as a leading sentinel row.
     """
     keys = list(keys)
-    us = F.unix_micros("ts")
-    stats = (samples.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi"))
-             .withColumn("_span", (F.col("_hi") - F.col("_lo") + 1).cast("double"))
-             # A width in double arithmetic, capped at the span: a small
-             # series is a single bucket.
-             .select(*keys, "_lo", F.greatest(F.lit(1.0), F.least(
-                 F.col("_span"), F.ceil(F.col("_span") * F.lit(float(rows_per_bucket)) / F.col("_n"))))
-                 .cast("long").alias("_w")))
-    # One row per series: broadcast when the count proves it small.
-    if stats.count() <= BROADCAST_SERIES:
-        stats = F.broadcast(stats)
-    rows = (samples.select(*keys, "ts", "value").join(stats, on=keys)
-            .withColumn("_b", F.floor((F.unix_micros("ts") - F.col("_lo")) / F.col("_w")))
-            .drop("_lo", "_w")
+    rows = (samples.select(*keys, "ts", "value")
+            .withColumn("_b", F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * MICROS_PER_SECOND)))
             .withColumn("_real", F.lit(True)))
     last = (rows.groupBy(*keys, "_b")
             .agg(F.max(F.struct(F.col("ts").alias("t"), F.col("value").alias("v"))).alias("_last")))
