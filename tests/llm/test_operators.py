@@ -179,3 +179,14 @@ def test_classifiers_on_held_out_rows(spark, docs, nothing):
     for fitted, score in ((quality.fit(nothing.select("doc_id", "text"), learn.select("doc_id", "label")), quality.score),
                           (toxicity.fit(nothing.select("doc_id", "text"), learn.select("doc_id", "toxic")), toxicity.score)):
         assert score(docs, fitted).count() == len(ROWS) and score(nothing, fitted).count() == 0
+
+
+def test_a_labelled_text_of_one_repeated_character_spoils_no_score(spark):
+    """Made-up texts: shouting is poor quality, and one is a single long line of dashes."""
+    made = spark.range(60).selectExpr(
+        "id AS doc_id", "cast(id % 3 > 0 AS int) AS label",
+        "CASE WHEN id = 0 THEN repeat('-', 100000) WHEN id % 3 > 0 THEN concat('calm words about place ', hash(id)) "
+        "ELSE concat('LOUD!! WORDS!! ABOUT!! ', hash(id)) END AS text")
+    model = quality.fit(made.select("doc_id", "text"), made.select("doc_id", "label"))
+    found = quality.score(made, model).join(made.select("doc_id", "label"), "doc_id").collect()
+    assert len(found) == 60 and all(0 <= r.score <= 1 and (r.score >= 0.5) == (r.label == 1) for r in found)

@@ -47,7 +47,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.slice(at, 500)
             counts = text_features(*text_bytes(rows.column("text")))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("label"), pa.array([c.tobytes() for c in counts.astype(np.float16)], pa.binary())],
+                [rows.column("label"), pa.array([c.tobytes() for c in counts], pa.binary())],
                 ["label", "counts"])
 
 
@@ -97,7 +97,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> NeighbourMode
     if not len(rows):
         return NeighbourModel(np.zeros(FEATURES, np.float32), np.zeros((FEATURES + 1, 1), np.float32),
                               np.zeros((1, 1), np.float32), np.array([0.5]))
-    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.float16).astype(np.float32)
+    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.float32)
     counts, known = counts.reshape(-1, FEATURES + 1), rows.column("label").to_numpy()
     weights = np.log((1 + len(counts)) / (1 + (counts[:, :FEATURES] > 0).sum(axis=0))).astype(np.float32) + 1
     scaled = _weighted(counts, weights)
