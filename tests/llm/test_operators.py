@@ -115,6 +115,24 @@ def test_near_duplicates_match_brute_force(spark, docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_of_low_similarity_are_found(spark):
+    """Pairs of texts that share 30 of their 56 words."""
+    texts = [(2 * k + half, " ".join([f"both{k}x{i}" for i in range(30)] + [f"own{k}x{half}x{i}" for i in range(13)]))
+             for k in range(40) for half in (0, 1)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=1, percent=50)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i, _ in texts}
+
+
+@pytest.mark.parametrize("cosine", [0.8, 0.5])
+def test_vectors_of_low_cosine_are_found(spark, cosine):
+    base, other = np.linalg.qr(np.random.default_rng(4).standard_normal((2, 80, 80)))[0][:, :40]
+    near = (cosine + 0.01) * base + np.sqrt(1 - (cosine + 0.01) ** 2) * (other - (other * base).sum(axis=1)[:, None] * base)
+    unit = np.concatenate([base, near / np.linalg.norm(near, axis=1)[:, None]])
+    found = {r.vec_id: r.n_links for r in vector_dedup.near_duplicates(
+        spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>"), cosine).collect()}
+    assert found == dict(enumerate((unit @ unit.T >= cosine).sum(axis=1) - 1)) and min(found.values()) >= 1
+
+
 def test_components_of_a_long_chain(spark):
     found = components.components(spark.range(60).selectExpr("id AS a", "id + 1 AS b"))
     assert rows_of(found) == Counter((n, 0) for n in range(61))

@@ -26,14 +26,22 @@ from tidemark.llm.arrays import scramble, text_bytes, word_hashes
 from tidemark.llm.components import components
 from tidemark.llm.stored import stored
 
-#: Bands of ROWS MinHash values each: two sets of similarity 0.8 share none once in 14,000 times.
-BANDS, ROWS = 24, 5
+#: The share of links that bands may miss at the similarity asked for.
+MISSED = 1e-4
+#: Most MinHash values in a band; fewer are taken where more than BANDS bands would be needed.
+ROWS, BANDS = 5, 100
 #: Samples and bits of an odd sketch; a power of two.
 SKETCH_BITS = 1024
 _BIN_SHIFT = np.uint64(64 - SKETCH_BITS.bit_length() + 1)
 
-_random = np.random.default_rng(5)
-FACTORS = _random.integers(0, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+
+def band_shape(similarity: float) -> tuple[int, int]:
+    """How many bands of how many MinHash values bring sets of this similarity together."""
+    for rows in range(ROWS, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-min(similarity ** rows, 1 - 1e-9)))
+        if bands <= BANDS:
+            break
+    return bands, rows
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -52,19 +60,20 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _signatures(sets: list[np.ndarray], n_bands: int, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The bands of each set, and its odd sketch followed by its size; none may be empty."""
     values, sizes = np.concatenate(sets), np.fromiter(map(len, sets), np.int64, len(sets))
     starts = np.cumsum(sizes) - sizes
-    least = np.empty((len(sets), BANDS * ROWS), np.uint64)
+    factors = np.random.default_rng(5).integers(0, 2**63, n_bands * n_rows, np.uint64) * np.uint64(2) + np.uint64(1)
+    least = np.empty((len(sets), len(factors)), np.uint64)
     mixed = np.empty_like(values)
-    for k, factor in enumerate(FACTORS):
+    for k, factor in enumerate(factors):
         np.multiply(values, factor, out=mixed)
         least[:, k] = np.minimum.reduceat(mixed, starts)
-    bands = np.zeros((len(sets), BANDS), np.uint64)
-    for row in range(ROWS):
-        bands = scramble(bands + least[:, row::ROWS])
-    bands = scramble(bands + np.arange(BANDS, dtype=np.uint64))
+    bands = np.zeros((len(sets), n_bands), np.uint64)
+    for row in range(n_rows):
+        bands = scramble(bands + least[:, row::n_rows])
+    bands = scramble(bands + np.arange(n_bands, dtype=np.uint64))
 
     # One sample for each leading part of the hash: the least value that has it.
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -81,17 +90,17 @@ def _lists(table: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.ascontiguousarray(table).ravel()))
 
 
-def _sign(words: int):
+def _sign(words: int, n_bands: int, n_rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 rows = batch.slice(at, 200)
                 sets = list(shingle_sets(rows.column(1), words))
                 full = np.flatnonzero([len(s) > 0 for s in sets])
-                bands = np.zeros((len(sets), BANDS), np.int64)
+                bands = np.zeros((len(sets), n_bands), np.int64)
                 sketches = np.zeros((len(sets), SKETCH_BITS // 64 + 1), np.int64)
                 if len(full):
-                    bands[full], sketches[full] = _signatures([sets[i] for i in full])
+                    bands[full], sketches[full] = _signatures([sets[i] for i in full], n_bands, n_rows)
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), pa.array(map(len, sets), pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
@@ -154,11 +163,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots:
     ``kept`` (``doc_id`` is its component's id).  A text of fewer words is one
     shingle; a null text or one without words has none and stands alone.  Ids
     are integers; rows that repeat one share its fate, and a row without an id
-    stands alone and is kept.  Other columns are ignored.
+    stands alone and is kept.  Other columns are ignored.  ``percent`` is above
+    0; the lower it is, the more bands are made, so that whatever it is, about
+    one link in 10,000 is missed at most.
     """
+    if percent <= 0:
+        raise ValueError(f"percent must be above 0, not {percent}")
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    signed = stored(rows.mapInArrow(_sign(words), "doc_id long, n_shingles long, digest binary, bands array<long>, "
-                                                  "sketch array<long>"))
+    signed = stored(rows.mapInArrow(_sign(words, *band_shape(percent / 100)), "doc_id long, n_shingles long, digest binary, "
+                                    "bands array<long>, sketch array<long>"))
     some = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = some.groupBy("digest").agg(F.min("doc_id").alias("node"))
     first = some.join(nodes, (some.doc_id == nodes.node) & (some.digest == nodes.digest)).drop(nodes.digest)

@@ -8,6 +8,7 @@ border parts still meet.  Vectors that share a cell are compared by cosine.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import components
 from tidemark.session import checkpoint_dir
 
-#: Tables, and cells that a vector enters in each: its own and its nearest neighbours.
-TABLES, CELLS = 8, 3
+#: Cells that a vector enters in each table: its own and its nearest neighbours.
+CELLS = 3
+#: The share of links that tables may miss at the cosine asked for, and the most tables made for that.
+MISSED, TABLES = 1e-4, 100
 #: Cell size: a unit vector's projection has about this length in each dimension.
 SCALE = 0.8
 #: Vectors of a cell that are compared with each other at a time.
@@ -50,17 +53,41 @@ def nearest_points(x: np.ndarray) -> np.ndarray:
     return np.where(nearer[:, None], half, whole)
 
 
-def cell_keys(vectors: np.ndarray) -> np.ndarray:
-    """For each unit vector, the keys of the cells it enters, TABLES * CELLS of them."""
+def _cells(x: np.ndarray) -> np.ndarray:
+    """The CELLS lattice points whose cells each row enters."""
+    home = nearest_points(x)
+    steps = NEIGHBOURS[np.argpartition(-((x - home) @ NEIGHBOURS.T), CELLS - 1, axis=1)[:, :CELLS - 1]]
+    return np.concatenate([home[:, None], home[:, None] + steps], axis=1)
+
+
+def table_count(cosine: float) -> int:
+    """How many tables bring vectors of this cosine together; 0 if that takes more than TABLES.
+
+    Projections of two unit vectors are normal and correlated by their cosine,
+    whatever their dimensions, so a sample of such pairs tells how often they
+    share a cell of one table.
+    """
+    random, cosine = np.random.default_rng(1), min(max(cosine, -1), 1)
+    x, y = random.standard_normal((2, 20_000, 8))
+    a, b = _cells(x * SCALE), _cells((cosine * x + math.sqrt(1 - cosine ** 2) * y) * SCALE)
+    met = (a[:, :, None] == b[:, None]).all(axis=3).any(axis=(1, 2)).mean()
+    tables = math.ceil(math.log(MISSED) / math.log1p(-min(max(met, 1e-9), 1 - 1e-9)))
+    return tables if tables <= TABLES else 0
+
+
+def cell_keys(vectors: np.ndarray, tables: int) -> np.ndarray:
+    """For each unit vector, the keys of the cells it enters, CELLS for each table.
+
+    Without tables, all vectors share one cell.
+    """
+    if not tables:
+        return np.zeros((len(vectors), 1), np.int64)
     random = np.random.default_rng(8)
     factors = random.integers(1, 2**62, 8) * 2 + 1
     keys = []
-    for table in range(TABLES):
-        x = vectors @ random.standard_normal((vectors.shape[1], 8)) * SCALE
-        home = nearest_points(x)
-        steps = NEIGHBOURS[np.argpartition(-((x - home) @ NEIGHBOURS.T), CELLS - 1, axis=1)[:, :CELLS - 1]]
-        cells = np.concatenate([home[:, None], home[:, None] + steps], axis=1)
-        keys.append((np.rint(cells * 2).astype(np.int64) * factors).sum(axis=2) * TABLES + table)
+    for table in range(tables):
+        cells = _cells(vectors @ random.standard_normal((vectors.shape[1], 8)) * SCALE)
+        keys.append((np.rint(cells * 2).astype(np.int64) * factors).sum(axis=2) * tables + table)
     return np.concatenate(keys, axis=1)
 
 
@@ -76,12 +103,14 @@ def _lists(table: np.ndarray) -> pa.Array:
                                     pa.array(np.ascontiguousarray(table).ravel()))
 
 
-def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for length in batch.column("vector").value_lengths().unique():
-            rows = batch.filter(pc.equal(batch.column("vector").value_lengths(), length))
-            yield pa.RecordBatch.from_arrays([*rows.columns, _lists(cell_keys(_unit(rows.column("vector"))))],
-                                             [*rows.schema.names, "keys"])
+def _add_keys(tables: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length in batch.column("vector").value_lengths().unique():
+                rows = batch.filter(pc.equal(batch.column("vector").value_lengths(), length))
+                keys = _lists(cell_keys(_unit(rows.column("vector")), tables))
+                yield pa.RecordBatch.from_arrays([*rows.columns, keys], [*rows.schema.names, "keys"])
+    return run
 
 
 def _compare(cosine: float):
@@ -128,7 +157,9 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, id_column: str = "
     component's id).  Equal vectors are compared as one.  Vectors that are
     null, empty or zero or hold null or non-finite numbers link with nothing,
     nor do vectors of different lengths.  Different vectors under one id count
-    as one vector.  Other columns are ignored.
+    as one vector.  Other columns are ignored.  The lower ``cosine`` is, the
+    more tables are made, so that about one link in 10,000 is missed at most;
+    where that takes too many, every vector is compared with all others.
     """
     checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"),
@@ -137,7 +168,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, id_column: str = "
     usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     nodes = (rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
              .checkpoint())
-    keyed = nodes.mapInArrow(_add_keys, "vector array<double>, node long, copies long, keys array<long>").checkpoint()
+    keyed = nodes.mapInArrow(_add_keys(table_count(cosine)), "vector array<double>, node long, copies long, keys array<long>").checkpoint()
 
     place = ["cell", "dimensions"]
     entered = keyed.select("node", F.size("vector").alias("dimensions"), F.explode("keys").alias("cell"))
