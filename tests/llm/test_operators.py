@@ -60,6 +60,15 @@ def test_id_files_hold_the_tokenizers_ids(spark, docs, nothing, scratch):
     assert id_files.summarise(spark, f"{scratch}/none").count() == 0
 
 
+def test_id_files_hold_ids_past_two_bytes(spark, docs, scratch):
+    tokenizer = Tokenizer.from_file(WORDS)
+    tokenizer.encode_special_tokens = True
+    id_files.write(id_files.encode(docs, WORDS, end_id=70_000), f"{scratch}/ids")
+    found = id_files.read(spark, f"{scratch}/ids").collect()
+    want = Counter((i, tuple(tokenizer.encode(t or "", add_special_tokens=False).ids + [70_000])) for i, t, *_ in ROWS)
+    assert Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in found) == want
+
+
 def test_ranks_of_every_width_survive_packing():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     assert (id_files.unpack(*id_files.pack(ranks), len(ranks)) == ranks).all()

@@ -64,11 +64,11 @@ def load_tokenizer(path: str) -> UnitTokenizer:
 
 def encode(docs: DataFrame, vocabulary: str, end_id: int, id_column: str = "doc_id",
            text_column: str = "text") -> DataFrame:
-    """Ids of every text and ``end_id`` after them: ``doc_id``, ``ids``.
+    """Ids of every text and ``end_id`` after them: ``doc_id``, ``ids``, ``width``.
 
-    ``ids`` holds little-endian unsigned 16-bit numbers, which all known
-    vocabularies of this kind fit in.  A null or empty text has the end id
-    only.  Other columns are ignored.
+    ``ids`` holds little-endian unsigned numbers of ``width`` bytes: two, or
+    four in rows next to an id that needs them.  A null or empty text has the
+    end id only.  Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(vocabulary)
@@ -76,13 +76,22 @@ def encode(docs: DataFrame, vocabulary: str, end_id: int, id_column: str = "doc_
             for at in range(0, batch.num_rows, 3000):
                 rows = batch.slice(at, 3000)
                 ids, offsets = tokenizer(rows.column(1))
-                ids = np.insert(ids, offsets[1:], end_id).astype("<u2")
-                offsets = ((offsets + np.arange(len(offsets))) * 2).astype(np.int32)
+                ids = np.insert(ids, offsets[1:], end_id)
+                width = 2 if ids.max(initial=0) < 1 << 16 else 4
+                ids = ids.astype(f"<u{width}")
+                offsets = ((offsets + np.arange(len(offsets))) * width).astype(np.int32)
                 packed = pa.Array.from_buffers(pa.binary(), rows.num_rows,
                                                [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([rows.column(0), packed], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), packed, pa.array(np.full(rows.num_rows, width, np.int32))], ["doc_id", "ids", "width"])
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, width int")
+
+
+def _numbers(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The ids of each encoded row."""
+    for packed, width in zip(batch.column("ids"), batch.column("width").to_pylist(), strict=True):
+        yield np.frombuffer(packed.as_py(), f"<u{width}")
 
 
 def frequency_ranks(encoded: DataFrame) -> DataFrame:
@@ -90,13 +99,13 @@ def frequency_ranks(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for packed in batch.column("ids"):
-                here = np.bincount(np.frombuffer(packed.as_buffer(), "<u2"), minlength=len(total))
+            for ids in _numbers(batch):
+                here = np.bincount(ids, minlength=len(total))
                 here[:len(total)] += total
                 total = here
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "uses"])
-    uses = encoded.select("ids").mapInArrow(count, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
+    uses = encoded.select("ids", "width").mapInArrow(count, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
     order = Window.orderBy(F.desc("uses"), "id")
     return uses.select("id", (F.row_number().over(order) - 1).cast("int").alias("rank"))
 
@@ -125,7 +134,7 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 def write(encoded: DataFrame, path: str) -> None:
-    """Write ``doc_id`` and ``ids`` to a new folder, in ascending order of doc_id.
+    """Write the ids that ``encode`` returns to a new folder, in ascending order of doc_id.
 
     Null ids come first; rows that repeat an id stand next to each other.
     ``encoded`` is read several times, so it should be a stored table.
@@ -147,9 +156,9 @@ def write(encoded: DataFrame, path: str) -> None:
         schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                             ("counts", pa.list_(pa.int64())), ("control", pa.binary()), ("data", pa.binary())])
         for batch in batches:
-            for doc_id, packed in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
+            for doc_id, numbers in zip(batch.column("doc_id").to_pylist(), _numbers(batch), strict=True):
                 docs.append(doc_id)
-                ids.append(np.frombuffer(packed.as_py(), "<u2"))
+                ids.append(numbers)
                 held += len(ids[-1])
                 if held >= BLOCK_IDS:
                     yield row()
