@@ -179,6 +179,21 @@ def test_repeated_strings_match_brute_force(spark, docs, nothing, crowded):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("length", [1, 11])
+def test_short_repeated_strings_match_brute_force(spark, length):
+    texts = [(1, "one shared piece, then this"), (2, "two: shared piece; then that"), (3, "ed piece"), (4, "")]
+    found = {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeats(
+        spark.createDataFrame(texts, "doc_id long, text string"), length=length).collect()}
+    first = {}
+    for i, text in texts:
+        data = text.encode()
+        starts = range(len(data) - length + 1)
+        for p in starts:
+            first.setdefault(data[p:p + length], i)
+        gone = {q for p in starts if first[data[p:p + length]] < i for q in range(p, p + length)}
+        assert found[i] == bytes(c for p, c in enumerate(data) if p not in gone)
+
+
 @pytest.mark.parametrize("block", [1, 2, 3, 100])
 def test_token_counts_across_blocks(spark, block):
     files = spark.createDataFrame([("a", b""), ("b", bytes([1, 2, 9, 9, 3, 9, 4, 5, 6, 7, 8, 9])),

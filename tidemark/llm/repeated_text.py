@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.arrays import BASE, BYTE_VALUES, ranges, scramble, text_bytes
 from tidemark.llm.stored import stored
 
-#: Bytes of an anchor; a power of two.
+#: Bytes of an anchor, a power of two; shorter strings have shorter anchors.
 ANCHOR = 16
 #: Segments' bytes that are merged at a time, and the shards they form.
 MERGED, SHARDS = 1_000_000, 4
@@ -40,13 +40,14 @@ SPANS = "array<struct<at: int, n: int, first: long>>"
 
 def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of strings with one anchor: the anchor's hash, first start and number of strings."""
+    size = min(ANCHOR, 1 << length.bit_length() - 1)
     hashes, factor, width = BYTE_VALUES[text], BASE, 1
-    while width < ANCHOR:
+    while width < size:
         hashes = hashes[:-width] * factor + hashes[width:]
         factor, width = np.uint64(int(factor) ** 2 % 2**64), 2 * width
     hashes = scramble(hashes)
     least = (hashes & ~POSITION) | np.arange(len(hashes), dtype=np.uint64)
-    width, wanted = 1, length - ANCHOR + 1
+    width, wanted = 1, length - size + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
