@@ -15,7 +15,7 @@ def norm(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return int(v)
     return v

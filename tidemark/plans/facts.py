@@ -72,6 +72,11 @@ def late_fact_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_ops.late_profile(fact_feed(spark, tables_dir))
 
 
+def late_fact_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late facts add to hourly group totals that were published before, by day of booking."""
+    return fact_ops.late_corrections(fact_feed(spark, tables_dir))
+
+
 def group_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group names that differ only in case, surrounding white space or Unicode form."""
     return fact_ops.spelling_variants(fact_feed(spark, tables_dir))
@@ -133,6 +138,22 @@ SELECT source_id, count(ts) AS facts, count(*) FILTER (WHERE delay > 3600) AS la
 FROM d GROUP BY source_id
 """
 
+_late_corrections_sql = """
+WITH d AS (
+  SELECT source_id, ts, group_name, cnt, min(received_at) AS received_at, CAST(floor(ts / 3600.0) AS BIGINT) * 3600 AS p
+  FROM fact_feed WHERE ts IS NOT NULL GROUP BY ALL
+), late AS (
+  SELECT p, group_name, CAST(timezone('UTC', received_at) AS DATE) AS booked_on, count(*) AS late_facts,
+         CAST(sum(cnt) AS BIGINT) AS correction
+  FROM d WHERE received_at >= to_timestamp(p + 7200) GROUP BY 1, 2, 3
+)
+SELECT to_timestamp(l.p) AS period_start, l.group_name, l.booked_on, l.late_facts, l.correction,
+       CAST(sum(d.cnt) AS BIGINT) AS total_after
+FROM late l JOIN d ON d.p = l.p AND d.group_name IS NOT DISTINCT FROM l.group_name
+ AND CAST(timezone('UTC', d.received_at) AS DATE) <= l.booked_on
+GROUP BY ALL
+"""
+
 # The characters Python's str.strip() removes: Unicode white space.
 _WHITE_SPACE = ("chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30)"
                 " || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193)"
@@ -166,3 +187,4 @@ QUALIFY row_number() OVER w <= 5
 # Instants in the reference SQL come out as UTC wall-clock timestamps.
 DISTINCT_FACTS_SQL = naive_utc(_distinct_facts_sql, 'received_at')
 DEDUPED_HOURLY_ROLLUP_SQL = naive_utc(_deduped_hourly_rollup_sql, 'period_start', 'period_end')
+LATE_CORRECTIONS_SQL = naive_utc(_late_corrections_sql, 'period_start')

@@ -231,10 +231,10 @@ def cyclic_iteration_append(spark: SparkSession, tables_dir: str, *, source_name
     return sink.read().select("group_name", "cnt", "from_ts", "to_ts")
 
 
-# Reference SQL (DuckDB) for the ingestion jobs above.  ``_RESPONSE_FACTS``
+# Reference SQL (DuckDB) for the ingestion jobs above.  ``RESPONSE_FACTS_SQL``
 # classifies every response and flattens the usable ones into typed facts.
 
-_RESPONSE_FACTS = """
+RESPONSE_FACTS_SQL = """
 WITH r AS (
   SELECT *,
          CASE WHEN http_status IS NULL THEN 'timeout'
@@ -270,28 +270,28 @@ WITH r AS (
 _PASSES_SINK_RULES = """group_name IS NOT NULL AND length(group_name) <= 200 AND cnt IS NOT NULL
   AND cnt BETWEEN -2147483648 AND 2147483647"""
 
-PAYLOAD_FACTS_SQL = _RESPONSE_FACTS + """
+PAYLOAD_FACTS_SQL = RESPONSE_FACTS_SQL + """
 SELECT response_id, pos, source_id, ts, group_name, cnt FROM facts
 """
 
-FAILED_RESPONSES_SQL = _RESPONSE_FACTS + """
+FAILED_RESPONSES_SQL = RESPONSE_FACTS_SQL + """
 SELECT response_id, source_id, http_status, reason FROM r WHERE reason IS NOT NULL
 """
 
-SOURCE_PERIOD_FACTS_SQL = _RESPONSE_FACTS + """
+SOURCE_PERIOD_FACTS_SQL = RESPONSE_FACTS_SQL + """
 SELECT f.response_id, f.pos, f.source_id, f.ts, f.group_name, f.cnt
 FROM facts f JOIN api_sources s ON s.source_id = f.source_id
 WHERE f.ts IS NOT NULL AND (s.from_ts IS NULL OR f.ts >= s.from_ts)
   AND (s.to_ts IS NULL OR f.ts < s.to_ts)
 """
 
-_accepted_response_rollups_sql = _RESPONSE_FACTS + f"""
+_accepted_response_rollups_sql = RESPONSE_FACTS_SQL + f"""
 SELECT response_id, source_id, group_name, CAST(cnt AS INTEGER) AS cnt,
        to_timestamp(from_ts) AS from_ts, to_timestamp(to_ts) AS to_ts
 FROM rollups WHERE {_PASSES_SINK_RULES}
 """
 
-_accepted_response_period_rollups_sql = _RESPONSE_FACTS + f"""
+_accepted_response_period_rollups_sql = RESPONSE_FACTS_SQL + f"""
 SELECT response_id, source_id, group_name, CAST(cnt AS INTEGER) AS cnt,
        to_timestamp(requested_from) AS from_ts, to_timestamp(requested_to) AS to_ts
 FROM (SELECT response_id, source_id, requested_from, requested_to, group_name,
@@ -300,7 +300,7 @@ FROM (SELECT response_id, source_id, requested_from, requested_to, group_name,
 WHERE {_PASSES_SINK_RULES} AND requested_from IS NOT NULL AND requested_to IS NOT NULL
 """
 
-REJECTED_RESPONSE_ROLLUPS_SQL = _RESPONSE_FACTS + """
+REJECTED_RESPONSE_ROLLUPS_SQL = RESPONSE_FACTS_SQL + """
 SELECT response_id, group_name, cnt, reason FROM (
   SELECT *, CASE WHEN group_name IS NULL THEN 'null_group'
                  WHEN length(group_name) > 200 THEN 'name_too_long'
@@ -310,7 +310,7 @@ SELECT response_id, group_name, cnt, reason FROM (
 ) WHERE reason IS NOT NULL
 """
 
-RESPONSE_RUN_COUNTS_SQL = _RESPONSE_FACTS + f"""
+RESPONSE_RUN_COUNTS_SQL = RESPONSE_FACTS_SQL + f"""
 , per AS (
   SELECT response_id, count(*) AS groups, count(*) FILTER (WHERE {_PASSES_SINK_RULES}) AS rows_written
   FROM rollups GROUP BY response_id
@@ -333,14 +333,14 @@ _LATEST_USABLE = """
 )
 """
 
-LATEST_FETCH_ROLLUPS_SQL = _RESPONSE_FACTS + _LATEST_USABLE + """
+LATEST_FETCH_ROLLUPS_SQL = RESPONSE_FACTS_SQL + _LATEST_USABLE + """
 SELECT k.source_id, k.requested_from, k.requested_to, k.group_name, k.response_id,
        CAST(sum(k.cnt) AS BIGINT) AS cnt, min(k.ts) AS first_ts, max(k.ts) AS last_ts
 FROM kept k JOIN chosen c ON c.response_id = k.response_id
 GROUP BY k.source_id, k.requested_from, k.requested_to, k.group_name, k.response_id
 """
 
-FETCH_SUMMARY_SQL = _RESPONSE_FACTS + """
+FETCH_SUMMARY_SQL = RESPONSE_FACTS_SQL + """
 , per_source AS (
   SELECT source_id, count(*) AS responses, count(*) FILTER (WHERE reason IS NULL) AS usable,
          count(*) FILTER (WHERE reason = 'timeout') AS timeouts,
@@ -368,7 +368,7 @@ LEFT JOIN per_source p ON p.source_id = s.source_id
 LEFT JOIN per_source_facts f ON f.source_id = s.source_id
 """
 
-_repeat_polls_sql = _RESPONSE_FACTS + """
+_repeat_polls_sql = RESPONSE_FACTS_SQL + """
 SELECT source_id, requested_from, requested_to, count(*) AS fetches,
        count(*) FILTER (WHERE reason IS NULL) AS usable_fetches,
        count(DISTINCT body) AS distinct_bodies,
@@ -376,7 +376,7 @@ SELECT source_id, requested_from, requested_to, count(*) AS fetches,
 FROM r GROUP BY source_id, requested_from, requested_to HAVING count(*) > 1
 """
 
-_source_freshness_sql = _RESPONSE_FACTS + """
+_source_freshness_sql = RESPONSE_FACTS_SQL + """
 , per_source AS (
   SELECT source_id, max(fetched_at) AS last_fetched_at,
          max(fetched_at) FILTER (WHERE reason IS NULL) AS last_usable_fetched_at
@@ -392,7 +392,7 @@ LEFT JOIN per_source p ON p.source_id = s.source_id
 LEFT JOIN fact_max f ON f.source_id = s.source_id
 """
 
-_NAMED_SOURCE_ROLLUP = _RESPONSE_FACTS + _LATEST_USABLE + f"""
+_NAMED_SOURCE_ROLLUP = RESPONSE_FACTS_SQL + _LATEST_USABLE + f"""
 , cfg AS (SELECT * FROM api_sources WHERE source_name = 'pos-north-1')
 , mine AS (
   SELECT f.group_name, CAST(sum(f.cnt) AS BIGINT) AS cnt, min(f.ts) AS from_ts, max(f.ts) AS to_ts
