@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, id_files, mixing, near_dedup, quality, repeated_text, toxicity, vector_dedup
+from tidemark.llm import (bpe, exact_dedup, id_files, mixing, near_dedup, quality, repeated_text, repeated_words, toxicity,
+                          vector_dedup)
 from tidemark.session import table_path, work_dir
 
 
@@ -86,3 +87,9 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings that an earlier one has."""
     left = repeated_text.remove_repeats(_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    left = repeated_words.remove_repeats(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
