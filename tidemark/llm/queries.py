@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (bpe, exact_dedup, id_files, mixing, near_dedup, quality, repeated_text, repeated_words, toxicity,
-                          vector_dedup)
+from tidemark.llm import (alignment, bpe, exact_dedup, hard_negatives, id_files, mixing, near_dedup, quality,
+                          repeated_text, repeated_words, toxicity, vector_dedup)
 from tidemark.session import table_path, work_dir
 
 
@@ -93,3 +93,18 @@ def repeated_word_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier one has."""
     left = repeated_words.remove_repeats(_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for one in a hundred embeddings, some of whose labels are moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(_table(spark, tables_dir, "embeddings").withColumn("label", moved), "vec_id % 100 = 0")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual their links are."""
+    found = alignment.align(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                            tokenizer_file("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
