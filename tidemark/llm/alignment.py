@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +29,37 @@ from tidemark.llm.arrays import ranges, text_bytes, unit_bounds
 from tidemark.llm.id_files import BYTE_SIGNS
 from tidemark.llm.stored import stored
 
-#: Rows that are aligned together, and the bytes of distinct pieces that a task remembers.
-ROWS, REMEMBERED = 1000, 32 << 20
+#: Rows that are aligned together; distinct pieces that a task remembers, and their bytes.
+ROWS, PIECES, REMEMBERED = 1000, 250_000, 32 << 20
 #: Distinct pairs whose counts travel to all tasks at a time; each takes about 20 bytes.
 TABLE_KEYS = 2_000_000
 SHIFT = 32
 
 
+class Vocabulary:
+    """The bytes of every token of a vocabulary."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def covers(self, ids: np.ndarray, of: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether the tokens of each text give back its bytes; ``of`` is each token's text."""
+        sizes = np.diff(offsets)
+        right = np.bincount(of, self.sizes[ids], len(sizes)).astype(np.int64) == sizes
+        ids = ids[right[of]]
+        inside = np.repeat(right, sizes)
+        same = data[inside] == self.data[ranges(self.starts[ids], self.sizes[ids])]
+        right[np.repeat(np.arange(len(sizes)), sizes)[inside][~same]] = False
+        return right
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), np.repeat(np.arange(len(lists)), sizes)
+
+
 class Aligner:
     """Aligns text columns, remembering the pieces met so far.
 
@@ -48,13 +72,15 @@ class Aligner:
         self.first = Tokenizer.from_file(first)
         self.first.encode_special_tokens = True
         signs = {sign: byte for byte, sign in BYTE_SIGNS.items()}
-        self.first_bytes = {i: bytes(map(signs.get, token)) for token, i in self.first.get_vocab().items()
-                            if all(c in signs for c in token)}
         self.second = sentencepiece.SentencePieceProcessor(model_file=second)
         self.space = self.second.piece_to_id("▁")
-        self.second_bytes = [
-            bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))]
+        self.vocabularies = (
+            Vocabulary([bytes(signs.get(c, 0) for c in self.first.id_to_token(i)) for i in range(self.first.get_vocab_size())]),
+            Vocabulary([bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
+                        for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))]))
+        # Every id as text, within a group and at its end.
+        self.labels = pa.array([f"{i}{mark}" for v, marks in zip(self.vocabularies, (",|", ",;"), strict=True)
+                                for mark in marks for i in range(len(v.sizes))], pa.large_string())
         self._forget()
 
     def _forget(self) -> None:
@@ -64,36 +90,37 @@ class Aligner:
         self.pairs, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
         self.groups: pa.Array = pa.array([], pa.large_string())
 
-    def _align(self, piece: str, one: list[int], other: list[int]) -> tuple[list[int], str] | None:
-        """The linked pairs and the groups; None if either kind covers other bytes than the piece."""
-        left, right = [self.first_bytes[i] for i in one], [self.second_bytes[i] for i in other]
-        if not b"".join(left) == b"".join(right) == piece.encode():
-            return None
-        place = {end: n for n, end in enumerate(accumulate(map(len, right)))}
-        pairs, text, i, j = [], [], 0, 0
-        for n, end in enumerate(accumulate(map(len, left))):
-            if (m := place.get(end)) is not None:
-                pairs.append(one[n] << SHIFT | other[m])
-                text.append(f"{','.join(map(str, one[i:n + 1]))}|{','.join(map(str, other[j:m + 1]))};")
-                i, j = n + 1, m + 1
-        return pairs, "".join(text)
-
     def _learn(self, pieces: list[str]) -> None:
-        ones = self.first.encode_batch_fast(pieces, add_special_tokens=False)
+        """Tokenize and align some new pieces, all at once."""
+        data, offsets = text_bytes(pa.array(pieces, pa.large_string()))
         # The second tokenizer puts a space before what it reads, but not before nothing.
-        others = [ids or [self.space] for ids in self.second.encode([p[1:] for p in pieces], num_threads=1)]
-        sizes, pairs, counts, groups = [], [], [], []
-        for piece, one, other in zip(pieces, ones, others, strict=True):
-            found = self._align(piece, one.ids, other)
-            sizes.append((len(one.ids), len(other)) if found else (-1, -1))
-            pairs += found[0] if found else []
-            counts.append(len(found[0]) if found else 0)
-            groups.append(found[1] if found else "")
+        tokens = (_flat([e.ids for e in self.first.encode_batch_fast(pieces, add_special_tokens=False)]),
+                  _flat([ids or [self.space] for ids in self.second.encode([p[1:] for p in pieces], num_threads=1)]))
+        right = np.logical_and(*(v.covers(*t, data, offsets) for v, t in zip(self.vocabularies, tokens, strict=True)))
+        sizes = np.column_stack([np.bincount(of, minlength=len(pieces)) for _, of in tokens])
+        sizes[~right] = -1
+
+        (one, of_one), (other, of_other) = ((ids[right[of]], of[right[of]]) for ids, of in tokens)
+        ends = [np.cumsum(v.sizes[ids]) for v, ids in zip(self.vocabularies, (one, other), strict=True)]
+        shared, left, there = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        base = 2 * len(self.vocabularies[0].sizes)
+        label = np.concatenate([one, base + other])
+        label[left] += len(self.vocabularies[0].sizes)
+        label[len(one) + there] += len(self.vocabularies[1].sizes)
+        # Group by group, the first kind before the second.
+        order = np.argsort(np.concatenate([2 * np.searchsorted(shared, ends[0]), 2 * np.searchsorted(shared, ends[1]) + 1]),
+                           kind="stable")
+        text, starts = text_bytes(self.labels.take(pa.array(label[order])))
+        of = np.concatenate([of_one, of_other])[order]
+        groups = pa.Array.from_buffers(pa.large_string(), len(pieces), [
+            None, pa.py_buffer(starts[np.searchsorted(of, np.arange(len(pieces) + 1))]), pa.py_buffer(np.ascontiguousarray(text))])
+
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64).reshape(-1, 2)])
-        self.pairs = np.concatenate([self.pairs, np.array(pairs, np.int64)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts, dtype=np.int64)])
-        self.groups = pa.concat_arrays([self.groups, pa.array(groups, pa.large_string())])
+        self.size += len(data)
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.pairs = np.concatenate([self.pairs, one[left] << SHIFT | other[there]])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.bincount(of_one[left], minlength=len(pieces)))])
+        self.groups = pa.concat_arrays([self.groups, groups])
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of each piece of the column, and where each row's pieces begin.
@@ -110,12 +137,11 @@ class Aligner:
         bounds = np.append(bounds[data[bounds] == 32], len(data))
         pieces = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [
             None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
-        if self.size > REMEMBERED:
+        if len(self.known) > PIECES or self.size > REMEMBERED:
             self._forget()
         distinct = pieces.dictionary.to_pylist()
         if new := [p for p in distinct if p not in self.known]:
             self._learn(new)
-            self.size += sum(map(len, new))
         which = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
         rows = np.searchsorted(bounds, offsets)
         wrong = np.concatenate([[0], np.cumsum(self.sizes[which, 0] < 0)])[rows]
