@@ -2,9 +2,10 @@
 
 Texts become counts of byte triples, which see words as well as case, signs
 and layout, and the share of words that repeat the one before.  These are
-projected to a few latent dimensions found on a sample of labelled documents.  That sample's vectors travel to every task, where each
-document is compared with all of them; the most similar ones vote on its label
-with their cosine as weight.
+projected to a few latent dimensions found on a sample of labelled documents.
+That sample's vectors travel to every task, where each document is compared
+with all of them; the most similar ones vote on its label with their cosine as
+weight.  Among equally similar ones, those that come first in the sample vote.
 """
 
 from __future__ import annotations
@@ -28,13 +29,14 @@ SPAN = 1 << 20
 
 
 def text_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Counts of the byte triples in each row, then its share of repeated words."""
+    """Logarithms of one plus the count of each byte triple in a row, then its share of repeated words."""
     features = np.zeros((len(offsets) - 1, FEATURES + 1), np.float32)
     for row, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
         for at in range(start, end - 2, SPAN):
             part = data[at:min(at + SPAN + 2, end)].astype(np.uint32)
             triples = (part[:-2] << 16 | part[1:-1] << 8 | part[2:]) * np.uint32(2654435761)
             features[row, :FEATURES] += np.bincount(triples >> np.uint32(20), minlength=FEATURES)
+    np.log1p(features, out=features)
     words, bounds = word_hashes(data, offsets)
     repeats = np.concatenate([[0, 0], np.cumsum(words[1:] == words[:-1])])[:len(words) + 1]
     features[:, FEATURES] = (repeats[bounds[1:]] - repeats[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
@@ -45,10 +47,11 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             rows = batch.slice(at, 500)
-            counts = text_features(*text_bytes(rows.column("text")))
+            # Logarithms stay far below what half precision holds.
+            features = text_features(*text_bytes(rows.column("text"))).astype(np.float16)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("label"), pa.array([c.tobytes() for c in counts], pa.binary())],
-                ["label", "counts"])
+                [rows.column("label"), pa.array([f.tobytes() for f in features], pa.binary())],
+                ["label", "features"])
 
 
 @dataclass
@@ -60,16 +63,20 @@ class NeighbourModel:
     vectors: np.ndarray
     labels: np.ndarray
 
-    def project(self, counts: np.ndarray) -> np.ndarray:
+    def project(self, features: np.ndarray) -> np.ndarray:
         """Unit vectors in the latent space; a text without triples is zero."""
-        latent = _weighted(counts, self.weights) @ self.directions
+        latent = _weighted(features, self.weights) @ self.directions
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
-    def score(self, counts: np.ndarray) -> np.ndarray:
+    def score(self, features: np.ndarray) -> np.ndarray:
         """The share of the vote for label 1, between 0 and 1."""
-        cosines = self.project(counts) @ self.vectors.T
+        cosines = self.project(features) @ self.vectors.T
         voters = min(VOTERS, len(self.labels))
-        nearest = np.argpartition(-cosines, voters - 1, axis=1)[:, :voters]
+        # The least of the voters' cosines; of those who share it, the first fill the remaining places.
+        limit = -np.partition(-cosines, voters - 1, axis=1)[:, voters - 1:voters]
+        above, level = cosines > limit, cosines == limit
+        takes = above | (level & (np.cumsum(level, axis=1) <= voters - above.sum(axis=1, keepdims=True)))
+        nearest = np.nonzero(takes)[1].reshape(-1, voters)
         # A high power, so that the closest voters count most; the common share breaks a silent vote.
         votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0).astype(np.float64) ** 16
         prior = 1e-9
@@ -77,10 +84,11 @@ class NeighbourModel:
             self.labels.mean() * prior / (votes.sum(axis=1) + prior))
 
 
-def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    scaled = np.log1p(counts[:, :FEATURES]) * weights
-    scaled /= np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-9)
-    return np.column_stack([scaled, counts[:, FEATURES:]])
+def _weighted(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    scaled = features.astype(np.float32)
+    scaled[:, :FEATURES] *= weights
+    scaled[:, :FEATURES] /= np.maximum(np.linalg.norm(scaled[:, :FEATURES], axis=1, keepdims=True), 1e-9)
+    return scaled
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> NeighbourModel:
@@ -92,21 +100,22 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> NeighbourMode
     """
     chosen = (labels.where("label IN (0, 1) AND doc_id IS NOT NULL").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = (docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
-            .mapInArrow(_features, "label int, counts binary").toArrow())
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
+            .mapInArrow(_features, "label int, features binary").toArrow())
     if not len(rows):
         return NeighbourModel(np.zeros(FEATURES, np.float32), np.zeros((FEATURES + 1, 1), np.float32),
                               np.zeros((1, 1), np.float32), np.array([0.5]))
-    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.float32)
-    counts, known = counts.reshape(-1, FEATURES + 1), rows.column("label").to_numpy()
-    weights = np.log((1 + len(counts)) / (1 + (counts[:, :FEATURES] > 0).sum(axis=0))).astype(np.float32) + 1
-    scaled = _weighted(counts, weights)
+    # The driver holds the sample once, in half precision, and weighs a few rows at a time.
+    features = text_bytes(rows.column("features").combine_chunks())[0].view(np.float16).reshape(-1, FEATURES + 1)
+    blocks = [features[at:at + 250] for at in range(0, len(features), 250)]
+    present = sum((block[:, :FEATURES] > 0).sum(axis=0) for block in blocks)
+    weights = np.log((1 + len(features)) / (1 + present)).astype(np.float32) + 1
     # The leading directions by subspace iteration from a random start.
     directions = np.random.default_rng(3).standard_normal((FEATURES + 1, DIMENSIONS)).astype(np.float32)
     for _ in range(8):
-        directions, _ = np.linalg.qr(scaled.T @ (scaled @ directions))
-    model = NeighbourModel(weights, directions, np.zeros(0), known.astype(np.float64))
-    model.vectors = model.project(counts)
+        directions, _ = np.linalg.qr(sum(w.T @ (w @ directions) for w in (_weighted(block, weights) for block in blocks)))
+    model = NeighbourModel(weights, directions, np.zeros(0), rows.column("label").to_numpy().astype(np.float64))
+    model.vectors = np.concatenate([model.project(block) for block in blocks])
     return model
 
 
