@@ -1,8 +1,11 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes the documents that the stage before it kept and returns those
-that it keeps, with the same columns; the last returns their token ids.  Rows
-that share a doc_id share their fate in the stages that decide by id.
+that it keeps, with the same columns, whatever others there are beside doc_id,
+text and source; the last returns their token ids.  An empty table passes
+through all stages.  Null and empty texts are equal to each other.  A null id or
+source counts as a value of its own.  Rows that share a doc_id share their fate
+in the stages that decide by id.
 """
 
 from __future__ import annotations
@@ -41,9 +44,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their shares."""
-    copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("mixed")).agg(F.max("copies").alias("copies"))
-    return (docs.join(copies.where("copies > 0"), docs.doc_id.eqNullSafe(F.col("mixed")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+    copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    # The table may have columns of any name, so its row travels in one.
+    mixed = docs.select(F.struct("*").alias("row")).join(
+        copies.select("doc_id", F.sequence(F.lit(1), "copies").alias("times")), F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return mixed.select("row", F.explode("times")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
