@@ -33,8 +33,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    kept = _with_ids(docs, exact_dedup.duplicate_groups(docs).where("kept"))
-    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    key = "id"
+    while key in docs.columns:
+        key += "_"
+    # A null id counts as the smallest; the texts are then dealt by id once, for both steps.
+    listed = F.coalesce("doc_id", F.lit(-2**63)).alias(key)
+    kept = exact_dedup.duplicate_groups(docs).where("kept").select(listed)
+    return docs.select("*", listed).join(kept, key, "left_semi").dropDuplicates([key, "text"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
