@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import series, tables
 from tidemark.sinks import json_files
-from tidemark.sinks.rollup_table import RollupTable
+from tidemark.sinks.rollup_table import RollupTable, SinkResult
 from tidemark.sources.tables import fact_feed, metric_samples, rollup_history
-from tidemark.schemas import FACT_FILE
+from tidemark.schemas import FACT_FILE, ROLLUP_FILE
 
 from tests.helpers import bag
 
@@ -55,7 +55,7 @@ def test_compaction_drops_repeats(spark, sf001, scratch):
 
 def test_json_round_trip_with_odd_rows(spark, odd, scratch):
     facts = fact_feed(spark, odd).select("ts", "group_name", "cnt", "source_id")
-    json_files.write_json_arrays(facts, scratch, rows_per_file=997)
+    json_files.write_json_arrays(facts, scratch, file_chars=50_000)
     files = [f for _, _, fs in os.walk(scratch) for f in fs if f.endswith(".txt")]
     assert len(files) > 1
     sample = open(next(os.path.join(r, f) for r, _, fs in os.walk(scratch) for f in fs
@@ -68,6 +68,33 @@ def test_json_round_trip_with_odd_rows(spark, odd, scratch):
     assert bag(json_files.read_json_arrays(spark, scratch, FACT_FILE).collect()) == bag(few.collect())
 
 
+def test_rejected_rollups_are_counted_and_kept(spark, scratch):
+    start, end = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    offered = spark.createDataFrame([(start, end, "a", 1), (start, end, None, 2), (start, end, "b", 2**40)],
+                                    "from_ts timestamp, to_ts timestamp, group_name string, cnt long")
+    table = RollupTable(spark, f"{scratch}/rollups")
+    table.create()
+    for load in (table.append, table.upsert, lambda r: table.replace_period(1735689600, 1735776000, r), table.reload):
+        assert load(offered) == SinkResult(rows_offered=3, rows_written=1, rows_rejected=2)
+        assert [r.group_name for r in table.read().collect()] == ["a"]
+    assert spark.read.parquet(table.quarantine_path).count() == 8
+
+
+def test_import_reports_every_broken_rule(spark, scratch):
+    records = [(1735689600, 1735776000, "a", 5), (None, None, None, None), (1735689600, None, "x" * 201, 2**31),
+               (1735689600, 1735776000, "é" * 200, -2**31), (1735689600, 1735776000, "", -2**31 - 1), (None, None, None, None)]
+    written = spark.createDataFrame(records, ROLLUP_FILE)
+    json_files.write_json_arrays(written, f"{scratch}/files", file_chars=100)
+    table = RollupTable(spark, f"{scratch}/rollups", quarantine_path=f"{scratch}/rejected")
+    table.create()
+    rejected = tables.import_rollup_files(spark, f"{scratch}/files", table)
+    everything = "null_from_ts,null_to_ts,null_group,null_cnt"
+    assert bag(rejected.collect()) == bag([(*records[1], everything), (*records[5], everything),
+                                           (*records[2], "null_to_ts,name_too_long,cnt_out_of_range"),
+                                           (*records[4], "cnt_out_of_range")])
+    assert sorted(r.group_name for r in table.read().collect()) == ["a", "é" * 200]
+
+
 def test_partitioned_store_overwrites_one_day(spark, sf001, scratch):
     got = series.sample_partitioned_store(spark, sf001, out=scratch)
     days = [d for d in os.listdir(scratch) if d.startswith("day=")]

@@ -51,6 +51,15 @@ def stored_rollup_violation() -> Column:
                       .when(F.col("to_ts").isNull(), F.lit(NULL_TO_TS)))
 
 
+def all_rollup_violations() -> Column:
+    """Every rule of the stored table that a rollup breaks, joined by commas; empty if it is valid."""
+    name, cnt = F.col("group_name"), F.col("cnt")
+    return F.concat_ws(
+        ",", F.when(F.col("from_ts").isNull(), NULL_FROM_TS), F.when(F.col("to_ts").isNull(), NULL_TO_TS),
+        F.when(name.isNull(), NULL_GROUP), F.when(F.char_length(name) > MAX_NAME_CHARS, NAME_TOO_LONG),
+        F.when(cnt.isNull(), NULL_CNT), F.when((cnt < INT32_MIN) | (cnt > INT32_MAX), CNT_OUT_OF_RANGE))
+
+
 def metric_violation(ts="ts", group_name="group_name", metric="metric") -> Column:
     """First metrics-table rule a sample breaks, or NULL when it is valid."""
     t, g, m = _col(ts), _col(group_name), _col(metric)

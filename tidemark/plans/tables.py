@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import history
 from tidemark.operators import rollup as rollup_ops
-from tidemark.operators.constraints import metric_violation
+from tidemark.operators.constraints import all_rollup_violations, metric_violation
 from tidemark.plans.sqltext import naive_utc
-from tidemark.schemas import METRIC_COLUMNS, METRIC_SAMPLE, ROLLUP_COLUMNS
+from tidemark.schemas import METRIC_COLUMNS, METRIC_SAMPLE, ROLLUP_COLUMNS, ROLLUP_FILE
 from tidemark.session import work_dir
 from tidemark.sinks import json_files, tables
 from tidemark.sinks.rollup_table import RollupTable
@@ -110,6 +110,20 @@ def json_file_ingest(spark: SparkSession, tables_dir: str, *, out: str | None =
     return json_files.read_json_arrays(spark, out)
 
 
+def import_rollup_files(spark: SparkSession, path: str, table: RollupTable) -> DataFrame:
+    """Append the valid records of JSON array files to the rollup table.
+
+    The others are written as they are to the table's quarantine, with all the
+    rules that each one breaks, and returned.  Records are checked before
+    anything is written.
+    """
+    records = json_files.read_json_arrays(spark, path, ROLLUP_FILE).withColumn("violations", all_rollup_violations())
+    valid = records.where("violations = ''").select(
+        F.timestamp_seconds("from_ts").alias("from_ts"), F.timestamp_seconds("to_ts").alias("to_ts"), "group_name",
+        F.col("cnt").cast("int"))
+    tables.append(valid, table.path)
+    tables.append(records.where("violations <> ''"), table.quarantine_path)
+    return tables.read(spark, table.quarantine_path, records.schema)
 
 
 # Reference SQL (DuckDB) for the table jobs above.

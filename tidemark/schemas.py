@@ -68,6 +68,14 @@ ROLLUP_ROW = T.StructType([
     T.StructField("cnt", T.IntegerType()),
 ])
 
+# A rollup record as read from JSON array files: epoch-second bounds and a 64-bit count.
+ROLLUP_FILE = T.StructType([
+    T.StructField("from_ts", T.LongType()),
+    T.StructField("to_ts", T.LongType()),
+    T.StructField("group_name", T.StringType()),
+    T.StructField("cnt", T.LongType()),
+])
+
 ROLLUP_COLUMNS = [f.name for f in ROLLUP_ROW.fields]
 METRIC_COLUMNS = [f.name for f in METRIC_SAMPLE.fields]
 

@@ -1,35 +1,44 @@
 """JSON array files: the file form of an API payload.
 
-Facts are written as multi-line JSON arrays, one object per line, a bounded
-number of objects per file; NULL fields are left out.  Reading uses a
-declared schema with ``multiLine`` so each array element becomes one row.
+Rows are written as multi-line JSON arrays, one object per line, in files of
+bounded size; NULL fields are left out.  Reading uses a declared schema with
+``multiLine`` so each array element becomes one row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import FACT_FILE
 
-ROWS_PER_FILE = 10_000
+#: A file ends with the object that brings it to so many characters.
+FILE_CHARS = 16 << 20
 
 
-def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write rows as pretty-printed JSON array files of at most ``rows_per_file``.
+def write_json_arrays(df: DataFrame, path: str, file_chars: int = FILE_CHARS) -> None:
+    """Write rows as pretty-printed JSON array files of about ``file_chars`` characters.
 
-    Row ids are consecutive within a Spark partition, so integer division
-    by ``rows_per_file`` cuts each partition into bounded files; every file
-    is assembled by one task.  Files that the folder held before are replaced.
+    Each task joins the objects of its partition to whole files, so rows are
+    not shuffled and there are as many files as the data needs, at least one for
+    each partition with rows.  Files that the folder held before are replaced.
     """
-    objs = df.select(F.floor(F.monotonically_increasing_id() / F.lit(rows_per_file)).alias("file"),
-                     F.monotonically_increasing_id().alias("_i"),
-                     F.to_json(F.struct(*df.columns)).alias("_o"))
-    files = (objs.groupBy("file")
-             .agg(F.array_sort(F.collect_list(F.struct("_i", "_o"))).alias("_items"))
-             .select(F.concat(F.lit("[\n  "),
-                                      F.array_join(F.transform("_items", lambda x: x["_o"]), ",\n  "),
-                                      F.lit("\n]")).alias("value")))
+    def whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        objects, size = [], 0
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                objects.append(text)
+                size += len(text)
+                if size >= file_chars:
+                    yield pa.RecordBatch.from_arrays([pa.array(["[\n  " + ",\n  ".join(objects) + "\n]"])], ["value"])
+                    objects, size = [], 0
+        if objects:
+            yield pa.RecordBatch.from_arrays([pa.array(["[\n  " + ",\n  ".join(objects) + "\n]"])], ["value"])
+
+    files = df.select(F.to_json(F.struct(*df.columns))).mapInArrow(whole_files, "value string")
     files.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 

@@ -8,6 +8,7 @@ before anything is written and rejected rows go to a quarantine table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,21 +48,20 @@ def split(rollups: DataFrame):
 
 
 class RollupTable:
-    """A rollup table stored as Parquet at ``path``."""
+    """A rollup table stored as Parquet at ``path``.
+
+    Rejected rows are appended to ``quarantine_path``, by default a table beside
+    the rollup table.
+    """
 
     def __init__(self, spark: SparkSession, path: str, quarantine_path: str | None = None):
         self.spark = spark
         self.path = path
-        self.quarantine_path = quarantine_path
+        self.quarantine_path = quarantine_path or f"{path.rstrip('/')}-rejected"
 
     def read(self) -> DataFrame:
         return tables.read(self.spark, self.path, ROLLUP_ROW).select(*ROLLUP_COLUMNS)
 
-    def _quarantine(self, rejected: DataFrame) -> int:
-        if self.quarantine_path is None:
-            return 0
-        return tables.append(rejected, self.quarantine_path)
-
     def create(self, rows: DataFrame | None = None) -> int:
         """Create the table, empty or holding ``rows`` as they are."""
         if rows is None:
@@ -69,18 +69,28 @@ class RollupTable:
             return 0
         return tables.overwrite(conform(rows), self.path)
 
-    def append(self, rollups: DataFrame) -> SinkResult:
-        """Validate and append; an empty or all-rejected input writes nothing."""
+    def _load(self, rollups: DataFrame, write: Callable[[DataFrame], int]) -> SinkResult:
+        """Write the valid rows, keep the others apart, and count both."""
         rollups = rollups.cache()
         try:
             accepted, rejected = split(rollups)
-            written = tables.append(accepted, self.path)
-            n_rejected = self._quarantine(rejected)
-            return SinkResult(written + n_rejected if self.quarantine_path else written,
-                              written, n_rejected)
+            written, n_rejected = write(accepted), tables.append(rejected, self.quarantine_path)
+            return SinkResult(written + n_rejected, written, n_rejected)
         finally:
             rollups.unpersist()
 
+    def _merge(self, rollups: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> SinkResult:
+        """Rewrite the table with ``merge(current rows, valid new rows)``."""
+        def write(accepted: DataFrame) -> int:
+            tables.rewrite(self.spark, self.path, ROLLUP_ROW,
+                           lambda current: merge(current.select(*ROLLUP_COLUMNS), accepted))
+            return accepted.count()
+        return self._load(rollups, write)
+
+    def append(self, rollups: DataFrame) -> SinkResult:
+        """Validate and append; an empty or all-rejected input writes nothing."""
+        return self._load(rollups, lambda accepted: tables.append(accepted, self.path))
+
     def reload(self, rollups: DataFrame) -> SinkResult:
         """Replace the table by the valid rows, which are computed before it changes."""
         rollups = rollups.checkpoint() if checkpoint_dir(self.spark) else rollups
@@ -95,12 +105,8 @@ class RollupTable:
         """
         start = F.timestamp_seconds(F.lit(start_epoch))
         end = F.timestamp_seconds(F.lit(end_epoch))
-        accepted, rejected = split(rollups)
-        tables.rewrite(self.spark, self.path, ROLLUP_ROW,
-                       lambda cur: cur.select(*ROLLUP_COLUMNS)
-                       .where(~((F.col("from_ts") >= start) & (F.col("to_ts") <= end)))
-                       .unionByName(accepted))
-        return SinkResult(-1, -1, self._quarantine(rejected))
+        return self._merge(rollups, lambda current, accepted: current.where(
+            ~((F.col("from_ts") >= start) & (F.col("to_ts") <= end))).unionByName(accepted))
 
     def upsert(self, rollups: DataFrame, key=("group_name", "from_ts", "to_ts")) -> SinkResult:
         """Merge by ``key``: matching stored rows are replaced by the new row.
@@ -108,15 +114,9 @@ class RollupTable:
         NULL-safe equality is used on the key; new rows are expected to be
         unique per key (a rollup is one row per group and period).
         """
-        accepted, rejected = split(rollups)
         key = list(key)
-
-        def merge(cur: DataFrame) -> DataFrame:
-            kept = cur.select(*ROLLUP_COLUMNS).join(accepted.select(*key), on=key, how="left_anti")
-            return kept.unionByName(accepted)
-
-        tables.rewrite(self.spark, self.path, ROLLUP_ROW, merge)
-        return SinkResult(-1, -1, self._quarantine(rejected))
+        return self._merge(rollups, lambda current, accepted: current.join(
+            accepted.select(*key), on=key, how="left_anti").unionByName(accepted))
 
     def compact(self, copies_path: str | None = None) -> int:
         """Rewrite the table without repeated rows.
