@@ -60,6 +60,12 @@ def test_stream_in_many_batches_equals_batch(spark, split_tables, sf001, scratch
         assert got.count() > 0
 
 
+def test_alerts_follow_late_samples(spark, split_tables, sf001, scratch):
+    one = jobs.stream_cpu_alerts(spark, sf001, out=f"{scratch}/one")
+    many = jobs.stream_cpu_alerts(spark, split_tables, out=f"{scratch}/many", max_files_per_trigger=1)
+    assert bag(many.collect()) == bag(one.collect()) and one.count() > 0
+
+
 def test_period_rollup_stream_equals_batch_sums(spark, split_tables, sf001, scratch):
     from pyspark.sql import functions as F
     from tidemark.operators import rollup

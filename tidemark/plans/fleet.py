@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_hour
 from tidemark.operators import levels
+from tidemark.operators.intervals import latest_mark
 from tidemark.operators.order import previous_row
 from tidemark.plans.sqltext import naive_utc
 from tidemark.session import work_dir
@@ -107,6 +108,28 @@ def host_hourly_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_state(metric_samples(spark, tables_dir))
 
 
+def load_alerts(readings: DataFrame, open_at: int = 90, close_below: int = 80) -> DataFrame:
+    """Per host, the times from a reading of ``open_at`` or more to the next below ``close_below``.
+
+    ``readings`` has one ``value`` for each ``group_name`` and ``ts``.  Readings
+    between the limits neither open nor close an alert, nor are they its peak.
+    """
+    host = ["group_name"]
+    reading = F.struct("ts", (F.col("value") >= open_at).alias("high"), "value")
+    decisive = readings.where((F.col("value") >= open_at) | (F.col("value") < close_below)).select(
+        "group_name", "ts", reading.alias("reading"))
+    known = previous_row(decisive, host, "ts", "reading", SECONDS_PER_DAY, "before")
+    turns = known.where(F.col("reading.high") != F.coalesce("before.high", F.lit(False))).select(
+        "group_name", F.unix_micros("ts").alias("at"), F.col("reading.high").alias("opens"))
+    opened = turns.withColumn("end", F.lead("at").over(Window.partitionBy(*host).orderBy("at"))).where("opens").select(
+        "group_name", "at", F.struct("at", "end").alias("alert"))
+    highs = decisive.where("reading.high").select("group_name", F.unix_micros("ts").alias("at"), "reading.value")
+    return (latest_mark(highs, opened, host, "at", "alert", SECONDS_PER_DAY * MICROS_PER_SECOND)
+            .groupBy("group_name", "alert").agg(F.max("value").alias("peak"))
+            .select("group_name", F.timestamp_micros("alert.at").alias("opened_at"),
+                    F.timestamp_micros("alert.end").alias("closed_at"), "peak"))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 _UTC_HOUR = "to_timestamp(floor(epoch_us(ts) / 3600000000.0) * 3600)"
@@ -211,9 +234,23 @@ _host_state_sql = _READINGS + "SELECT h.group_name, h.hour_start, " + ", ".join(
 ASOF LEFT JOIN (SELECT DISTINCT group_name, ts FROM readings) latest
   ON latest.group_name = h.group_name AND h.hour_start + INTERVAL 1 HOUR > latest.ts"""
 
+_load_alerts_sql = """
+WITH readings AS (
+  SELECT group_name, ts, max(value) AS value FROM metric_samples
+  WHERE metric = 'cpu' AND value IS NOT NULL AND epoch_us(ts) <> 0 GROUP BY 1, 2
+), closings AS (
+  SELECT group_name, ts FROM readings WHERE value < 80
+), highs AS (
+  SELECT r.*, (SELECT min(c.ts) FROM closings c WHERE c.group_name = r.group_name AND c.ts > r.ts) AS closed_at
+  FROM readings r WHERE value >= 90
+)
+SELECT group_name, min(ts) AS opened_at, closed_at, max(value) AS peak FROM highs GROUP BY group_name, closed_at
+"""
+
 # Instants in the reference SQL come out as UTC wall-clock timestamps.
 ANOMALIES_SQL = naive_utc(_anomalies_sql, 'hour_start')
 FLEET_PERCENTILES_SQL = naive_utc(_fleet_percentiles_sql, 'hour_start')
 THINNED_SAMPLES_SQL = naive_utc(_thinned_samples_sql, 'period_start')
 HOST_TRAFFIC_SQL = naive_utc(_host_traffic_sql, 'hour_start')
 HOST_STATE_SQL = naive_utc(_host_state_sql, 'hour_start', 'last_reading_at')
+LOAD_ALERTS_SQL = naive_utc(_load_alerts_sql, 'opened_at', 'closed_at')

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.time import epoch_utc_date, ntz_from_micros, utc_hour, wall_clock_bucket_micros
+from tidemark.functions.time import (MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_utc_date, ntz_from_micros, utc_hour,
+                                     wall_clock_bucket_micros)
 from tidemark.operators.increments import MOSCOW, increments_from_extremes
-from tidemark.plans import polling
+from tidemark.plans import fleet, polling
 from tidemark.plans.sqltext import naive_utc
-from tidemark.session import checkpoint_dir, spread, work_dir
+from tidemark.session import spread, work_dir
 from tidemark.streaming import sinks
 from tidemark.streaming.sources import stream_table
 
@@ -46,11 +47,15 @@ def run(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name} failed: {err}")
 
 
+def _day(seconds):
+    """The day number of epoch seconds, by which keyed tables are partitioned."""
+    return F.floor(seconds / F.lit(SECONDS_PER_DAY))
+
+
 def _keyed_aggregate(stream: DataFrame, keys, aggs, out: str, checkpoint: str, name: str,
-                     trigger: dict) -> StreamingQuery:
+                     trigger: dict, day) -> StreamingQuery:
     """Start an update-mode aggregation whose current rows land in a keyed table."""
-    spark = stream.sparkSession
-    table = sinks.KeyedTable(spark, out, keys)
+    table = sinks.KeyedTable(stream.sparkSession, out, keys, day)
     agg = stream.groupBy(*keys).agg(*aggs)
     return _start(agg, name, checkpoint, table.write, trigger)
 
@@ -72,11 +77,11 @@ def start_period_rollup(facts: DataFrame, out: str, checkpoint: str, *, period_s
     s = facts.where(F.col("ts").isNotNull()).withColumn("_p", _period_start(period_seconds))
     return _keyed_aggregate(s, ["_p", "group_name"],
                             [F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("facts")],
-                            out, checkpoint, name, trigger)
+                            out, checkpoint, name, trigger, _day(F.col("_p")))
 
 
 def read_period_rollup(spark: SparkSession, out: str, period_seconds: int = 3600) -> DataFrame:
-    t = sinks.KeyedTable(spark, out, ["_p", "group_name"]).read()
+    t = spark.read.parquet(out)
     return t.select(F.timestamp_seconds("_p").alias("period_start"),
                     F.timestamp_seconds(F.col("_p") + F.lit(period_seconds)).alias("period_end"),
                     "group_name", "cnt", "facts")
@@ -108,7 +113,7 @@ def start_period_rollup_late_cut(facts: DataFrame, out: str, late_out: str, chec
     late = s.where(F.col("_late")).drop("_late", "_p")
     q1 = _keyed_aggregate(counted, ["_p", "group_name"],
                           [F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("facts")],
-                          out, f"{checkpoint}/counted", "period_rollup_counted", trigger)
+                          out, f"{checkpoint}/counted", "period_rollup_counted", trigger, _day(F.col("_p")))
     log = sinks.BatchLog(facts.sparkSession, late_out)
     q2 = _start(late, "period_rollup_late", f"{checkpoint}/late", log.write, trigger, "append")
     return q1, q2
@@ -130,7 +135,7 @@ def start_fact_dedupe(facts: DataFrame, out: str, checkpoint: str, *,
     return _keyed_aggregate(facts, ["source_id", "ts", "group_name", "cnt"],
                             [F.min("received_at").alias("received_at"),
                              F.count(F.lit(1)).alias("copies")],
-                            out, checkpoint, "fact_dedupe", trigger)
+                            out, checkpoint, "fact_dedupe", trigger, _day(F.col("ts")))
 
 
 def stream_fact_dedupe(spark: SparkSession, tables_dir: str, *, out: str | None = None,
@@ -140,7 +145,7 @@ def stream_fact_dedupe(spark: SparkSession, tables_dir: str, *, out: str | None
     facts = stream_table(spark, tables_dir, "fact_feed", max_files_per_trigger)
     run(start_fact_dedupe(facts, f"{out}/table", f"{out}/checkpoint"))
     keys = ["source_id", "ts", "group_name", "cnt"]
-    return sinks.KeyedTable(spark, f"{out}/table", keys).read().select(*keys, "received_at", "copies")
+    return spark.read.parquet(f"{out}/table").select(*keys, "received_at", "copies")
 
 
 DAILY_KEYS = ["group_name", "day"]
@@ -154,15 +159,14 @@ def start_daily_rollup(facts: DataFrame, out: str, checkpoint: str, *,
     it touched, replacing the rows of the groups it updated.
     """
     s = facts.where(F.col("ts").isNotNull()).withColumn("day", epoch_utc_date(F.col("ts")))
-    table = sinks.PartitionedUpsertTable(facts.sparkSession, out, DAILY_KEYS, "day")
+    table = sinks.KeyedTable(facts.sparkSession, out, DAILY_KEYS, F.unix_date("day"))
     agg = s.groupBy(*DAILY_KEYS).agg(F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("facts"),
                                      F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     return _start(agg, "daily_rollup", checkpoint, table.write, trigger)
 
 
 def read_daily_rollup(spark: SparkSession, out: str) -> DataFrame:
-    return (sinks.PartitionedUpsertTable(spark, out, DAILY_KEYS, "day").read()
-            .select("group_name", "day", "cnt", "facts", "first_ts", "last_ts"))
+    return spark.read.parquet(out).select("group_name", "day", "cnt", "facts", "first_ts", "last_ts")
 
 
 def stream_daily_rollup_upsert(spark: SparkSession, tables_dir: str, *, out: str | None = None,
@@ -187,7 +191,7 @@ def start_hourly_stats(samples: DataFrame, out: str, checkpoint: str, *,
                             [F.count(F.lit(1)).alias("samples"), F.count("value").alias("non_null"),
                              F.sum("value").alias("sum_value"), F.min("value").alias("min_value"),
                              F.max("value").alias("max_value")],
-                            out, checkpoint, "hourly_stats", trigger)
+                            out, checkpoint, "hourly_stats", trigger, _day(F.unix_seconds("hour_start")))
 
 
 def stream_hourly_stats(spark: SparkSession, tables_dir: str, *, out: str | None = None,
@@ -196,8 +200,8 @@ def stream_hourly_stats(spark: SparkSession, tables_dir: str, *, out: str | None
     out = out or work_dir(spark, "stream_hourly_stats")
     samples = stream_table(spark, tables_dir, "metric_samples", max_files_per_trigger)
     run(start_hourly_stats(samples, f"{out}/table", f"{out}/checkpoint"))
-    return (sinks.KeyedTable(spark, f"{out}/table", [*SERIES, "hour_start"]).read()
-            .select(*SERIES, "hour_start", "samples", "non_null", "sum_value", "min_value", "max_value"))
+    return spark.read.parquet(f"{out}/table").select(
+        *SERIES, "hour_start", "samples", "non_null", "sum_value", "min_value", "max_value")
 
 
 def start_daily_min_max(samples: DataFrame, out: str, checkpoint: str, *, tz: str = MOSCOW,
@@ -206,7 +210,7 @@ def start_daily_min_max(samples: DataFrame, out: str, checkpoint: str, *, tz: st
     s = samples.withColumn("_day_us", wall_clock_bucket_micros("ts", "day", tz))
     return _keyed_aggregate(s, ["group_name", "_day_us"],
                             [F.min("value").alias("min_value"), F.max("value").alias("max_value")],
-                            out, checkpoint, "daily_min_max", trigger)
+                            out, checkpoint, "daily_min_max", trigger, _day(F.col("_day_us") / MICROS_PER_SECOND))
 
 
 def stream_daily_min_max(spark: SparkSession, tables_dir: str, *, out: str | None = None,
@@ -215,8 +219,8 @@ def stream_daily_min_max(spark: SparkSession, tables_dir: str, *, out: str | Non
     out = out or work_dir(spark, "stream_daily_min_max")
     samples = stream_table(spark, tables_dir, "metric_samples", max_files_per_trigger)
     run(start_daily_min_max(samples, f"{out}/table", f"{out}/checkpoint"))
-    return (sinks.KeyedTable(spark, f"{out}/table", ["group_name", "_day_us"]).read()
-            .select("group_name", ntz_from_micros("_day_us").alias("day_date"), "min_value", "max_value"))
+    return spark.read.parquet(f"{out}/table").select(
+        "group_name", ntz_from_micros("_day_us").alias("day_date"), "min_value", "max_value")
 
 
 def start_hourly_minima(samples: DataFrame, out: str, checkpoint: str, *, tz: str = MOSCOW,
@@ -224,7 +228,7 @@ def start_hourly_minima(samples: DataFrame, out: str, checkpoint: str, *, tz: st
     """Per series and local hour, the minimum value, updated in place."""
     s = samples.withColumn("_hour_us", wall_clock_bucket_micros("ts", "hour", tz))
     return _keyed_aggregate(s, [*SERIES, "_hour_us"], [F.min("value").alias("first_value")],
-                            out, checkpoint, "hourly_minima", trigger)
+                            out, checkpoint, "hourly_minima", trigger, _day(F.col("_hour_us") / MICROS_PER_SECOND))
 
 
 def stream_hourly_increment(spark: SparkSession, tables_dir: str, *, out: str | None = None,
@@ -238,8 +242,8 @@ def stream_hourly_increment(spark: SparkSession, tables_dir: str, *, out: str |
     out = out or work_dir(spark, "stream_hourly_increment")
     samples = stream_table(spark, tables_dir, "metric_samples", max_files_per_trigger)
     run(start_hourly_minima(samples, f"{out}/table", f"{out}/checkpoint"))
-    minima = (sinks.KeyedTable(spark, f"{out}/table", [*SERIES, "_hour_us"]).read()
-              .select(*SERIES, ntz_from_micros("_hour_us").alias("hour_start"), "first_value"))
+    minima = spark.read.parquet(f"{out}/table").select(
+        *SERIES, ntz_from_micros("_hour_us").alias("hour_start"), "first_value")
     return increments_from_extremes(minima, keys=SERIES, bucket="hour_start")
 
 
@@ -317,7 +321,8 @@ def start_top_values(samples: DataFrame, out: str, checkpoint: str, *, k: int =
         stateStructType="ts array<long>, value array<long>, value_null array<boolean>",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout)
-    table = sinks.KeyedTable(samples.sparkSession, out, SERIES)
+    # A series has no day of its own; its few rows lie in one of some equal shares.
+    table = sinks.KeyedTable(samples.sparkSession, out, SERIES, F.pmod(F.hash(*SERIES), F.lit(16)))
     return _start(top, "top_values", checkpoint, table.write, trigger)
 
 
@@ -327,11 +332,46 @@ def stream_top_values(spark: SparkSession, tables_dir: str, *, k: int = 3, out:
     out = out or work_dir(spark, "stream_top_values")
     samples = stream_table(spark, tables_dir, "metric_samples", max_files_per_trigger)
     run(start_top_values(samples, f"{out}/table", f"{out}/checkpoint", k=k))
-    t = sinks.KeyedTable(spark, f"{out}/table", SERIES).read()
+    t = spark.read.parquet(f"{out}/table")
     return t.select(*SERIES, F.timestamp_micros("ts_us").alias("ts"),
                     F.when(~F.col("value_null"), F.col("value")).alias("value"))
 
 
+def start_cpu_alerts(samples: DataFrame, out: str, checkpoint: str, *,
+                     trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Alerts of overloaded processors, corrected as samples arrive in any order.
+
+    The stream keeps the highest reading of every host and instant in a table.
+    The alerts of the hosts that a micro-batch touches are then found anew from
+    their readings and replace the stored ones.  A host without alerts keeps one
+    row without a time, so that alerts which a late sample removes are replaced too.
+    """
+    spark = samples.sparkSession
+    share = F.pmod(F.hash("group_name"), F.lit(64))
+    readings = sinks.KeyedTable(spark, f"{out}/readings", ["group_name", "ts"], share)
+    alerts = sinks.KeyedTable(spark, f"{out}/alerts", ["group_name"], share, files=1)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with sinks.staged(batch) as new:
+            readings.write(new, batch_id)
+            hosts = new.select("group_name").distinct()
+            found = fleet.load_alerts(readings.read().join(hosts, "group_name", "left_semi"))
+            alerts.write(hosts.join(found, "group_name", "left"), batch_id)
+
+    cpu = fleet.clocked(samples).where("metric = 'cpu'").groupBy("group_name", "ts").agg(F.max("value").alias("value"))
+    return _start(cpu, "cpu_alerts", checkpoint, on_batch, trigger)
+
+
+def stream_cpu_alerts(spark: SparkSession, tables_dir: str, *, out: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """When every host's processor was overloaded, kept while reading the samples as a stream."""
+    out = out or work_dir(spark, "stream_cpu_alerts")
+    samples = stream_table(spark, tables_dir, "metric_samples", max_files_per_trigger)
+    run(start_cpu_alerts(samples, out, f"{out}/checkpoint"))
+    return (spark.read.parquet(f"{out}/alerts").where("opened_at IS NOT NULL")
+            .select("group_name", "opened_at", "closed_at", "peak"))
+
+
 # -------------------------------------------------------------- API responses
 
 
@@ -339,9 +379,9 @@ def start_micro_batch_rollup(responses: DataFrame, out: str, checkpoint: str, *,
                              trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
     """The polling loop as a stream: each response's valid rollups, exactly once.
 
-    Each micro-batch rolls up only its own responses (no state carries
-    over) into a small per-response summary checkpointed in the shared
-    folder, then appends accepted rows, rejected rollups, failed responses
+    Each micro-batch rolls up only its own responses (no state carries over)
+    into a small per-response summary staged in the shared folder for as long as
+    the batch takes, then appends accepted rows, rejected rollups, failed responses
     and per-response counts, each into the batch's own folder; a replayed
     batch overwrites its folders, so nothing is written twice.
     """
@@ -352,13 +392,12 @@ def start_micro_batch_rollup(responses: DataFrame, out: str, checkpoint: str, *,
     counts_log = sinks.BatchLog(spark, f"{out}/run_counts")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        checkpoint_dir(spark)
-        summary = polling.summary(polling.parse(spread(batch))).checkpoint(eager=True)
-        rollups = polling.summary_rollups(summary)
-        accepted_log.write(polling.sink_rows(rollups), batch_id)
-        rejected_log.write(polling.rejected_rollups(rollups), batch_id)
-        failed_log.write(polling.summary_quarantine(summary), batch_id)
-        counts_log.write(polling.summary_run_counts(summary), batch_id)
+        with sinks.staged(polling.summary(polling.parse(spread(batch)))) as summary:
+            rollups = polling.summary_rollups(summary)
+            accepted_log.write(polling.sink_rows(rollups), batch_id)
+            rejected_log.write(polling.rejected_rollups(rollups), batch_id)
+            failed_log.write(polling.summary_quarantine(summary), batch_id)
+            counts_log.write(polling.summary_run_counts(summary), batch_id)
 
     return _start(responses, "micro_batch_rollup", checkpoint, on_batch, trigger, "append")
 

@@ -1,22 +1,22 @@
 """Idempotent micro-batch sinks.
 
-Every micro-batch writes into its own ``_batch=<id>`` folder in overwrite
-mode, so a batch replayed after a failure replaces its own output instead of
-adding to it.  A *keyed* table keeps, for every key, only the rows of the
-latest batch that wrote it: an update-mode aggregation emits the full
-current value of each key it touched, so the latest version is the row.
-A *partitioned upsert* table instead rewrites, per batch, only the
-partitions the batch touches, so it holds exactly one row per key at rest.
+An append-only log gives every micro-batch its own ``_batch=<id>`` folder, so a
+batch replayed after a failure replaces its own output instead of adding to it.
+A *keyed* table is updated in place: an update-mode aggregation emits the full
+current value of each key that it touched, which replaces the stored one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH = "_batch"
+from tidemark.session import work_dir
+
+BATCH, PART = "_batch", "_part"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -42,31 +42,54 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of the latest batch for each key; NULL keys compare equal."""
-    w = Window.partitionBy(*keys)
-    return (rows.withColumn("_last", F.max(BATCH).over(w))
-            .where(F.col(BATCH) == F.col("_last"))
-            .drop("_last", BATCH))
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows, written once to a folder of their own that is removed afterwards."""
+    spark = df.sparkSession
+    path = work_dir(spark, "staged")
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 class KeyedTable:
-    """A table updated in place by key from a stream of micro-batches."""
+    """A table updated in place by key from a stream of micro-batches.
+
+    Each micro-batch brings the current rows of the keys that it touched.  The
+    table is partitioned by ``part``, a whole number derived from the keys, such
+    as a day.  Only partitions that the batch touches are read and rewritten, in
+    ``files`` files each, so the table holds one version of every key at rest.
+    A replayed batch brings the same rows and leaves the same table.  NULL keys
+    compare equal.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark = spark
-        self.path = path
-        self.keys = list(keys)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], part: Column, files: int = 2):
+        self.spark, self.path, self.keys = spark, path, list(keys)
+        self.part, self.files = F.coalesce(part.cast("long"), F.lit(-1)).alias(PART), files
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        write_batch(df, self.path, batch_id)
+    def _overwrite(self, rows: DataFrame) -> None:
+        share = F.pmod(F.hash(*self.keys), F.lit(self.files))
+        (rows.repartition(F.col(PART), share).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART).parquet(self.path))
 
-    def read(self, schema=None) -> DataFrame:
-        return latest_per_key(read_batches(self.spark, self.path, schema), self.keys)
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        rows = df.select("*", self.part)
+        if not path_exists(self.spark, self.path):
+            self._overwrite(rows)
+            return
+        with staged(rows) as batch:
+            # As literals, the partitions prune the scan; a batch touches few.
+            parts = [row[0] for row in batch.select(PART).distinct().collect()]
+            stored = self.spark.read.schema(rows.schema).parquet(self.path).where(F.col(PART).isin(parts))
+            same = [stored[k].eqNullSafe(batch[k]) for k in self.keys]
+            with staged(stored.join(batch.select(*self.keys), same, "left_anti")) as kept:
+                self._overwrite(kept.unionByName(batch))
 
-    def compact(self, out: str) -> None:
-        """Write the current table, one version per key, to ``out``."""
-        self.read().write.mode("overwrite").parquet(out)
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop(PART)
 
 
 class BatchLog:
@@ -81,44 +104,3 @@ class BatchLog:
 
     def read(self, schema=None) -> DataFrame:
         return read_batches(self.spark, self.path, schema).drop(BATCH)
-
-
-class PartitionedUpsertTable:
-    """A table updated in place by key, stored in partitions of one column.
-
-    Each micro-batch carries the current rows of the keys it touched.  The
-    batch is merged only into the partitions it touches: their stored rows
-    whose key is not in the batch are kept, the batch rows are added, and
-    those partitions are rewritten with dynamic partition overwrite.  The
-    merge reads the table it rewrites, so it is checkpointed first; a
-    replayed batch merges the same rows again and leaves the same table.
-    Keys compare NULL-safely, so a NULL group is one key.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: str):
-        self.spark = spark
-        self.path = path
-        self.keys = list(keys)
-        self.partition = partition
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        from tidemark.session import checkpoint_dir
-
-        checkpoint_dir(self.spark)
-        batch = df.checkpoint(eager=True)
-        if batch.isEmpty():
-            return
-        merged = batch
-        if path_exists(self.spark, self.path):
-            stored = self.spark.read.schema(batch.schema).parquet(self.path)
-            touched = stored.join(batch.select(self.partition).distinct(), on=self.partition, how="left_semi")
-            cond = [touched[k].eqNullSafe(batch[k]) for k in self.keys]
-            kept = touched.join(batch.select(*self.keys), on=cond, how="left_anti")
-            merged = kept.unionByName(batch).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition).parquet(self.path))
-
-    def read(self, schema=None) -> DataFrame:
-        if schema is not None and not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path)
