@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 import json
 import os
 
@@ -56,6 +58,57 @@ def test_batch_read_of_two_sources(spark, scratch):
     assert got == [(1, 0, 1), (1, 7199, 2), (2, 10, 1), (2, 4000, 2)]
 
 
+class Response(io.BytesIO):
+    """A made-up answer of a web API, two bytes at a time."""
+
+    def __init__(self, body: bytes, status: int = 200):
+        super().__init__(body)
+        self.status = status
+
+    def read1(self, size: int = -1) -> bytes:
+        return self.read(2)
+
+
+def test_fetch_reads_a_whole_body():
+    asked = []
+
+    def opener(url, timeout):
+        asked.append((url, timeout))
+        return Response('[{"ts": 1, "group_name": "é"}]'.encode())
+
+    assert http.fetch("http://h/x", 250, opener=opener) == [{"ts": 1, "group_name": "é"}]
+    assert asked == [("http://h/x", 0.25)]
+
+
+@pytest.mark.parametrize("status", [199, 304, 404, 500])
+def test_other_statuses_than_success_fail(status):
+    with pytest.raises(IOError, match=f"HTTP {status}"):
+        http.fetch("http://h/x", 1000, opener=lambda url, timeout: Response(b"[]", status))
+
+
+def test_timeouts_and_broken_bodies_fail():
+    def silent(url, timeout):
+        raise TimeoutError("no answer")
+
+    with pytest.raises(TimeoutError, match="no answer"):
+        http.fetch("http://h/x", 1000, opener=silent)
+    ticks = itertools.count()
+    with pytest.raises(TimeoutError, match="not complete"):  # each read takes a second
+        http.fetch("http://h/x", 1000, 3000, lambda url, timeout: Response(b"[1, 2, 3, 4, 5]"), lambda: next(ticks))
+    with pytest.raises(ValueError):
+        http.fetch("http://h/x", 1000, opener=lambda url, timeout: Response(b'[{"ts": 1'))
+
+
+def test_an_open_start_is_one_slice():
+    reader = http.FactApiStreamReader({"url": "http://h/x", "until": str(1_735_693_200 + 90)})
+    start, end = reader.initialOffset(), reader.latestOffset()
+    slices = [(s.start, s.end) for group in reader.partitions(start, end) for s in group.slices]
+    assert slices == [(None, 1_735_693_200)]
+    reader.until = str(1_735_693_200 + 7200)
+    slices = sorted((s.start, s.end) for group in reader.partitions(end, reader.latestOffset()) for s in group.slices)
+    assert slices == [(1_735_693_200, 1_735_696_800), (1_735_696_800, 1_735_700_400)]
+
+
 def test_failed_fetch_fails_the_read(spark, scratch):
     _mirror(f"{scratch}/c", {(0, 3600): "[]"})
     sources = spark.createDataFrame([(1, f"file://{scratch}/c/{{from_ge}}_{{to_lt}}.json", 0, 7200, 1000)],

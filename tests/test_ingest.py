@@ -160,7 +160,7 @@ def test_latest_usable_response_per_period(spark):
             (5, 5, None, 200, dt.datetime(2025, 1, 1, 0, 0, 1), 200, body % 5),
             (6, 5, None, 200, dt.datetime(2025, 1, 1, 0, 0, 2), 200, "[]")]
     got = {(r.requested_from, r.group_name): (r.response_id, r.cnt)
-           for r in polling.latest_rollups(spark.createDataFrame(rows, API_RESPONSE)).collect()}
+           for r in polling.latest_rollups(polling.parse(spark.createDataFrame(rows, API_RESPONSE))).collect()}
     # Equal fetch times go to the higher id; a failed later fetch does not count;
     # the latest usable fetch of the open period is empty, so it gives nothing.
     assert got == {(100, "g"): (3, 3)}
@@ -244,7 +244,7 @@ def test_iteration_outputs_agree_with_direct_plans(spark, responses, scratch):
 
 
 @pytest.mark.parametrize(("body", "reason", "count"), [  # made-up bodies, most of them broken on purpose
-    ("[1] [2]", "unparsable", None), ("[1]]", "unparsable", None), ('[{"ts":1}] junk ]', "unparsable", None),
+    ("[1] [2]", "unparsable", None), ('["end of body"] junk ]', "unparsable", None), ("[1]]", "unparsable", None), ('[{"ts":1}] junk ]', "unparsable", None),
     ("[1,]", "unparsable", None), ('["a]', "unparsable", None), ('{"a":1} {"b":2}', "unparsable", None),
     ("1, 2", "unparsable", None), ("{}", "not_array", None), ("null", "not_array", None),
     ("[ ]", None, 0), ('[{"ts":1,"ts":2}]', None, 1), (' [1, "end of body"]\n', None, 2)])

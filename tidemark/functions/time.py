@@ -52,11 +52,6 @@ def epoch_utc_date(c) -> Column:
     return F.date_from_unix_date(F.floor(_col(c) / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
-def date_start(c) -> Column:
-    """Start of a date as an instant (midnight UTC)."""
-    return F.timestamp_seconds(F.unix_date(_col(c)).cast("long") * F.lit(SECONDS_PER_DAY))
-
-
 _UNIT_MICROS = {"second": MICROS_PER_SECOND, "minute": 60 * MICROS_PER_SECOND,
                 "hour": SECONDS_PER_HOUR * MICROS_PER_SECOND, "day": SECONDS_PER_DAY * MICROS_PER_SECOND}
 

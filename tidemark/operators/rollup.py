@@ -26,11 +26,6 @@ def filter_period(facts: DataFrame, start=None, end=None, ts: str = "ts") -> Dat
     return facts.where(in_period(ts, start, end))
 
 
-def filter_open_period(facts: DataFrame, start_col: str, end_col: str, ts: str = "ts") -> DataFrame:
-    """Keep facts inside per-row bounds; a NULL bound leaves that side open."""
-    return facts.where(in_open_period(ts, start_col, end_col))
-
-
 def _sum(cnt: str, exact: bool):
     """A sum that stays BIGINT, or widens to DECIMAL(38,0) when ``exact``."""
     return F.sum(F.col(cnt).cast("decimal(38,0)")) if exact else F.sum(cnt)

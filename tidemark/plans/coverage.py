@@ -132,11 +132,7 @@ def change_feed(totals: DataFrame) -> DataFrame:
 def source_change_feed(spark: SparkSession, tables_dir: str, *, out: str | None = None) -> DataFrame:
     """Write how the group totals of every requested period changed from fetch to fetch."""
     out = out or work_dir(spark, "source_change_feed")
-    counts = F.col("is_fact") & F.coalesce(in_open_period("ts", "requested_from", "requested_to"), F.lit(False))
-    totals = (parsed(spark, tables_dir).where(F.col("reason").isNull()).withColumn("is_fact", counts)
-              .groupBy("response_id", *polling.PERIOD_KEYS, "fetched_at", "is_fact",
-                       F.when(F.col("is_fact"), F.col("group_name")).alias("group_name"))
-              .agg(F.sum(F.when(F.col("is_fact"), F.col("cnt"))).alias("cnt")))
+    totals = polling.response_totals(parsed(spark, tables_dir)).drop("first_ts", "last_ts")
     tables.overwrite(totals, f"{out}/totals")
     tables.overwrite(change_feed(tables.read(spark, f"{out}/totals")), f"{out}/changes")
     return tables.read(spark, f"{out}/changes")

@@ -102,7 +102,7 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_poll_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source and requested period, the rollup of only the latest usable fetch."""
-    return polling.latest_rollups(responses(spark, tables_dir)).select(
+    return polling.latest_rollups(parsed(spark, tables_dir)).select(
         "source_id", "requested_from", "requested_to", "group_name", "response_id",
         "cnt", "first_ts", "last_ts")
 
@@ -466,6 +466,7 @@ def stream_sources(spark: SparkSession, sources: DataFrame, *, slice_seconds: in
     reader = (spark.readStream.format(http.FORMAT)
               .option("sources", http.sources_option(source_configs(sources)))
               .option("slice_seconds", slice_seconds)
+              .option("max_partitions", spark.sparkContext.defaultParallelism)
               .option("settle_seconds", settle_seconds))
     if until is not None:
         reader = reader.option("until", until)

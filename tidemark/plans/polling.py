@@ -11,7 +11,7 @@ them caches that relation instead of parsing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.periods import in_open_period
@@ -67,15 +67,6 @@ def rollups(parsed: DataFrame) -> DataFrame:
             .agg(F.sum("cnt").alias("cnt"), F.min("ts").alias("from_ts"), F.max("ts").alias("to_ts")))
 
 
-def rollups_period_bounds(parsed: DataFrame) -> DataFrame:
-    """One rollup per (response, group) labelled with the requested period."""
-    return (kept_facts(parsed)
-            .groupBy("response_id", "source_id", "requested_from", "requested_to", "group_name")
-            .agg(F.sum("cnt").alias("cnt"))
-            .select("response_id", "source_id", "group_name", "cnt",
-                    F.col("requested_from").alias("from_ts"), F.col("requested_to").alias("to_ts")))
-
-
 def sink_rows(rollup_rows: DataFrame, require_bounds: bool = False) -> DataFrame:
     """Rollups that pass the sink rules, in the appended shape.
 
@@ -141,17 +132,32 @@ def latest_usable(responses: DataFrame) -> DataFrame:
                          F.col("_pick.elements").alias("elements"))
 
 
-def latest_rollups(responses: DataFrame) -> DataFrame:
-    """Rollups of the latest usable fetch of each source and requested period."""
-    chosen = payloads.explode_facts(latest_usable(responses), keep=[*PERIOD_KEYS, "response_id"])
-    return (chosen.where(in_open_period("ts", "requested_from", "requested_to"))
-            .groupBy(*PERIOD_KEYS, "group_name")
-            .agg(F.first("response_id").alias("response_id"),
-                 F.sum("cnt").alias("cnt"),
-                 F.min("ts").alias("first_ts"),
+def response_totals(parsed: DataFrame) -> DataFrame:
+    """The group totals of every usable response, over its facts in the requested period.
+
+    Rows that are no such facts form one more row (``is_fact`` false), so a
+    response without facts is there too.  A response's rows lie together, so
+    they are summed up before anything is shuffled.
+    """
+    counts = F.col("is_fact") & F.coalesce(in_open_period("ts", "requested_from", "requested_to"), F.lit(False))
+    return (parsed.where(F.col("reason").isNull()).withColumn("is_fact", counts)
+            .groupBy("response_id", *PERIOD_KEYS, "fetched_at", "is_fact",
+                     F.when(F.col("is_fact"), F.col("group_name")).alias("group_name"))
+            .agg(F.sum(F.when(F.col("is_fact"), F.col("cnt"))).alias("cnt"), F.min("ts").alias("first_ts"),
                  F.max("ts").alias("last_ts")))
 
 
+def latest_rollups(parsed: DataFrame) -> DataFrame:
+    """Rollups of the latest usable fetch of each source and requested period.
+
+    Ties on ``fetched_at`` go to the higher ``response_id``; NULL bounds compare
+    equal.
+    """
+    latest = F.max(F.struct("fetched_at", "response_id")).over(Window.partitionBy(*PERIOD_KEYS))
+    return (response_totals(parsed).withColumn("latest", latest)
+            .where("is_fact AND latest.response_id = response_id").drop("latest"))
+
+
 def fetch_summary(parsed: DataFrame, sources: DataFrame) -> DataFrame:
     """Per configured source: outcomes, facts, facts outside the period, repeats."""
     fact = F.col("is_fact")

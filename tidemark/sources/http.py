@@ -7,7 +7,8 @@ partition, fetched by an executor task, so the sources are read in
 parallel.  A URL may instead name the bounds itself with ``{from_ge}`` and
 ``{to_lt}`` placeholders (for example ``file://`` mirrors of an API).
 
-Fetches time out on connecting *and* on every read of the body.  A non-2xx
+Fetches time out on connecting, on every read of the body *and* on the body as a
+whole, so that a source which drips bytes can't hold a task.  A non-2xx
 status, a timeout or a malformed body fails the task, which Spark retries;
 a body that is valid JSON but not an array yields no facts.  Facts are typed
 as in recorded responses (integers only for ``ts`` and ``cnt``, strings only
@@ -16,7 +17,8 @@ a source that ignores the requested period still yields every fact once.
 
 The stream reader's offsets are, per source, the epoch second up to which
 its period has been read; each micro-batch reads the slices between the
-last committed offset and the current time (or the period's end).
+last committed offset and the current time (or the period's end).  Where a
+period has no start, all that is older than the first offset is one slice.
 
 This module imports only the standard library, so it is shipped to the
 Python workers by value when registered.
@@ -49,6 +51,9 @@ SCHEMA = ("source_id bigint, slice_from bigint, slice_to bigint, "
 FORMAT = "tidemark_fact_api"
 DEFAULT_SLICE_SECONDS = 3600
 DEFAULT_TIMEOUT_MS = 1000
+#: How long a whole body may take, and the bytes that are read at a time.
+BODY_TIMEOUT_MS = 60_000
+READ_BYTES = 1 << 20
 
 
 DEFAULT_MAX_PARTITIONS = 64
@@ -110,13 +115,20 @@ def request_url(url, start, end):
     return urllib.parse.urlunsplit(parts._replace(query=urllib.parse.urlencode(query)))
 
 
-def fetch(url, timeout_ms):
+def fetch(url, timeout_ms, body_timeout_ms=BODY_TIMEOUT_MS, opener=urllib.request.urlopen, clock=time.monotonic):
     """GET a URL and return its decoded JSON body; raise on any failure."""
-    with urllib.request.urlopen(url, timeout=timeout_ms / 1000.0) as res:
+    end = clock() + body_timeout_ms / 1000.0
+    with opener(url, timeout=timeout_ms / 1000.0) as res:
         status = getattr(res, "status", None) or 200
         if not 200 <= status <= 299:
             raise IOError(f"GET {url}: HTTP {status}")
-        return json.loads(res.read().decode("utf-8"))
+        # ``read1`` returns what has arrived, so the time is looked at however slowly bytes come.
+        read, parts = getattr(res, "read1", res.read), []
+        while part := read(READ_BYTES):
+            parts.append(part)
+            if clock() > end:
+                raise TimeoutError(f"GET {url}: body not complete after {body_timeout_ms} ms")
+        return json.loads(b"".join(parts).decode("utf-8"))
 
 
 def _integer(v):
@@ -220,7 +232,7 @@ class FactApiStreamReader(DataSourceStreamReader):
         return int(self.until) if self.until else int(time.time()) - self.settle
 
     def initialOffset(self):
-        return {k: c.get("from_ts") or 0 for k, c in self.configs.items()}
+        return {k: c.get("from_ts") for k, c in self.configs.items()}
 
     def latestOffset(self):
         now = self._now()
@@ -236,7 +248,7 @@ class FactApiStreamReader(DataSourceStreamReader):
     def partitions(self, start, end):
         parts = []
         for k, c in self.configs.items():
-            a, b = int(start.get(k, c.get("from_ts") or 0)), int(end[k])
+            a, b = start.get(k, c.get("from_ts")), int(end[k])
             for s, e in slice_bounds(a, b, self.slice_seconds):
                 parts.append(Slice(c["source_id"], c["url"], s, e,
                                    c.get("timeout_ms") or DEFAULT_TIMEOUT_MS))

@@ -25,9 +25,6 @@ REASONS = (TIMEOUT, HTTP_ERROR, UNPARSABLE, NOT_ARRAY)
 
 # JSON white space, the only characters allowed around a value.
 _JSON_WS = " \t\n\r"
-# An element put behind the last one.  The parser stops after the first complete
-# value, so only a body that is a single value yields it.
-_END = "end of body"
 # Variant types a JSON integer is stored as.
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -40,10 +37,20 @@ def _parse_elements(text: Column) -> Column:
     return F.from_json(text, "array<variant>", _STRICT_JSON)
 
 
-def _is_complete(elements: Column) -> Column:
+def _end_mark(body: Column) -> Column:
+    """An element to put behind the last one.
+
+    The parser stops after the first complete value, so only a body that is a
+    single value yields the mark.  It is the body's hash, which the body itself
+    doesn't hold.
+    """
+    return F.concat(F.lit("end "), F.xxhash64(body).cast("string"))
+
+
+def _is_complete(elements: Column, mark: Column) -> Column:
     """Whether the mark behind the last element was reached."""
     last = F.try_variant_get(F.try_element_at(elements, F.lit(-1)), "$", "string")
-    return F.coalesce(last == F.lit(_END), F.lit(False))
+    return F.coalesce(last == mark, F.lit(False))
 
 
 # Strict JSON: no single quotes and no NaN or Infinity, unlike the reader's defaults.
@@ -68,16 +75,17 @@ def classify(responses: DataFrame, body: str = "body", status: str = "http_statu
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     st = F.col(status)
     b = F.col(body)
+    end = _end_mark(b)
     trimmed = F.trim(b, F.lit(_JSON_WS))
     looks_like_array = (F.left(trimmed, F.lit(1)) == F.lit("[")) & (F.right(trimmed, F.lit(1)) == F.lit("]"))
     opened = F.rtrim(F.substring(trimmed, F.lit(1), F.length(trimmed) - 1), F.lit(_JSON_WS))
-    marked = F.concat(opened, F.when(opened == F.lit("["), F.lit("")).otherwise(F.lit(",")), F.lit(f'"{_END}"]'))
+    marked = F.concat(opened, F.when(opened == F.lit("["), F.lit("")).otherwise(F.lit(",")), F.lit('"'), end, F.lit('"]'))
     df = responses.withColumn("_elements", F.when(is_2xx(st) & looks_like_array, _parse_elements(marked)))
-    alone = _parse_elements(F.concat(F.lit("["), b, F.lit(f',"{_END}"]')))
-    other_ok = _is_complete(alone) & (F.size(alone) == 2)
+    alone = _parse_elements(F.concat(F.lit("["), b, F.lit(',"'), end, F.lit('"]')))
+    other_ok = _is_complete(alone, end) & (F.size(alone) == 2)
     reason = (F.when(st.isNull(), F.lit(TIMEOUT))
               .when(~is_2xx(st), F.lit(HTTP_ERROR))
-              .when(_is_complete(F.col("_elements")), F.lit(None).cast("string"))
+              .when(_is_complete(F.col("_elements"), end), F.lit(None).cast("string"))
               .when(F.left(trimmed, F.lit(1)) == F.lit("["), F.lit(UNPARSABLE))
               .when(other_ok, F.lit(NOT_ARRAY))
               .otherwise(F.lit(UNPARSABLE)))
