@@ -7,8 +7,11 @@ many samples differ, most precisely for sets that are much alike.  Only pairs
 that pass this test are compared on their full sets.
 
 Documents with equal sets are one node.  In a bucket, members are compared with
-one pivot at a time, so a bucket of any size yields a row for each member; what
-the pivots leave in different components is then compared directly.
+one pivot at a time, so a bucket of any size yields a row for each member.  What
+the pivots leave apart is compared directly where few share a bucket.  Where
+many do, each set is described by how it differs from the centre of all: this
+tells for most of them, without a look at pairs, that they are linked with the
+set nearest to the centre, or that they can't be linked with any other.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ MISSED = 1e-4
 ROWS, BANDS = 5, 100
 #: Samples and bits of an odd sketch; a power of two.
 SKETCH_BITS = 1024
+#: Most nodes that are compared in pairs without a centre, and sets that choose a centre by majority.
+FEW, VOTERS = 16, 9
 _BIN_SHIFT = np.uint64(64 - SKETCH_BITS.bit_length() + 1)
 
 
@@ -153,6 +158,68 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _circles(members: DataFrame) -> DataFrame:
+    """Buckets that have members in common, as one: ``circle``, ``node``, ``label`` and the number ``of`` its nodes."""
+    first = members.groupBy("bucket").agg(F.min(F.xxhash64("node")).alias("circle"))
+    least = members.join(first, "bucket").groupBy("node").agg(F.min("circle").alias("circle"))
+    circle = members.join(least, "node").groupBy("bucket").agg(F.min("circle").alias("circle"))
+    inside = stored(members.join(circle, "bucket").select("circle", "node", "label").distinct())
+    return inside.join(inside.groupBy("circle").agg(F.count("*").alias("of")), "circle")
+
+
+def _around_centres(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How each set differs from the centre of its circle, the shingles that most of a few voters have.
+
+    Let ``apart`` be the shingles that only the set or only the centre has.  Two
+    sets then differ in both their numbers less twice what these have in common.
+    So they are similar enough if their ``excess`` adds up to no more than
+    ``2 * (100 + percent)`` for each shingle in common.  This holds for any centre.
+    """
+    sets = sets.withColumnRenamed("doc_id", "node")
+    voters = crowds.groupBy("circle", F.pmod(F.xxhash64("node"), F.lit(VOTERS)).alias("seat")).agg(F.min("node").alias("node"))
+    votes = (voters.join(sets, "node").select("circle", F.explode("shingles").alias("shingle"))
+             .groupBy("circle", "shingle").agg(F.count("*").alias("votes")))
+    centres = (votes.join(voters.groupBy("circle").agg(F.count("*").alias("seats")), "circle").where("2 * votes > seats")
+               .groupBy("circle").agg(F.collect_list("shingle").alias("centre")))
+    centre = F.coalesce("centre", F.array().cast("array<long>"))
+    return (crowds.join(centres, "circle", "left").join(sets, "node")
+            .select("circle", "node", "label", F.size("shingles").alias("size"),
+                    F.concat(F.array_except("shingles", centre), F.array_except(centre, "shingles")).alias("apart"))
+            .withColumn("excess", (100 + percent) * F.size("apart") - (100 - percent) * F.col("size")))
+
+
+def _links_left(members: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join all similar nodes of a bucket whose labels still differ."""
+    circles = _circles(members)
+    few = circles.where(F.col("of") <= FEW).join(sketches, "node")
+    left, right = (few.select("circle", F.col("node").alias(n), F.col("label").alias(f"l{n}"), F.col("sketch").alias(s))
+                   for n, s in (("a", "x"), ("b", "y")))
+    pairs = left.join(right, "circle").where((F.col("la") < F.col("lb")) & may_be_similar("x", "y", percent / 100))
+
+    placed = stored(_around_centres(circles.where(F.col("of") > FEW), sets, percent))
+    hubs = placed.groupBy("circle").agg(F.min(F.struct("excess", "node")).alias("hub"))
+    placed = placed.join(hubs, "circle").withColumn(
+        "loose", (F.col("excess") + F.col("hub.excess") > 0) & (F.col("node") != F.col("hub.node")))
+    to_hub = placed.where("NOT loose").select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
+
+    # Loose nodes need shingles in common with a partner beyond the centre; those that no other has can't help.
+    least = placed.where("loose").groupBy("circle").agg(F.min("excess").alias("least"))
+    open_ = placed.join(least, "circle")
+    pieces = open_.select("circle", "node", F.explode("apart").alias("piece"))
+    shared = pieces.groupBy("circle", "piece").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    common = pieces.join(shared, ["circle", "piece"]).groupBy("circle", "node").agg(F.count("*").alias("common"))
+    reach = 2 * (100 + percent) * F.col("common") - F.col("excess")
+    able = stored(open_.join(common, ["circle", "node"]).withColumn("reach", reach)
+                  .where((F.col("reach") >= F.col("least")) | F.col("loose") & (F.col("reach") >= F.col("hub.excess")))
+                  .select("circle", "node", "label", "loose", "excess", "reach").join(sketches, "node"))
+    a, b = able.where("loose").alias("a"), able.alias("b")
+    apart = a.join(b, F.expr("a.circle = b.circle AND a.label <> b.label AND (NOT b.loose OR a.node < b.node) "
+                             "AND a.excess <= b.reach AND b.excess <= a.reach")
+                   & may_be_similar("a.sketch", "b.sketch", percent / 100))
+    pairs = pairs.select("a", "b").union(apart.select("a.node", "b.node")).distinct()
+    return _confirmed(stored(pairs), sets, percent).union(to_hub)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots: int = 3,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The component of near-duplicates of every document.
@@ -196,13 +263,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots:
             judged = (_with_sketches(pairs, sketches).where(may_be_similar("x", "y", percent / 100))
                       .groupBy("a").agg(F.min(F.struct(differing_bits("x", "y"), "b")).alias("best"))
                       .select("a", "best.b"))
-        else:  # whatever is still apart is compared with all of its bucket
-            known = members.join(mixed.select("bucket"), "bucket").join(sketches, "node")
-            left = known.select("bucket", F.col("node").alias("a"), F.col("label").alias("la"), F.col("sketch").alias("x"))
-            right = known.select("bucket", F.col("node").alias("b"), F.col("label").alias("lb"), F.col("sketch").alias("y"))
-            judged = (left.join(right, (left.bucket == right.bucket) & (left.la < right.lb)
-                                & may_be_similar("x", "y", percent / 100)).select("a", "b").distinct())
-        links = _confirmed(stored(judged), sets, percent)
+            links = _confirmed(stored(judged), sets, percent)
+        else:
+            links = _links_left(members.join(mixed.select("bucket"), "bucket"), sketches, sets, percent)
         of = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
         to = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
         joined = components(links.join(of, "a").join(to, "b").select("la", "lb"))
