@@ -37,6 +37,8 @@ ROWS, BANDS = 5, 100
 SKETCH_BITS = 1024
 #: Most nodes that are compared in pairs without a centre, and sets that choose a centre by majority.
 FEW, VOTERS = 16, 9
+#: Parts into which the loose nodes of a circle are dealt, so that one task needn't compare them all.
+PARTS = 8
 _BIN_SHIFT = np.uint64(64 - SKETCH_BITS.bit_length() + 1)
 
 
@@ -212,8 +214,9 @@ def _links_left(members: DataFrame, sketches: DataFrame, sets: DataFrame, percen
     able = stored(open_.join(common, ["circle", "node"]).withColumn("reach", reach)
                   .where((F.col("reach") >= F.col("least")) | F.col("loose") & (F.col("reach") >= F.col("hub.excess")))
                   .select("circle", "node", "label", "loose", "excess", "reach").join(sketches, "node"))
-    a, b = able.where("loose").alias("a"), able.alias("b")
-    apart = a.join(b, F.expr("a.circle = b.circle AND a.label <> b.label AND (NOT b.loose OR a.node < b.node) "
+    a = able.where("loose").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")).alias("a")
+    b = able.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).alias("b")
+    apart = a.join(b, F.expr("a.circle = b.circle AND a.part = b.part AND a.label <> b.label AND (NOT b.loose OR a.node < b.node) "
                              "AND a.excess <= b.reach AND b.excess <= a.reach")
                    & may_be_similar("a.sketch", "b.sketch", percent / 100))
     pairs = pairs.select("a", "b").union(apart.select("a.node", "b.node")).distinct()
