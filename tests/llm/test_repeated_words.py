@@ -40,6 +40,15 @@ def test_repeated_passages_match_brute_force(spark, length, crowded):
     assert found(repeated_words.remove_repeats(docs, length, crowded=crowded)) == brute_force(ROWS + chatter, length)
 
 
+def test_frequent_and_rare_stretches(spark):
+    rnd = random.Random(5)
+    texts = [" ".join(str(rnd.randrange(10**6)) for _ in range(1500)) for _ in range(40)]
+    # One passage is in all documents, others are in two.
+    rows = [(i, f"{text[:3000]} {PASSAGE} {text[3000:]} {texts[i // 2][500:1500]}") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(repeated_words.remove_repeats(docs)) == brute_force(rows, 50)
+
+
 def test_rows_without_or_with_a_shared_id(spark):
     rows = [(1, PASSAGE), (1, PASSAGE), (1, "x " + PASSAGE), (None, PASSAGE), (2, PASSAGE)]
     left = repeated_words.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()

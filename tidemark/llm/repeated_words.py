@@ -31,6 +31,8 @@ from tidemark.llm.stored import stored
 ANCHOR = 16
 #: Different stretches of an anchor that one automaton takes; windows of others are compared singly.
 CROWDED = 4000
+#: A stretch is frequent if it makes up more than one in so many; there are always fewer frequent ones than this.
+FREQUENT = 1000
 #: Rows that are looked at together.
 ROWS = 200
 INDEX = np.uint64((1 << 32) - 1)
@@ -250,6 +252,18 @@ def _remove(length: int):
     return run
 
 
+def _with_places(stretches: DataFrame, places: DataFrame, total: int) -> DataFrame:
+    """Join all stretches with what is known of each different one.
+
+    Documents without number may have the same stretch.  The few frequent ones
+    are therefore sent to all tasks, and only the others are dealt by stretch.
+    """
+    on, frequent = ["key", "digest"], F.col("uses") * FREQUENT > total
+    few = places.where(frequent)
+    return stretches.join(F.broadcast(few), on).unionByName(
+        stretches.join(F.broadcast(few.select(on)), on, "left_anti").join(places.where(~frequent), on))
+
+
 def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text",
                    crowded: int = CROWDED) -> DataFrame:
     """Remove every word of windows that also start in a document of a smaller id.
@@ -267,12 +281,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
                        F.xxhash64(F.col(text_column)).alias("version"))
     found = stored(rows.where("doc_id IS NOT NULL").mapInArrow(_find(length), STRETCH))
     # The first document that has a stretch; the others lose theirs.
-    firsts = found.groupBy("key", "digest").agg(F.min("doc_id").alias("first"))
-    copies = found.join(firsts, ["key", "digest"]).where("first < doc_id").select("doc_id", "version", "start", "n")
+    firsts = stored(found.groupBy("key", "digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("uses")))
+    total = found.count()
+    copies = _with_places(found, firsts, total).where("first < doc_id").select("doc_id", "version", "start", "n")
 
     varied = (firsts.groupBy("key").agg(F.count(F.lit(1)).alias("different"), F.min("first").alias("low"),
                                         F.max("first").alias("high")).where("low < high").select("key", "different"))
-    references = stored(found.join(firsts.join(varied, "key"), ["key", "digest"]).where("first = doc_id")
+    references = stored(_with_places(found, firsts.join(varied, "key"), total).where("first = doc_id")
                         .select("key", "digest", "different", "doc_id", "version", "start", "n"))
     # A document may hold a stretch many times; its text is needed once.
     once = references.groupBy("key", "digest", "doc_id", "n").agg(F.min(F.struct("version", "start")).alias("place"))
