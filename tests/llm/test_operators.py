@@ -179,6 +179,16 @@ def test_repeated_strings_match_brute_force(spark, docs, nothing, crowded):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_strings_are_found_with_one_shuffle_of_the_texts(spark, docs, capsys):
+    folder = os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "tidemark-work")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    left = repeated_text.remove_repeats(docs)
+    assert len(left.collect()) == len(ROWS)
+    assert (set(os.listdir(folder)) if os.path.isdir(folder) else set()) == before
+    left.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("length", [1, 11])
 def test_short_repeated_strings_match_brute_force(spark, length):
     texts = [(1, "one shared piece, then this"), (2, "two: shared piece; then that"), (3, "ed piece"), (4, "")]
