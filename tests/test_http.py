@@ -36,6 +36,26 @@ def test_request_urls():
     assert http.request_url("file:///m/{from_ge}_{to_lt}.json", 1, 2) == "file:///m/1_2.json"
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 1 << 20])
+def test_arrays_are_decoded_element_by_element(size):
+    for body in ('[]', ' [ ] \n', '[1234, -5.5e3 ,"a,]\\"é", {"ts": [1, {}]}, null,\r\n true]', '{"a": [1]}', '17', '"[1]"'):
+        whole = json.loads(body)
+        assert list(http.array_elements(io.StringIO(body, newline=""), size)) == (whole if isinstance(whole, list) else [])
+    for body in ("", " ", "[", "[1", "[1,", "[1,]", "[,1]", "[1 2]", "[1] 2", "[1]]", "[tru]", "{", "\ufeff[1]"):
+        with pytest.raises(ValueError):
+            list(http.array_elements(io.StringIO(body), size))
+
+
+def test_long_arrays_are_not_held_whole():
+    class Endless:
+        """A made-up body that never ends."""
+        parts = itertools.chain(["[1"], itertools.repeat(", 1" * 1000))
+
+        def read(self, size):
+            return next(self.parts)
+    assert list(itertools.islice(http.array_elements(Endless()), 5000)) == [1] * 5000
+
+
 def test_typed_facts_follow_json_types():
     payload = [{"ts": 5, "group_name": "g", "cnt": 1}, {"ts": 6, "group_name": 7, "cnt": "2"},
                {"ts": 7.0, "cnt": 1}, {"ts": 8, "cnt": True}, 3, {"ts": 99, "cnt": 1}]

@@ -10,7 +10,9 @@ parallel.  A URL may instead name the bounds itself with ``{from_ge}`` and
 Fetches time out on connecting, on every read of the body *and* on the body as a
 whole, so that a source which drips bytes can't hold a task.  A non-2xx
 status, a timeout or a malformed body fails the task, which Spark retries;
-a body that is valid JSON but not an array yields no facts.  Facts are typed
+a body that is valid JSON but not an array yields no facts.  A body is kept in a
+temporary file and decoded fact by fact, so its size is not bounded by memory.
+Facts are typed
 as in recorded responses (integers only for ``ts`` and ``cnt``, strings only
 for ``group_name``) and each slice keeps only facts inside its own bounds, so
 a source that ignores the requested period still yields every fact once.
@@ -26,8 +28,11 @@ Python workers by value when registered.
 
 from __future__ import annotations
 
+import io
 import json
+import re
 import sys
+import tempfile
 import time
 import urllib.error
 import urllib.parse
@@ -54,6 +59,7 @@ DEFAULT_TIMEOUT_MS = 1000
 #: How long a whole body may take, and the bytes that are read at a time.
 BODY_TIMEOUT_MS = 60_000
 READ_BYTES = 1 << 20
+JSON_SPACE = re.compile(r"[ \t\n\r]*")
 
 
 DEFAULT_MAX_PARTITIONS = 64
@@ -115,20 +121,67 @@ def request_url(url, start, end):
     return urllib.parse.urlunsplit(parts._replace(query=urllib.parse.urlencode(query)))
 
 
-def fetch(url, timeout_ms, body_timeout_ms=BODY_TIMEOUT_MS, opener=urllib.request.urlopen, clock=time.monotonic):
-    """GET a URL and return its decoded JSON body; raise on any failure."""
+def download(url, out, timeout_ms, body_timeout_ms=BODY_TIMEOUT_MS, opener=urllib.request.urlopen, clock=time.monotonic):
+    """GET a URL and write its body to a binary file; raise on any failure."""
     end = clock() + body_timeout_ms / 1000.0
     with opener(url, timeout=timeout_ms / 1000.0) as res:
         status = getattr(res, "status", None) or 200
         if not 200 <= status <= 299:
             raise IOError(f"GET {url}: HTTP {status}")
         # ``read1`` returns what has arrived, so the time is looked at however slowly bytes come.
-        read, parts = getattr(res, "read1", res.read), []
+        read = getattr(res, "read1", res.read)
         while part := read(READ_BYTES):
-            parts.append(part)
+            out.write(part)
             if clock() > end:
                 raise TimeoutError(f"GET {url}: body not complete after {body_timeout_ms} ms")
-        return json.loads(b"".join(parts).decode("utf-8"))
+
+
+def fetch(url, timeout_ms, *args, **options):
+    """GET a URL and return its decoded JSON body; options are those of ``download``."""
+    body = io.BytesIO()
+    download(url, body, timeout_ms, *args, **options)
+    return json.loads(body.getvalue().decode("utf-8"))
+
+
+def array_elements(text, size=READ_BYTES):
+    """The elements of a text file's JSON array, one at a time; other valid JSON has none.
+
+    Holds about ``size`` characters, or the longest element.
+    """
+    decode = json.JSONDecoder().raw_decode
+    buffer, at, last = "", 0, ""  # ``last`` is the bracket or comma before the current place
+    while True:
+        at = JSON_SPACE.match(buffer, at).end()
+        sign = buffer[at:at + 1]
+        if sign and not last:
+            if sign != "[":
+                json.loads(buffer[at:] + text.read())
+                return
+            last, at = sign, at + 1
+            continue
+        if sign and last == "]":
+            raise json.JSONDecodeError("Extra data", buffer, at)
+        if sign == "]" and last == "[":
+            last, at = sign, at + 1
+            continue
+        if sign:
+            try:
+                element, end = decode(buffer, at)
+            except json.JSONDecodeError:
+                end = len(buffer)  # it may go on in what is not read yet
+            end = JSON_SPACE.match(buffer, end).end()
+            if end < len(buffer):
+                if buffer[end] not in ",]":
+                    raise json.JSONDecodeError("Expecting ',' delimiter", buffer, end)
+                yield element
+                last, at = buffer[end], end + 1
+                continue
+        more = text.read(max(size, len(buffer) - at))
+        if not more:
+            if last == "]":
+                return
+            raise json.JSONDecodeError("Incomplete or malformed array", buffer, at)
+        buffer, at = buffer[at:] + more, 0
 
 
 def _integer(v):
@@ -150,9 +203,12 @@ def typed_facts(payload, start, end):
 
 
 def read_slice(p: Slice):
-    payload = fetch(request_url(p.url, p.start, p.end), p.timeout_ms)
-    for ts, g, cnt in typed_facts(payload, p.start, p.end):
-        yield p.source_id, p.start, p.end, ts, g, cnt
+    with tempfile.TemporaryFile() as body:
+        download(request_url(p.url, p.start, p.end), body, p.timeout_ms)
+        body.seek(0)
+        for element in array_elements(io.TextIOWrapper(body, encoding="utf-8", newline="")):
+            for ts, g, cnt in typed_facts([element], p.start, p.end):
+                yield p.source_id, p.start, p.end, ts, g, cnt
 
 
 def read_group(group: SliceGroup):
