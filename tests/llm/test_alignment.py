@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import alignment, pair_counts
@@ -65,6 +66,17 @@ def test_alignment_matches_the_tokenizers(spark, monkeypatch, keys, entered):
     assert alignment.align(docs.where("false"), FIRST, SECOND).count() == 0
 
 
+def test_alignment_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    docs = docs.select("doc_id", F.udf(counted, "string")("text").alias("text"))
+    assert len(alignment.align(docs, FIRST, SECOND, table_keys=20).collect()) == read.value == len(TEXTS)
+
+
 def test_perfect_hash_numbers_keys_without_gaps():
     keys = np.unique(np.random.default_rng(1).integers(-2**62, 2**62, 50_000))
     assert sorted(pair_counts.PerfectHash(keys)(keys).tolist()) == list(range(len(keys)))
