@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -77,6 +79,15 @@ def test_alignment_reads_each_text_once(spark):
     assert len(alignment.align(docs, FIRST, SECOND, table_keys=20).collect()) == read.value == len(TEXTS)
 
 
+def test_aligned_tokens_take_less_room_than_their_texts():
+    rnd, words = random.Random(1), "The quick brown fox jumps over the lazy dog and naps in a warm café".split()
+    texts = [" ".join(rnd.choices(words, k=500)) for _ in range(400)]
+    docs = pa.RecordBatch.from_pydict({"doc_id": range(400), "text": texts})
+    aligned = list(alignment._align_texts(FIRST, SECOND)(iter([docs])))
+    assert sum(b.num_rows for b in aligned) == 400
+    assert sum(b.column("tokens").nbytes for b in aligned) < docs.column("text").nbytes
+
+
 def test_perfect_hash_numbers_keys_without_gaps():
     keys = np.unique(np.random.default_rng(1).integers(-2**62, 2**62, 50_000))
     assert sorted(pair_counts.PerfectHash(keys)(keys).tolist()) == list(range(len(keys)))
